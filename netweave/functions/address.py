@@ -72,7 +72,7 @@ HOSTMASK_PREFIX = _hostmask_table()
 VALID_MASKS = sorted(set(NETMASK_PREFIX) | set(HOSTMASK_PREFIX))
 
 
-def _map_literal(table: dict) -> Column:
+def map_literal(table: dict) -> Column:
     items = []
     for key, value in table.items():
         items += [F.lit(key), F.lit(value)]
@@ -111,7 +111,7 @@ def long_to_ipv4(n: Column) -> Column:
 
 def netmask_prefix_len(mask: Column) -> Column:
     """Prefix length of a dotted netmask (ones then zeros); null for anything else."""
-    return F.element_at(_map_literal(NETMASK_PREFIX), mask)
+    return F.element_at(map_literal(NETMASK_PREFIX), mask)
 
 
 def is_valid_mask(mask: Column) -> Column:
