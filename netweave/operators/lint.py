@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from netweave.functions.yamldoc import decode_yaml
+from netweave.sources.intent import spread
 
 MAX_LINE_LENGTH = 80
 MAX_BLANK_RUN = 2
@@ -70,7 +71,7 @@ def lint_findings(text: Column, syntax_ok: Column) -> Column:
 
 def lint_documents(files: DataFrame) -> DataFrame:
     """(path, text) rows → one row per (path, line, rule) with its level."""
-    decoded = files.withColumn("_d", decode_yaml(F.col("text")))
+    decoded = spread(files, "path").withColumn("_d", decode_yaml(F.col("text")))
     syntax_ok = F.col("_d.status") != "invalid"
     return (decoded.select("path", F.explode(lint_findings(F.col("text"), syntax_ok)).alias("f"))
             .select("path", "f.line", "f.rule", "f.level"))

@@ -154,19 +154,25 @@ def _step(df: DataFrame, maps: RuleMaps) -> DataFrame:
 
 
 def document_violations(docs: DataFrame, keys: list[str], doc_col: str = "doc",
-                        root_keys: Column | None = None, rule_sets: dict = RULE_SETS) -> DataFrame:
+                        root_keys: Column | None = None, rule_sets: dict = RULE_SETS,
+                        document_errors: Column | None = None) -> DataFrame:
     """Every rule violation of every document: keys, path, rule, message, check.
 
     ``root_keys`` (an array column) names the keys allowed at the document root;
     by default the document's own ``section``. ``check`` is the failing field's
     declared type (for type, bound and length rows), which lets callers pick out
-    the address, mask and vocabulary checks.
+    the address, mask and vocabulary checks. ``document_errors`` (an array of
+    ``struct<path, rule, message, check>``) reports a document-level error such
+    as a missing or undecodable document; such a document is not traversed, so
+    every document passes through one plan branch and is decoded once.
     """
     maps = RuleMaps(rule_sets)
     if root_keys is None:
         root_keys = F.array(F.col("section"))
     root = F.struct(F.lit("").alias("path"), F.lit("").alias("spath"), F.lit(True).alias("declared"),
-                    F.col(doc_col).alias("v"), F.lit(None).cast(VIOLATION_TYPE).alias("viol")).cast(NODE_TYPE)
+                    F.col(doc_col).alias("v"),
+                    (document_errors if document_errors is not None else F.lit(None)).cast(VIOLATION_TYPE)
+                    .alias("viol")).cast(NODE_TYPE)
     nodes = docs.select(*keys, root_keys.alias("root_keys"), root.alias("node"))
     for _ in range(maps.depth + 1):
         nodes = _step(nodes, maps)

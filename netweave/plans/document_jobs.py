@@ -7,7 +7,7 @@ one Arrow-batched YAML decode, then a fixed chain of explodes in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweave.operators import validate as V
@@ -48,7 +48,16 @@ def checked_documents(spark: SparkSession, base_dir: str, section: str = "all")
     pairs = attach_documents(spark, base_dir)
     if section != "all":
         pairs = pairs.filter(F.col("section") == section)
-    return I.decode_documents(pairs)
+    return I.decode_documents(pairs, spread_by=["host", "section"])
+
+
+def document_error(has_document: Column, status: Column) -> Column:
+    """The document-level error of a checked pair, if any: missing or undecodable."""
+    def one(rule: str, message: Column) -> Column:
+        return F.array(F.struct(F.lit("").alias("path"), F.lit(rule).alias("rule"), message.alias("message"),
+                                F.lit(None).cast("string").alias("check")))
+    return (F.when(~has_document, one("missing_document", F.lit("document not found")))
+            .when(status != "ok", one("parse_error", F.concat(F.lit("document cannot be decoded: "), status))))
 
 
 def violations_of(checked: DataFrame) -> DataFrame:
@@ -56,15 +65,8 @@ def violations_of(checked: DataFrame) -> DataFrame:
 
     Columns: host, section, path, rule, message, check.
     """
-    rules = V.document_violations(checked.filter(F.col("status") == "ok"), ["host", "section"])
-    missing = checked.filter(~F.col("has_document")).select(
-        "host", "section", F.lit("").alias("path"), F.lit("missing_document").alias("rule"),
-        F.lit("document not found").alias("message"), F.lit(None).cast("string").alias("check"))
-    broken = checked.filter(F.col("has_document") & (F.col("status") != "ok")).select(
-        "host", "section", F.lit("").alias("path"), F.lit("parse_error").alias("rule"),
-        F.concat(F.lit("document cannot be decoded: "), F.col("status")).alias("message"),
-        F.lit(None).cast("string").alias("check"))
-    return rules.unionByName(missing).unionByName(broken)
+    return V.document_violations(checked, ["host", "section"],
+                                 document_errors=document_error(F.col("has_document"), F.col("status")))
 
 
 def validate_documents(spark: SparkSession, base_dir: str, section: str = "all") -> DataFrame:
@@ -129,10 +131,8 @@ def length_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_whole_device_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations of ``yml/H/H.yml`` documents holding all sections, for inventory hosts."""
     hosts = read_table(spark, base_dir, "devices").select("host")
-    docs = I.decode_documents(I.device_documents(_intent(spark, base_dir)).join(hosts, "host", "left_semi"))
-    rules = V.document_violations(docs.filter(F.col("status") == "ok"), ["host"],
-                                  root_keys=V.all_sections_root())
-    broken = docs.filter(F.col("status") != "ok").select(
-        "host", F.lit("").alias("path"), F.lit("parse_error").alias("rule"),
-        F.concat(F.lit("document cannot be decoded: "), F.col("status")).alias("message"))
-    return rules.select("host", "path", "rule", "message").unionByName(broken)
+    docs = I.decode_documents(I.device_documents(_intent(spark, base_dir)).join(hosts, "host", "left_semi"),
+                              spread_by=["host"])
+    rules = V.document_violations(docs, ["host"], root_keys=V.all_sections_root(),
+                                  document_errors=document_error(F.lit(True), F.col("status")))
+    return rules.select("host", "path", "rule", "message")

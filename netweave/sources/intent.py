@@ -59,8 +59,26 @@ def device_documents(intent_files: DataFrame) -> DataFrame:
                        "landed_at", "text")
 
 
-def decode_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``status`` (ok, unreadable, empty, invalid, not_mapping) and ``doc`` (VARIANT)."""
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition rows over the session's shuffle parallelism before per-row heavy work.
+
+    Current documents come out of a small aggregation that AQE may coalesce into
+    a handful of partitions; the YAML decode and validation that follow are CPU
+    work per document, so they get an explicit, non-coalesced partition count.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)
+
+
+def decode_documents(docs: DataFrame, text_col: str = "text", spread_by: list[str] | None = None) -> DataFrame:
+    """Add ``status`` (ok, unreadable, empty, invalid, not_mapping) and ``doc`` (VARIANT).
+
+    With ``spread_by`` the documents are first spread over the cluster by those
+    columns, so decoding and validation run in parallel however few partitions
+    the input had.
+    """
+    if spread_by:
+        docs = spread(docs, *spread_by)
     decoded = docs.withColumn("_decoded", decode_yaml(F.col(text_col)))
     return decoded.select(
         *[c for c in docs.columns],
