@@ -164,11 +164,22 @@ def _to_json(value, out: list) -> None:
         out.append(json.dumps(str(value), ensure_ascii=False))
 
 
+def _is_blank(text: str) -> bool:
+    """Nothing but white space and comments, after an optional ``---``."""
+    content = [line.strip() for line in text.splitlines()]
+    content = [line for line in content if line and not line.startswith("#")]
+    if content and (content[0] == "---" or content[0].startswith("--- #")):
+        content = content[1:]
+    return not content
+
+
 def decode_text(text):
     """Decode one document → (status, json or None)."""
     global _LOADER
     if text is None:
         return "unreadable", None
+    if _is_blank(text):
+        return "empty", None
     if _LOADER is None:
         _LOADER = _build_loader()
     loader_cls, yaml_error = _LOADER

@@ -103,3 +103,14 @@ def write_snapshots(snapshots: DataFrame, root: str) -> None:
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SNAPSHOT_KEY)
      .parquet(root))
+
+
+# DuckDB statement of ``store_config_snapshots`` (without the node column) over a ``device_configs`` view.
+CURRENT_SNAPSHOT_FILES_SQL = """
+WITH cur AS (
+    SELECT network, snapshot, arg_max(upload_id, (uploaded_at, upload_id)) AS upload_id
+    FROM device_configs GROUP BY network, snapshot
+)
+SELECT DISTINCT c.network, c.snapshot, c.upload_id, c.uploaded_at, c.path, c.text
+FROM device_configs c JOIN cur USING (upload_id)
+"""

@@ -106,3 +106,35 @@ def attach_documents(devices: DataFrame, documents: DataFrame) -> DataFrame:
     return (listed_sections(devices).join(docs, ["host", "section"], "left")
             .select("host", "section", "path", "modified_at", "text",
                     F.coalesce(F.col("_has"), F.lit(False)).alias("has_document")))
+
+
+# DuckDB statement of ``read_section_documents`` over an ``intent_files`` view.
+READ_SECTION_DOCUMENTS_SQL = r"""
+WITH s AS (
+    SELECT regexp_extract(path, '^yml/([^/]+)/([^/]+)_(interfaces|ospf|keychains)\.yml$', 1) AS host,
+           regexp_extract(path, '^yml/([^/]+)/([^/]+)_(interfaces|ospf|keychains)\.yml$', 2) AS host2,
+           regexp_extract(path, '^yml/([^/]+)/([^/]+)_(interfaces|ospf|keychains)\.yml$', 3) AS section,
+           path, modified_at, landed_at, text
+    FROM intent_files
+    WHERE regexp_matches(path, '^yml/([^/]+)/([^/]+)_(interfaces|ospf|keychains)\.yml$')
+)
+SELECT host, section, path, modified_at, landed_at, text
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY host, section
+                                 ORDER BY modified_at DESC, landed_at DESC, text DESC NULLS LAST) AS rn
+    FROM s WHERE host = host2
+)
+WHERE rn = 1
+"""
+
+# DuckDB statement of ``attach_documents`` over devices and intent_files views.
+ATTACH_DOCUMENTS_SQL = f"""
+WITH docs AS ({READ_SECTION_DOCUMENTS_SQL}),
+pairs AS (
+    SELECT DISTINCT host, section
+    FROM (SELECT host, unnest(conf_sections) AS section FROM devices)
+    WHERE section IN ('interfaces', 'ospf', 'keychains')
+)
+SELECT p.host, p.section, d.path, d.modified_at, d.text, d.host IS NOT NULL AS has_document
+FROM pairs p LEFT JOIN docs d ON d.host = p.host AND d.section = p.section
+"""

@@ -76,3 +76,35 @@ def load_inventory(devices: DataFrame, group_attrs: DataFrame, default_attrs: Da
     ])
     return (devices.select(*INVENTORY_COLUMNS).join(wide, "host", "left")
             .select(*INVENTORY_COLUMNS, *HOST_ATTRIBUTE_KEYS))
+
+
+# DuckDB statement of ``hosts_with_section`` for the default section, over a ``devices`` view.
+HOSTS_WITH_SECTION_SQL = """
+SELECT host, conf_sections
+FROM devices
+WHERE list_contains(conf_sections, 'interfaces')
+"""
+
+# DuckDB statement of ``resolve_host_attributes`` over devices, group_attrs and default_attrs views.
+RESOLVE_HOST_ATTRIBUTES_SQL = """
+WITH own AS (
+    SELECT host, a.key AS key, a.value AS value, 'host' AS source, CAST(NULL AS VARCHAR) AS grp,
+           0 AS layer, -pos AS ord
+    FROM (SELECT host, unnest(attrs) AS a, generate_subscripts(attrs, 1) AS pos FROM devices)
+),
+slots AS (
+    SELECT host, g, pos FROM (SELECT host, unnest(groups) AS g, generate_subscripts(groups, 1) AS pos FROM devices)
+),
+grp AS (
+    SELECT s.host, ga.key, ga.value, 'group' AS source, ga.grp, 1 AS layer, s.pos AS ord
+    FROM slots s JOIN (SELECT DISTINCT grp, key, value FROM group_attrs) ga ON ga.grp = s.g
+),
+dflt AS (
+    SELECT d.host, da.key, da.value, 'default' AS source, CAST(NULL AS VARCHAR) AS grp, 2 AS layer, 0 AS ord
+    FROM devices d, default_attrs da
+),
+cand AS (SELECT * FROM own UNION ALL SELECT * FROM grp UNION ALL SELECT * FROM dflt)
+SELECT host, key, value, source, grp
+FROM (SELECT *, row_number() OVER (PARTITION BY host, key ORDER BY layer, ord) AS rn FROM cand)
+WHERE rn = 1
+"""
