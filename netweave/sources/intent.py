@@ -89,7 +89,7 @@ def decode_documents(docs: DataFrame, text_col: str = "text", spread_by: list[st
 
 def document_parse_errors(docs: DataFrame) -> DataFrame:
     """Documents that do not decode to a mapping, with the reason (no text)."""
-    return (decode_documents(docs).filter(F.col("status") != "ok")
+    return (decode_documents(docs, spread_by=["host", "section"]).filter(F.col("status") != "ok")
             .select("host", "section", "path", F.col("status").alias("reason")))
 
 
