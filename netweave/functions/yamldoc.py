@@ -66,6 +66,7 @@ def _build_loader():
             return int(value, 10)
 
         def construct_yaml_float(self, node):
+            self.saw_float = True
             value = self.construct_scalar(node).lower()
             if value.endswith(".inf"):
                 return -math.inf if value.startswith("-") else math.inf
@@ -91,7 +92,10 @@ def _build_loader():
     CoreConstructor.add_constructor("tag:yaml.org,2002:int", CoreConstructor.construct_yaml_int)
     CoreConstructor.add_constructor("tag:yaml.org,2002:float", CoreConstructor.construct_yaml_float)
 
-    parser = getattr(yaml, "CParser", None)
+    try:
+        from yaml.cyaml import CParser as parser
+    except ImportError:
+        parser = None
     if parser is None:
         from yaml.composer import Composer
         from yaml.parser import Parser
@@ -184,6 +188,7 @@ def decode_text(text):
         _LOADER = _build_loader()
     loader_cls, yaml_error = _LOADER
     loader = loader_cls(text)
+    loader.saw_float = False
     try:
         node = loader.get_single_node()
         if node is None:
@@ -195,6 +200,12 @@ def decode_text(text):
         getattr(loader, "dispose", lambda: None)()
     if not isinstance(data, dict):
         return "not_mapping", None
+    if not loader.saw_float:
+        # No float anywhere: the C encoder writes exactly what the slow path would.
+        try:
+            return "ok", json.dumps(data, ensure_ascii=False, separators=(",", ":"))
+        except (TypeError, ValueError, RecursionError):
+            pass
     out: list = []
     try:
         _to_json(data, out)

@@ -148,7 +148,9 @@ def _step(df: DataFrame, maps: RuleMaps) -> DataFrame:
                 .otherwise(F.array().cast(f"array<{NODE_TYPE}>")))
     finished = F.struct(path.alias("path"), spath.alias("spath"), declared.alias("declared"),
                         F.lit(None).cast("variant").alias("v"), viol.alias("viol")).cast(NODE_TYPE)
-    emitted = F.when(pending, F.concat(F.array(finished), children)).otherwise(F.array(node.cast(NODE_TYPE)))
+    # A finished node is kept only if it found something; valid nodes leave the chain at once.
+    kept = F.when(F.size(viol) > 0, F.array(finished)).otherwise(F.array().cast(f"array<{NODE_TYPE}>"))
+    emitted = F.when(pending, F.concat(kept, children)).otherwise(F.array(node.cast(NODE_TYPE)))
     others = [c for c in df.columns if c != "node"]
     return df.select(*others, F.explode(emitted).alias("node"))
 
