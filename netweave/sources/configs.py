@@ -24,7 +24,7 @@ def node_name(text: Column, path: Column) -> Column:
     The value of the last ``hostname NAME`` line (NAME trimmed), else the file
     name without folder and extension; lower-cased either way.
     """
-    names = F.regexp_extract_all(normalize_newlines(text), F.lit(r"(?md)^hostname[ \t]+([^\n]*)$"), F.lit(1))
+    names = F.regexp_extract_all(normalize_newlines(text), F.lit(r"(?md)^hostname[ \t]+([^\n]*[^ \t\n][^\n]*)$"), F.lit(1))
     last = F.try_element_at(names, F.lit(-1))
     from_host = F.regexp_replace(last, r"^[ \t]+|[ \t]+$", "")
     stem = F.regexp_extract(path, r"([^/]*?)(?:\.[^./]*)?$", 1)
@@ -73,7 +73,7 @@ def read_device_configs(configs: DataFrame) -> DataFrame:
             "network", "snapshot", "upload_id", "uploaded_at", "path",
             node_name(text, F.col("path")).alias("node"),
             line_count(text).alias("n_lines"),
-            F.coalesce(text.rlike(r"(?m)^interface "), F.lit(False)).alias("has_interfaces"),
+            F.coalesce(text.rlike(r"(?md)^interface "), F.lit(False)).alias("has_interfaces"),
         )
         .dropDuplicates(["upload_id", "path"])
     )
@@ -114,3 +114,17 @@ WITH cur AS (
 SELECT DISTINCT c.network, c.snapshot, c.upload_id, c.uploaded_at, c.path, c.text
 FROM device_configs c JOIN cur USING (upload_id)
 """
+
+# DuckDB statement of ``read_device_configs`` over a ``device_configs`` view.
+READ_DEVICE_CONFIGS_SQL = r"""
+SELECT DISTINCT network, snapshot, upload_id, uploaded_at, path,
+       lower(coalesce(
+           trim(list_last(regexp_extract_all(replace(text, chr(13) || chr(10), chr(10)),
+                                             '(?m)^hostname[ \t]+([^\n]*[^ \t\n][^\n]*)$', 1)), e' \t'),
+           regexp_extract(path, '([^/]*?)(\.[^./]*)?$', 1))) AS node,
+       CAST(CASE WHEN text = '' THEN 0
+                 ELSE length(text) - length(replace(text, chr(10), ''))
+                      + CASE WHEN right(text, 1) <> chr(10) THEN 1 ELSE 0 END END AS BIGINT) AS n_lines,
+       regexp_matches(text, '(?m)^interface ') AS has_interfaces
+FROM device_configs
+"""

@@ -298,3 +298,54 @@ def append_change_feed(spark: SparkSession, base_dir: str, output: str) -> None:
     """Write the change log to a change table, one folder per landing day."""
     (document_change_feed(spark, base_dir).withColumn("day", F.to_date("landed_at"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(output))
+
+
+def path_bucket(path: Column) -> Column:
+    return F.pmod(F.xxhash64(path), F.lit(DOCUMENT_BUCKETS)).cast("int")
+
+
+def append_changes(spark: SparkSession, batch: DataFrame, root: str, batch_id: int | str) -> None:
+    """Append one micro-batch's applied versions to ``{root}/changes``.
+
+    The newest version seen so far per path is kept in ``{root}/latest``
+    (bucketed by path). Within the batch, versions are taken in arrival order;
+    a version applies when it is newer than both the stored latest and every
+    earlier arrival of the batch. The batch's rows are written to their own
+    ``batch=N`` folder, so a replayed batch rewrites the same rows.
+    """
+    rows = I.section_files(batch).dropDuplicates().withColumn("v", I.version_order())
+    staged = f"{root}/_staging/changes-in-{batch_id}"
+    rows.withColumn("bucket", path_bucket(F.col("path"))).write.mode("overwrite").parquet(staged)
+    rows = spark.read.parquet(staged)
+    latest_root = f"{root}/latest"
+    stored = _stored(spark, latest_root, rows.select("bucket").distinct(), ["bucket"])
+    arrival = [F.col("landed_at"), F.col("modified_at"), F.col("text").isNotNull(), F.col("text")]
+    before = Window.partitionBy("path").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.withColumn("inner", F.max("v").over(before))
+    if stored is not None:
+        ranked = ranked.join(stored.select("path", F.col("v").alias("kept")), "path", "left")
+    else:
+        ranked = ranked.withColumn("kept", F.lit(None).cast(rows.schema["v"].dataType))
+    prev = (F.when(F.col("kept").isNull(), F.col("inner")).when(F.col("inner").isNull(), F.col("kept"))
+            .otherwise(F.greatest("kept", "inner")))
+    applied = (ranked.withColumn("prev", prev)
+               .filter(F.col("prev").isNull() | (F.col("v") > F.col("prev")))
+               .select("host", "section", "path", "modified_at", "landed_at",
+                       F.col("prev.modified_at").alias("replaced_modified_at")))
+    applied.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
+    newest = rows.select("path", "v", "bucket")
+    if stored is not None:
+        newest = newest.unionByName(stored.select("path", "v", "bucket"))
+    newest = newest.groupBy("path", "bucket").agg(F.max("v").alias("v"))
+    replace_partitions(spark, newest, latest_root, ["bucket"], f"{root}/_staging/latest-{batch_id}")
+    _remove_own_folder(spark, staged)
+
+
+def stream_document_change_feed(spark: SparkSession, base_dir: str, root: str | None = None,
+                                source_path: str | None = None) -> DataFrame:
+    """Append the change log as intent files stream in (files in landing order); return the change table."""
+    root = root or run_folder(spark, "change-feed-stream")
+    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/intent_files.parquet")
+    _run_stream(source, lambda df, bid: append_changes(spark, df, root, bid), f"{root}/_checkpoint")
+    return spark.read.parquet(f"{root}/changes").select(
+        "host", "section", "path", "modified_at", "landed_at", "replaced_modified_at")

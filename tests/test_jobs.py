@@ -84,3 +84,5 @@ def test_streams_equal_batch_over_many_batches(spark, sf001, tmp_path):
     assert rows_of(snaps) == rows_of(audit_jobs.store_config_snapshots(spark, sf001))
     found = stream_jobs.stream_design_violations(spark, sf001, root=str(tmp_path / "found"), source_path=src_c)
     assert rows_of(found) == rows_of(audit_jobs.design_violations_default(spark, sf001))
+    feed = stream_jobs.stream_document_change_feed(spark, sf001, root=str(tmp_path / "feed"), source_path=src_i)
+    assert rows_of(feed) == rows_of(stream_jobs.document_change_feed(spark, sf001))

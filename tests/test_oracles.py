@@ -5,7 +5,8 @@ import os
 import duckdb
 import pytest
 
-from netweave.plans import document_jobs, inventory_jobs
+from netweave.plans import audit_jobs, document_jobs, inventory_jobs
+from netweave.sources.configs import READ_DEVICE_CONFIGS_SQL
 from netweave.sources.intent import ATTACH_DOCUMENTS_SQL, READ_SECTION_DOCUMENTS_SQL
 from netweave.sources.inventory import HOSTS_WITH_SECTION_SQL, RESOLVE_HOST_ATTRIBUTES_SQL
 
@@ -16,6 +17,7 @@ CASES = [
     (inventory_jobs.resolve_host_attributes, RESOLVE_HOST_ATTRIBUTES_SQL),
     (document_jobs.read_section_documents, READ_SECTION_DOCUMENTS_SQL),
     (document_jobs.attach_documents, ATTACH_DOCUMENTS_SQL),
+    (audit_jobs.read_device_configs, READ_DEVICE_CONFIGS_SQL),
 ]
 
 
