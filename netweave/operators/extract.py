@@ -148,3 +148,98 @@ def extract_interfaces(df: DataFrame, keys: list[str], text_col: str = "text") -
         speed.alias("speed"),
         bandwidth.alias("bandwidth"),
     )
+
+
+def _netmask_rows() -> str:
+    from netweave.functions.address import NETMASK_PREFIX
+
+    return ", ".join(f"('{mask}', {length})" for mask, length in NETMASK_PREFIX.items())
+
+
+# DuckDB statement of ``extract_interfaces`` over a ``device_configs`` view: stanzas with a
+# multi-line regex, one row per stanza and per address line, merged per (upload, path, interface).
+EXTRACT_INTERFACES_SQL = rf"""
+WITH files AS (
+    SELECT DISTINCT network, snapshot, upload_id, path,
+           lower(coalesce(
+               trim(list_last(regexp_extract_all(replace(text, chr(13) || chr(10), chr(10)),
+                                                 '(?m)^hostname[ \t]+([^\n]*[^ \t\n][^\n]*)$', 1)), e' \t'),
+               regexp_extract(path, '([^/]*?)(\.[^./]*)?$', 1))) AS node,
+           replace(text, chr(13) || chr(10), chr(10)) AS norm
+    FROM device_configs
+),
+stanzas AS (
+    SELECT network, snapshot, upload_id, path, node, unnest(s) AS stanza, unnest(range(1, len(s) + 1)) AS spos
+    FROM (SELECT *, regexp_extract_all(norm, '(?m)^interface [^\n]*(?:\n [^\n]*)*', 0) AS s FROM files)
+),
+facts AS (
+    SELECT network, snapshot, upload_id, path, node, spos,
+           replace(regexp_extract(stanza, '^interface ([^\n]*)', 1), ' ', '') AS interface,
+           list_last(regexp_extract_all(stanza, '(?m)^[ \t]+(no shutdown|shutdown)[ \t]*$', 1)) AS state,
+           trim(list_last(regexp_extract_all(stanza, '(?m)^[ \t]+description(?:[ \t]+([^\n]*))?$', 1)), e' \t')
+               AS description,
+           TRY_CAST(list_last(regexp_extract_all(stanza, '(?m)^[ \t]+mtu[ \t]+([0-9]+)[ \t]*$', 1)) AS BIGINT) AS mtu,
+           TRY_CAST(list_last(regexp_extract_all(stanza, '(?m)^[ \t]+speed[ \t]+([0-9]+)[ \t]*$', 1)) AS DOUBLE)
+               AS speed_line,
+           TRY_CAST(list_last(regexp_extract_all(stanza, '(?m)^[ \t]+bandwidth[ \t]+([0-9]+)[ \t]*$', 1)) AS DOUBLE)
+               AS bandwidth_line,
+           regexp_extract_all(stanza, '{_ADDRESS.replace("(?md)", "(?m)")}', 1) AS aa,
+           regexp_extract_all(stanza, '{_ADDRESS.replace("(?md)", "(?m)")}', 2) AS mm,
+           regexp_extract_all(stanza, '{_ADDRESS.replace("(?md)", "(?m)")}', 3) AS ff
+    FROM stanzas
+),
+masks(mask, len) AS (VALUES {_netmask_rows()}),
+lines AS (
+    SELECT upload_id, path, interface, spos, unnest(aa) AS a, unnest(mm) AS m, unnest(ff) AS f,
+           unnest(range(1, len(aa) + 1)) AS apos
+    FROM facts
+),
+prefixes AS (
+    SELECT l.upload_id, l.path, l.interface, l.spos, l.apos, l.a, k.len, l.a || '/' || k.len AS prefix, coalesce(l.f, '') <> '' AS sec
+    FROM lines l JOIN masks k ON k.mask = l.m
+),
+addr AS (
+    SELECT upload_id, path, interface,
+           arg_max(prefix, spos * 100000 + apos) FILTER (WHERE NOT sec) AS primary_address,
+           arg_max(a, spos * 100000 + apos) FILTER (WHERE NOT sec) AS pa,
+           arg_max(len, spos * 100000 + apos) FILTER (WHERE NOT sec) AS pl,
+           list(prefix ORDER BY spos, apos) FILTER (WHERE sec) AS secondaries
+    FROM prefixes GROUP BY upload_id, path, interface
+),
+merged AS (
+    SELECT network, snapshot, upload_id, path, node, interface,
+           arg_max(state, spos) FILTER (WHERE state IS NOT NULL) AS state,
+           arg_max(description, spos) FILTER (WHERE description IS NOT NULL) AS description,
+           arg_max(mtu, spos) FILTER (WHERE mtu IS NOT NULL) AS mtu,
+           arg_max(speed_line, spos) FILTER (WHERE speed_line IS NOT NULL) AS speed_line,
+           arg_max(bandwidth_line, spos) FILTER (WHERE bandwidth_line IS NOT NULL) AS bandwidth_line
+    FROM facts GROUP BY network, snapshot, upload_id, path, node, interface
+),
+numbered AS (
+    SELECT m.*, a.primary_address, a.pl, coalesce(a.secondaries, []) AS secondaries,
+           (CAST(split_part(a.pa, '.', 1) AS BIGINT) * 16777216 + CAST(split_part(a.pa, '.', 2) AS BIGINT) * 65536
+            + CAST(split_part(a.pa, '.', 3) AS BIGINT) * 256 + CAST(split_part(a.pa, '.', 4) AS BIGINT)) AS n,
+           CASE WHEN m.interface LIKE 'FastEthernet%' THEN 1e8
+                WHEN m.interface LIKE 'GigabitEthernet%' THEN 1e9
+                WHEN m.interface LIKE 'TenGigabitEthernet%' THEN 1e10 END AS default_speed
+    FROM merged m LEFT JOIN addr a USING (upload_id, path, interface)
+),
+netted AS (
+    SELECT *, n - n % CAST(pow(2, 32 - pl) AS BIGINT) AS lo FROM numbered
+)
+SELECT network, snapshot, upload_id, path, node, interface,
+       coalesce(state <> 'shutdown', true) AS active,
+       coalesce(state <> 'shutdown', true) AS admin_up,
+       description,
+       coalesce(mtu, 1500) AS mtu,
+       primary_address,
+       CASE WHEN primary_address IS NOT NULL THEN
+           CAST(lo // 16777216 AS VARCHAR) || '.' || CAST((lo // 65536) % 256 AS VARCHAR) || '.'
+           || CAST((lo // 256) % 256 AS VARCHAR) || '.' || CAST(lo % 256 AS VARCHAR) || '/' || CAST(pl AS VARCHAR)
+       END AS primary_network,
+       CASE WHEN primary_address IS NOT NULL THEN list_prepend(primary_address, secondaries) ELSE secondaries END
+           AS all_prefixes,
+       coalesce(speed_line * 1e6, default_speed) AS speed,
+       coalesce(bandwidth_line * 1e3, speed_line * 1e6, default_speed) AS bandwidth
+FROM netted
+"""

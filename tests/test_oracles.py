@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from netweave.plans import audit_jobs, document_jobs, inventory_jobs
+from netweave.operators.extract import EXTRACT_INTERFACES_SQL
 from netweave.sources.configs import READ_DEVICE_CONFIGS_SQL
 from netweave.sources.intent import ATTACH_DOCUMENTS_SQL, READ_SECTION_DOCUMENTS_SQL
 from netweave.sources.inventory import HOSTS_WITH_SECTION_SQL, RESOLVE_HOST_ATTRIBUTES_SQL
@@ -18,6 +19,7 @@ CASES = [
     (document_jobs.read_section_documents, READ_SECTION_DOCUMENTS_SQL),
     (document_jobs.attach_documents, ATTACH_DOCUMENTS_SQL),
     (audit_jobs.read_device_configs, READ_DEVICE_CONFIGS_SQL),
+    (audit_jobs.extract_interfaces, EXTRACT_INTERFACES_SQL),
 ]
 
 
