@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from netweave.plans import audit_jobs, document_jobs, inventory_jobs
+from netweave.operators import audit_sql as Q
 from netweave.operators.extract import EXTRACT_INTERFACES_SQL
 from netweave.sources.configs import READ_DEVICE_CONFIGS_SQL
 from netweave.sources.intent import ATTACH_DOCUMENTS_SQL, READ_SECTION_DOCUMENTS_SQL
@@ -20,6 +21,16 @@ CASES = [
     (document_jobs.attach_documents, ATTACH_DOCUMENTS_SQL),
     (audit_jobs.read_device_configs, READ_DEVICE_CONFIGS_SQL),
     (audit_jobs.extract_interfaces, EXTRACT_INTERFACES_SQL),
+    (audit_jobs.interfaces_of_type, Q.INTERFACES_OF_TYPE_SQL),
+    (audit_jobs.active_up_interfaces, Q.ACTIVE_UP_INTERFACES_SQL),
+    (audit_jobs.interfaces_within_supernet, Q.INTERFACES_WITHIN_SUPERNET_SQL),
+    (audit_jobs.interfaces_with_mtu, Q.INTERFACES_WITH_MTU_SQL),
+    (audit_jobs.single_prefix_interfaces, Q.SINGLE_PREFIX_INTERFACES_SQL),
+    (audit_jobs.multi_prefix_interfaces, Q.MULTI_PREFIX_INTERFACES_SQL),
+    (audit_jobs.public_address_interfaces, Q.PUBLIC_ADDRESS_INTERFACES_SQL),
+    (audit_jobs.design_violations_default, Q.DESIGN_VIOLATIONS_DEFAULT_SQL),
+    (audit_jobs.l3_analysis, Q.L3_ANALYSIS_SQL),
+    (audit_jobs.one_public_address, Q.ONE_PUBLIC_ADDRESS_SQL),
 ]
 
 
