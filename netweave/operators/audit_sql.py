@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from netweave.functions.address import PRIVATE_IPV4_NETWORKS, SHARED_ADDRESS_SPACE, parse_cidr
 from netweave.operators.extract import EXTRACT_INTERFACES_SQL
+from netweave.sources.configs import READ_DEVICE_CONFIGS_SQL
 
 PROPERTY_COLUMNS = ("active, admin_up, all_prefixes, bandwidth, description, mtu, primary_address, "
                     "primary_network, speed")
@@ -96,3 +97,60 @@ SELECT CAST(count(*) FILTER (WHERE is_public) AS BIGINT) AS n_public,
        count(*) FILTER (WHERE is_public) = 1 AS exactly_one
 FROM i
 """
+
+_CURRENT_FILES = f"""
+    SELECT DISTINCT c.network, c.snapshot, c.upload_id, c.path, r.node
+    FROM device_configs c
+    JOIN (SELECT arg_max(upload_id, (uploaded_at, upload_id)) AS upload_id
+          FROM device_configs GROUP BY network, snapshot) cur USING (upload_id)
+    JOIN ({READ_DEVICE_CONFIGS_SQL}) r USING (upload_id, path)
+"""
+
+ONE_PUBLIC_ADDRESS_BY_NODE_SQL = f"""
+WITH i AS ({CURRENT_INTERFACES_SQL}),
+nodes AS (SELECT DISTINCT network, snapshot, node FROM ({_CURRENT_FILES})),
+counts AS (
+    SELECT network, snapshot, node, count(*) AS n_interfaces, count(*) FILTER (WHERE is_public) AS n_public
+    FROM i GROUP BY network, snapshot, node
+)
+SELECT n.network, n.snapshot, n.node, CAST(coalesce(c.n_interfaces, 0) AS BIGINT) AS n_interfaces,
+       CAST(coalesce(c.n_public, 0) AS BIGINT) AS n_public, coalesce(c.n_public, 0) = 1 AS exactly_one
+FROM nodes n LEFT JOIN counts c USING (network, snapshot, node)
+"""
+
+DESIGN_VIOLATIONS_PER_SNAPSHOT_SQL = f"""
+WITH i AS ({CURRENT_INTERFACES_SQL}),
+cur AS (
+    SELECT network, snapshot, arg_max(uploaded_at, (uploaded_at, upload_id)) AS uploaded_at
+    FROM device_configs GROUP BY network, snapshot
+),
+nodes AS (SELECT network, snapshot, count(DISTINCT node) AS n_nodes FROM ({_CURRENT_FILES}) GROUP BY ALL),
+counts AS (
+    SELECT network, snapshot, count(*) AS n_interfaces,
+           count(*) FILTER (WHERE starts_with(interface, 'Loopback')) AS n_loopbacks,
+           count(*) FILTER (WHERE {_violation("Loopback", "172.16.0.0/16")}) AS n_violations
+    FROM i GROUP BY network, snapshot
+)
+SELECT cur.network, cur.snapshot, cur.uploaded_at, CAST(coalesce(n_nodes, 0) AS BIGINT) AS n_nodes,
+       CAST(coalesce(n_interfaces, 0) AS BIGINT) AS n_interfaces,
+       CAST(coalesce(n_loopbacks, 0) AS BIGINT) AS n_loopbacks,
+       CAST(coalesce(n_violations, 0) AS BIGINT) AS n_violations
+FROM cur LEFT JOIN nodes USING (network, snapshot) LEFT JOIN counts USING (network, snapshot)
+"""
+
+SHARED_INTERFACE_ADDRESSES_SQL = f"""
+WITH i AS ({CURRENT_INTERFACES_SQL})
+SELECT network, snapshot, path, split_part(primary_address, '/', 1) AS address, any_value(node) AS node,
+       CAST(count(*) AS BIGINT) AS n_interfaces, list_sort(list(interface)) AS interfaces
+FROM i WHERE primary_address IS NOT NULL
+GROUP BY network, snapshot, path, split_part(primary_address, '/', 1)
+HAVING count(*) >= 2
+"""
+
+STORE_CONFIG_SNAPSHOTS_SQL = f"""
+SELECT DISTINCT c.network, c.snapshot, c.upload_id, c.uploaded_at, c.path, r.node, c.text
+FROM device_configs c
+JOIN (SELECT arg_max(upload_id, (uploaded_at, upload_id)) AS upload_id
+      FROM device_configs GROUP BY network, snapshot) cur USING (upload_id)
+JOIN ({READ_DEVICE_CONFIGS_SQL}) r USING (upload_id, path)
+"""

@@ -31,6 +31,10 @@ CASES = [
     (audit_jobs.design_violations_default, Q.DESIGN_VIOLATIONS_DEFAULT_SQL),
     (audit_jobs.l3_analysis, Q.L3_ANALYSIS_SQL),
     (audit_jobs.one_public_address, Q.ONE_PUBLIC_ADDRESS_SQL),
+    (audit_jobs.one_public_address_by_node, Q.ONE_PUBLIC_ADDRESS_BY_NODE_SQL),
+    (audit_jobs.design_violations_per_snapshot, Q.DESIGN_VIOLATIONS_PER_SNAPSHOT_SQL),
+    (audit_jobs.shared_interface_addresses, Q.SHARED_INTERFACE_ADDRESSES_SQL),
+    (audit_jobs.store_config_snapshots, Q.STORE_CONFIG_SNAPSHOTS_SQL),
 ]
 
 
