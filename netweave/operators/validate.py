@@ -146,15 +146,34 @@ def _step(df: DataFrame, maps: RuleMaps) -> DataFrame:
     children = (F.when(expandable & (rtype == "dict"), dict_children.cast(f"array<{NODE_TYPE}>"))
                 .when(expandable & (rtype == "list"), list_children.cast(f"array<{NODE_TYPE}>"))
                 .otherwise(F.array().cast(f"array<{NODE_TYPE}>")))
+    is_root = spath == ""
     finished = F.struct(path.alias("path"), spath.alias("spath"), declared.alias("declared"),
-                        F.lit(None).cast("variant").alias("v"), viol.alias("viol")).cast(NODE_TYPE)
-    # A finished node is kept only if it found something; valid nodes leave the chain at once.
-    kept = F.when(F.size(viol) > 0, F.array(finished)).otherwise(F.array().cast(f"array<{NODE_TYPE}>"))
+                        F.when(is_root, v).alias("v"), viol.alias("viol")).cast(NODE_TYPE)
+    # A finished node is kept only if it found something, or if it is the document
+    # itself (which keeps its value); other valid nodes leave the chain at once.
+    kept = F.when((F.size(viol) > 0) | is_root, F.array(finished)).otherwise(F.array().cast(f"array<{NODE_TYPE}>"))
     emitted = F.when(pending, F.concat(kept, children)).otherwise(F.array(node.cast(NODE_TYPE)))
     others = [c for c in df.columns if c != "node"]
     return df.select(*others, F.explode(emitted).alias("node"))
 
 
+def traverse(docs: DataFrame, keys: list[str], doc_col: str = "doc", root_keys: Column | None = None,
+             rule_sets: dict = RULE_SETS, document_errors: Column | None = None) -> DataFrame:
+    """Evaluated nodes: one row per document (``node.spath`` is empty; ``node.v`` is
+    the document) plus one per node with violations. See ``document_violations``."""
+    maps = RuleMaps(rule_sets)
+    if root_keys is None:
+        root_keys = F.array(F.col("section"))
+    root = F.struct(F.lit("").alias("path"), F.lit("").alias("spath"), F.lit(True).alias("declared"),
+                    F.col(doc_col).alias("v"),
+                    (document_errors if document_errors is not None else F.lit(None)).cast(VIOLATION_TYPE)
+                    .alias("viol")).cast(NODE_TYPE)
+    nodes = docs.select(*keys, root_keys.alias("root_keys"), root.alias("node"))
+    for _ in range(maps.depth + 1):
+        nodes = _step(nodes, maps)
+    return nodes.select(*keys, "node")
+
+
 def document_violations(docs: DataFrame, keys: list[str], doc_col: str = "doc",
                         root_keys: Column | None = None, rule_sets: dict = RULE_SETS,
                         document_errors: Column | None = None) -> DataFrame:
@@ -168,16 +187,7 @@ def document_violations(docs: DataFrame, keys: list[str], doc_col: str = "doc",
     as a missing or undecodable document; such a document is not traversed, so
     every document passes through one plan branch and is decoded once.
     """
-    maps = RuleMaps(rule_sets)
-    if root_keys is None:
-        root_keys = F.array(F.col("section"))
-    root = F.struct(F.lit("").alias("path"), F.lit("").alias("spath"), F.lit(True).alias("declared"),
-                    F.col(doc_col).alias("v"),
-                    (document_errors if document_errors is not None else F.lit(None)).cast(VIOLATION_TYPE)
-                    .alias("viol")).cast(NODE_TYPE)
-    nodes = docs.select(*keys, root_keys.alias("root_keys"), root.alias("node"))
-    for _ in range(maps.depth + 1):
-        nodes = _step(nodes, maps)
+    nodes = traverse(docs, keys, doc_col, root_keys, rule_sets, document_errors)
     return (
         nodes.select(*keys, F.explode(F.col("node.viol")).alias("x"))
         .select(*keys, "x.path", "x.rule", "x.message", "x.check")

@@ -60,6 +60,20 @@ def document_error(has_document: Column, status: Column) -> Column:
             .when(status != "ok", one("parse_error", F.concat(F.lit("document cannot be decoded: "), status))))
 
 
+def evaluated_documents(checked: DataFrame) -> DataFrame:
+    """Per checked pair: its document (VARIANT) and its number of violations, in one pass.
+
+    Columns: host, section, doc, n_violations. Built from the validation
+    traversal, so a document is decoded and walked once whether the caller wants
+    its violations, its validity or its typed content.
+    """
+    nodes = V.traverse(checked, ["host", "section"],
+                       document_errors=document_error(F.col("has_document"), F.col("status")))
+    return nodes.groupBy("host", "section").agg(
+        F.first(F.when(F.col("node.spath") == "", F.col("node.v")), ignorenulls=True).alias("doc"),
+        F.sum(F.size("node.viol")).cast("bigint").alias("n_violations"))
+
+
 def violations_of(checked: DataFrame) -> DataFrame:
     """All violations of checked pairs: rule rows plus missing and undecodable documents.
 

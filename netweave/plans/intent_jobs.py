@@ -1,20 +1,20 @@
 """Jobs over typed intent: flattening, rendering, round trip and drift checks.
 
-The decoded documents feed two branches (violations, and the typed cast of the
-valid ones). They are persisted with a spill-to-disk level so the YAML decode
-runs once; a lost executor only recomputes its own partitions.
+Validity and typed content come from one pass: the validation traversal keeps
+each document's root node, and one ``groupBy(host)`` assembles the host's
+sections with their violation counts, so each document is decoded once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweave.functions.address import is_ipv4_text, ipv4_to_long, is_private_long
 from netweave.operators import intent as IN
+from netweave.operators import validate as V
 from netweave.operators.audit import current_interfaces, config_files_with_node
 from netweave.operators.extract import extract_interfaces
 from netweave.plans import document_jobs as D
@@ -23,18 +23,48 @@ from netweave.sources import inventory as inv
 from netweave.sources.tables import read_table
 
 
-def _valid_documents(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    """(valid decoded documents, per-(host, section) violation flags)."""
-    checked = D.checked_documents(spark, base_dir).drop("text").persist(StorageLevel.MEMORY_AND_DISK)
-    bad = D.violations_of(checked).select("host", "section").distinct()
-    valid = checked.filter(F.col("status") == "ok").join(bad, ["host", "section"], "left_anti")
-    return valid, bad
+def host_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per host, for each section: whether it is listed, its document and its violation count.
+
+    One decode and one validation traversal feed a single ``groupBy(host)``: the
+    traversal keeps each document's root node (holding the document) plus the
+    nodes with violations, so the shuffle carries each document once and only
+    the violating values besides.
+    """
+    checked = D.checked_documents(spark, base_dir).drop("text")
+    nodes = V.traverse(checked, ["host", "section"],
+                       document_errors=D.document_error(F.col("has_document"), F.col("status")))
+    aggs = []
+    for s in IN.SECTION_TYPES:
+        in_s = F.col("section") == s
+        aggs += [
+            F.max(in_s).alias(f"{s}_listed"),
+            F.first(F.when(in_s & (F.col("node.spath") == ""), F.col("node.v")), ignorenulls=True).alias(f"{s}_doc"),
+            F.coalesce(F.sum(F.when(in_s, F.size("node.viol"))), F.lit(0)).alias(f"{s}_bad"),
+        ]
+    return nodes.groupBy("host").agg(*aggs)
+
+
+def _typed(hosts: DataFrame) -> list:
+    cols = []
+    for s, t in IN.SECTION_TYPES.items():
+        valid = F.col(f"{s}_listed") & (F.col(f"{s}_bad") == 0) & F.col(f"{s}_doc").isNotNull()
+        cols.append(F.when(valid, F.try_variant_get(F.col(f"{s}_doc"), f"$.{s}", t)).alias(s))
+    return cols
+
+
+def _has_valid(hosts: DataFrame):
+    cond = F.lit(False)
+    for s in IN.SECTION_TYPES:
+        cond = cond | F.coalesce(F.col(f"{s}_listed") & (F.col(f"{s}_bad") == 0) & F.col(f"{s}_doc").isNotNull(),
+                                 F.lit(False))
+    return cond
 
 
 def typed_intent(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per host with a valid document: typed interfaces, ospf and keychains."""
-    valid, _ = _valid_documents(spark, base_dir)
-    return IN.assemble_intent(IN.typed_sections(valid))
+    hosts = host_documents(spark, base_dir)
+    return hosts.filter(_has_valid(hosts)).select("host", *_typed(hosts))
 
 
 def intent_interfaces(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -67,21 +97,18 @@ def render_keychains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def render_fleet_configs(spark: SparkSession, base_dir: str, preamble: Sequence[str] = ()) -> DataFrame:
     """Whole configurations of hosts that list interfaces and whose sections all validate."""
-    checked = D.checked_documents(spark, base_dir).drop("text").persist(StorageLevel.MEMORY_AND_DISK)
-    bad = D.violations_of(checked).select("host", "section").distinct()
-    valid = checked.filter(F.col("status") == "ok").join(bad, ["host", "section"], "left_anti")
-    intent = IN.assemble_intent(IN.typed_sections(valid))
-    eligible = (checked.groupBy("host")
-                .agg(F.bool_or(F.col("section") == "interfaces").alias("lists_interfaces"))
-                .filter("lists_interfaces")
-                .join(bad.select("host"), "host", "left_anti"))
+    hosts = host_documents(spark, base_dir)
+    all_valid = F.lit(True)
+    for s in IN.SECTION_TYPES:
+        all_valid = all_valid & (F.col(f"{s}_bad") == 0)
+    eligible = hosts.filter(F.coalesce(F.col("interfaces_listed"), F.lit(False)) & all_valid)
+    intent = eligible.select("host", *_typed(eligible))
     devices = read_table(spark, base_dir, "devices")
     domains = (inv.resolve_host_attributes(devices.select("host", "groups", "attrs"),
                                            read_table(spark, base_dir, "group_attrs"),
                                            read_table(spark, base_dir, "default_attrs"))
                .filter(F.col("key") == "domain").select("host", F.col("value").alias("domain")))
-    hosts = intent.join(eligible.select("host"), "host", "left_semi").join(domains, "host", "left")
-    return IN.render_device(hosts, F.col("domain"), list(preamble))
+    return IN.render_device(intent.join(domains, "host", "left"), F.col("domain"), list(preamble))
 
 
 def render_round_trip_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
