@@ -70,7 +70,7 @@ def evaluated_documents(checked: DataFrame) -> DataFrame:
     nodes = V.traverse(checked, ["host", "section"],
                        document_errors=document_error(F.col("has_document"), F.col("status")))
     return nodes.groupBy("host", "section").agg(
-        F.first(F.when(F.col("node.spath") == "", F.col("node.v")), ignorenulls=True).alias("doc"),
+        F.get(F.collect_list(F.when(F.col("node.spath") == "", F.col("node.v"))), 0).alias("doc"),
         F.sum(F.size("node.viol")).cast("bigint").alias("n_violations"))
 
 

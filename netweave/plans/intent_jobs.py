@@ -39,7 +39,8 @@ def host_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         in_s = F.col("section") == s
         aggs += [
             F.max(in_s).alias(f"{s}_listed"),
-            F.first(F.when(in_s & (F.col("node.spath") == ""), F.col("node.v")), ignorenulls=True).alias(f"{s}_doc"),
+            # collect_list (at most one document per section) aggregates by hash, without sorting documents.
+            F.get(F.collect_list(F.when(in_s & (F.col("node.spath") == ""), F.col("node.v"))), 0).alias(f"{s}_doc"),
             F.coalesce(F.sum(F.when(in_s, F.size("node.viol"))), F.lit(0)).alias(f"{s}_bad"),
         ]
     return nodes.groupBy("host").agg(*aggs)
