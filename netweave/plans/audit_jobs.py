@@ -128,3 +128,20 @@ def l3_analysis(spark: SparkSession, base_dir: str,
 
 def shared_interface_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     return audit.shared_addresses(_current(spark, base_dir))
+
+
+def l3_analysis_run(spark: SparkSession, base_dir: str, output: str,
+                    policies: Sequence[tuple[str, str]] = audit.SHIPPED_POLICIES) -> int:
+    """Store the current snapshots, audit them against the policies and write the findings.
+
+    Findings do not change the exit status, which is 0 whenever the run completes.
+    """
+    configs = _configs(spark, base_dir)
+    cfg.write_snapshots(cfg.store_config_snapshots(configs), f"{output}/snapshots")
+    stored = spark.read.parquet(f"{output}/snapshots")
+    interfaces = audit.extract_config_interfaces(stored.select(
+        "network", "snapshot", "upload_id", "path", "text"), current_only=False)
+    findings = audit.policy_violations(interfaces.select(*audit.IDENTITY, *INTERFACE_PROPERTIES), policies)
+    findings.select("iface_type", "supernet", *audit.IDENTITY, *INTERFACE_PROPERTIES) \
+        .write.mode("overwrite").parquet(f"{output}/findings")
+    return 0
