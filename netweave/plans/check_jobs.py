@@ -54,3 +54,21 @@ def check_run(spark: SparkSession, base_dir: str, section: str, output: str) ->
     gate.write.mode("overwrite").parquet(f"{output}/gate")
     row = spark.read.parquet(f"{output}/gate").select(F.col("exit_code")).first()
     return int(row["exit_code"]) if row else 0
+
+
+def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per section: hosts checked, passed and failed, with missing and undecodable documents.
+
+    Built from the per-(host, section) report of every listed section; the
+    aggregation is a partial count per task followed by one row per section.
+    """
+    report = check_report(spark, base_dir, "all")
+    rules = F.transform("errors", lambda e: e["rule"])
+    return report.groupBy("section").agg(
+        F.count(F.lit(1)).alias("n_checked"),
+        F.count_if("is_valid").alias("n_passed"),
+        F.count_if(~F.col("is_valid")).alias("n_failed"),
+        F.count_if(F.array_contains(rules, "missing_document")).alias("n_missing"),
+        F.count_if(F.array_contains(rules, "parse_error")).alias("n_undecodable"),
+        F.sum("n_errors").cast("bigint").alias("n_errors"),
+    )

@@ -86,3 +86,13 @@ def test_streams_equal_batch_over_many_batches(spark, sf001, tmp_path):
     assert rows_of(found) == rows_of(audit_jobs.design_violations_default(spark, sf001))
     feed = stream_jobs.stream_document_change_feed(spark, sf001, root=str(tmp_path / "feed"), source_path=src_i)
     assert rows_of(feed) == rows_of(stream_jobs.document_change_feed(spark, sf001))
+
+
+def test_validation_summary_adds_up(spark, sf001):
+    summary = {r["section"]: r for r in check_jobs.validation_summary(spark, sf001).collect()}
+    report = check_jobs.check_all_sections_run(spark, sf001).toPandas()
+    for section, group in report.groupby("section"):
+        row = summary[section]
+        assert row["n_checked"] == len(group) == row["n_passed"] + row["n_failed"]
+        assert row["n_passed"] == int(group["is_valid"].sum())
+        assert row["n_errors"] == int(group["n_errors"].sum())
