@@ -128,7 +128,7 @@ def network_bounds(address: Column, prefix_len: Column) -> tuple[Column, Column]
 
 
 def parse_cidr(cidr: str, strict: bool = True) -> tuple[int, int, int]:
-    """Parse a supernet ``A/L`` on the driver → (net_lo, net_hi, prefix_len).
+    """Parse a supernet ``A/L`` on the Spark driver → (net_lo, net_hi, prefix_len).
 
     With ``strict`` a network with host bits set is rejected, before any row is read.
     """

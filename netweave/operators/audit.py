@@ -1,7 +1,7 @@
 """Auditing layer-3 interface tables against addressing rules.
 
 Every predicate is both a ``Column`` (to combine) and a ``DataFrame -> DataFrame``
-filter (to run). Supernets are parsed once on the driver and enter the plan as
+filter (to run). Supernets are parsed once on the Spark driver and enter the plan as
 bigint literals, so containment is two comparisons per row; no check shuffles.
 """
 

@@ -6,7 +6,7 @@ from netweave.operators.extract import extract_interfaces
 
 
 def brute_force(text):
-    """Straightforward line-by-line extraction used as the reference in this test."""
+    """Straightforward line-by-line extraction that gives the expected result in this test."""
     lines = text.replace("\r\n", "\n").split("\n")
     found, order, current = {}, [], None
     for line in lines:

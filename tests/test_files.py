@@ -7,6 +7,7 @@ from netweave.operators.audit import extract_config_interfaces
 
 
 def test_intent_folder_reads_like_the_table(spark, tmp_path):
+    # Files made up for the test.
     root = tmp_path / "intent"
     (root / "yml" / "r1").mkdir(parents=True)
     (root / "yml" / "r1" / "r1_interfaces.yml").write_text("---\ninterfaces: []\n")
@@ -20,6 +21,7 @@ def test_intent_folder_reads_like_the_table(spark, tmp_path):
 
 
 def test_config_folder_and_l3_run(spark, tmp_path, sf001):
+    # A made-up configuration file.
     root = tmp_path / "snap"
     (root / "configs").mkdir(parents=True)
     (root / "configs" / "R1.conf").write_text("hostname R1\ninterface Loopback0\n ip address 8.8.8.8 255.255.255.255\n")

@@ -2,6 +2,7 @@ from netweave.operators.lint import lint_documents, lint_exit_code
 
 
 def test_lint_rules(spark):
+    # Made-up files, one per rule.
     files = [
         ("clean.yml", "---\na: 1\n"),
         ("nostart.yml", "a: 1\n"),

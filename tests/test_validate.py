@@ -16,6 +16,7 @@ def _violations(spark, docs):
     return found
 
 
+# All documents below are made up for the tests, key strings included.
 IFACE_OK = "interfaces:\n  - name: Gi1\n    ipv4: 10.0.0.1\n    mask: 255.255.255.0\n    mtu: {mtu}\n    enabled: true\n"
 
 
