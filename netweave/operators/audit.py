@@ -156,18 +156,17 @@ def design_violations(df: DataFrame, supernet: str = DEFAULT_POLICY[1],
 def policy_violations(df: DataFrame, policies: Sequence[tuple[str, str]] = SHIPPED_POLICIES) -> DataFrame:
     """Offenders of several policies in one pass: one row per (policy, interface).
 
-    Each policy is a filter over the same rows; the union is evaluated in one
-    stage with no shuffle.
+    Each row carries the array of policies it offends and is exploded over it,
+    so the interface table is computed and read once however many policies run.
     """
-    parts = [
-        df.filter(design_violation_col(supernet, iface_type))
-        .select(F.lit(iface_type).alias("iface_type"), F.lit(supernet).alias("supernet"), "*")
+    hits = F.filter(F.array(*[
+        F.struct(F.lit(iface_type).alias("iface_type"), F.lit(supernet).alias("supernet"),
+                 design_violation_col(supernet, iface_type).alias("hit"))
         for iface_type, supernet in policies
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    ]), lambda p: p["hit"])
+    return (df.select(F.explode(hits).alias("_policy"), *df.columns)
+            .select(F.col("_policy.iface_type").alias("iface_type"), F.col("_policy.supernet").alias("supernet"),
+                    *df.columns))
 
 
 def select_interfaces(df: DataFrame, nodes: Sequence[str] = (), interfaces: Sequence[str] = (),
