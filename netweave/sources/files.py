@@ -56,3 +56,58 @@ def read_config_folder(spark: SparkSession, folder: str, network: str, snapshot:
 def write_findings(findings: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a findings or report table (parquet, json or csv); arrays are kept in parquet and json."""
     findings.write.mode("overwrite").format(fmt).save(path)
+
+
+_HOST_FIELDS = ("site", "role", "type", "conf_sections")
+
+
+def _yaml_maps(spark: SparkSession, path: str) -> DataFrame:
+    """Each file under ``path`` decoded to a ``map<string, variant>`` (one row per file)."""
+    from netweave.functions.yamldoc import decode_yaml
+
+    files = _whole_files(spark, path, "*")
+    decoded = files.select(decode_yaml(F.col("value")).alias("d"))
+    return decoded.select(F.try_parse_json(F.col("d.json")).try_cast("map<string,variant>").alias("m")).filter(
+        F.col("m").isNotNull())
+
+
+def _text(v):
+    """A scalar variant as text (numbers and booleans as written); null stays null."""
+    return F.try_variant_get(v, "$", "string")
+
+
+def read_inventory_files(spark: SparkSession, hosts: str, groups: str, defaults: str
+                         ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """YAML inventory files → (devices, group_attrs, default_attrs) tables.
+
+    ``hosts`` maps host names to ``hostname``, ``port``, ``platform``, ``groups``
+    and ``data`` (``site``, ``role``, ``type``, ``conf_sections`` and free
+    attributes); ``groups`` maps group names to ``data``; ``defaults`` holds
+    ``data``. Each argument is a file or a folder of files; files decode in
+    parallel, and hosts are exploded from each file's map. User names and
+    passwords are never selected.
+    """
+    host_rows = _yaml_maps(spark, hosts).select(F.explode("m").alias("host", "h"))
+    h, data = F.col("h"), F.try_variant_get(F.col("h"), "$.data", "map<string,variant>")
+    extra = F.map_filter(data, lambda k, _: ~k.isin(*_HOST_FIELDS))
+    devices = host_rows.select(
+        "host",
+        _text(F.try_variant_get(h, "$.hostname", "variant")).alias("mgmt_address"),
+        F.try_variant_get(h, "$.port", "int").alias("port"),
+        _text(F.try_variant_get(h, "$.platform", "variant")).alias("platform"),
+        F.try_variant_get(h, "$.groups", "array<string>").alias("groups"),
+        _text(F.element_at(data, F.lit("site"))).alias("site"),
+        _text(F.element_at(data, F.lit("role"))).alias("role"),
+        _text(F.element_at(data, F.lit("type"))).alias("dev_type"),
+        F.try_variant_get(F.element_at(data, F.lit("conf_sections")), "$", "array<string>").alias("conf_sections"),
+        F.transform(F.map_entries(extra), lambda e: F.struct(e["key"].alias("key"), _text(e["value"]).alias("value")))
+        .alias("attrs"),
+    )
+    group_rows = _yaml_maps(spark, groups).select(F.explode("m").alias("grp", "g"))
+    group_attrs = group_rows.select(
+        "grp", F.explode(F.try_variant_get(F.col("g"), "$.data", "map<string,variant>")).alias("key", "v")
+    ).select("grp", "key", _text(F.col("v")).alias("value"))
+    default_attrs = _yaml_maps(spark, defaults).select(
+        F.explode(F.try_variant_get(F.element_at("m", F.lit("data")), "$", "map<string,variant>")).alias("key", "v")
+    ).select("key", _text(F.col("v")).alias("value"))
+    return devices, group_attrs, default_attrs
