@@ -96,3 +96,16 @@ def test_validation_summary_adds_up(spark, sf001):
         assert row["n_checked"] == len(group) == row["n_passed"] + row["n_failed"]
         assert row["n_passed"] == int(group["is_valid"].sum())
         assert row["n_errors"] == int(group["n_errors"].sum())
+
+
+def test_check_and_lint_runs_write_outputs(spark, sf001, tmp_path):
+    out = str(tmp_path / "check")
+    code = check_jobs.check_run(spark, sf001, "all", out)
+    report = spark.read.parquet(f"{out}/report")
+    gate = spark.read.parquet(f"{out}/gate").first()
+    assert code == gate["exit_code"] == (123 if report.filter("NOT is_valid").count() else 0)
+    assert spark.read.parquet(f"{out}/violations").count() == report.selectExpr("sum(n_errors)").first()[0]
+    lint_out = str(tmp_path / "lint")
+    status = lint_jobs.lint_yaml_run(spark, sf001, lint_out)
+    findings = spark.read.parquet(lint_out)
+    assert status == (1 if findings.filter("level = 'error'").count() else 0)
