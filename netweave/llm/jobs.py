@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from netweave.llm import substring_dedup
-from netweave.sources.tables import table
+from netweave.sources.tables import read_table
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Word passages of 20 words or more that occurred earlier, removed from every document."""
-    found = substring_dedup.remove_repeated_passages(table(spark, tables, "documents"))
+    found = substring_dedup.remove_repeated_passages(read_table(spark, tables, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
