@@ -31,17 +31,19 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from netweave.llm.words import (
-    coded, mixed, portions, run_hashes, run_starts, sliding_min, split_words, whole,
+    Words, mixed, portions, run_hashes, run_starts, sliding_min, whole,
 )
 
 #: Words of the runs whose hashes serve as minimisers.
 SEED = 4
 #: Words that one bucket holds on average; a bucket is sorted in one task's memory.
-BUCKET_WORDS = 2_000_000
+BUCKET_WORDS = 1_000_000
 #: At most so many minimisers get their windows spread out. Which ones do changes no result.
 SPREAD_MOST = 65_536
 
 _LAST = (1 << 63) - 1
+#: Parts packed strings; no UTF-8 text holds this byte.
+_BETWEEN = b"\xff"
 _BUCKETED = "bucket long, heads binary, texts binary, repeats binary"
 _RUNS = "doc_id long, text_key long, start long, windows long"
 
@@ -54,44 +56,42 @@ def _keyed(docs: DataFrame) -> DataFrame:
     )
 
 
-def _sorted_words(part: pa.Table) -> tuple:
+def _sorted_words(part: pa.Table) -> tuple[Words, np.ndarray]:
     """The words of a portion with its documents in order, and each document's key."""
     keys = np.stack([part[c].to_numpy() for c in ("doc_id", "text_key")])
     order = np.lexsort(keys[::-1])
-    words, begins = split_words(whole(part["text"].take(pa.array(order))))
-    return words, begins, keys[:, order]
+    return Words(whole(part["text"].take(pa.array(order)))), keys[:, order]
 
 
 def _minimisers(hashes: np.ndarray, window: int) -> np.ndarray:
     return sliding_min(run_hashes(hashes, SEED), window - SEED + 1)
 
 
-def earliest_equal(starts: np.ndarray, signs: np.ndarray, codes: np.ndarray, window: int) -> np.ndarray:
+def earliest_equal(starts: np.ndarray, signs: np.ndarray, words: Words, window: int) -> np.ndarray:
     """For each window the first start of a window with the same words.
 
-    ``signs`` are the windows' hashes. Windows with equal hashes are compared word by
-    word, so a collision of hashes does not join different windows.
+    ``signs`` are the windows' hashes. Windows with equal hashes are then compared by
+    their text, so a collision of hashes does not join different windows.
     """
     order = np.argsort(signs)
-    ranked, at = signs[order], starts[order]
+    ranked = signs[order]
     head = np.ones(len(order), bool)
     head[1:] = ranked[1:] != ranked[:-1]
     if head.all():
         return starts.copy()
-    heads = np.flatnonzero(head)
-    first = np.minimum.reduceat(at, heads)[np.cumsum(head) - 1]
-    later = np.flatnonzero(at != first)
-    same = np.ones(len(later), bool)
-    for k in range(window):
-        same &= codes[at[later] + k] == codes[first[later] + k]
-    if not same.all():
-        seen: dict[bytes, int] = {}
-        clash = np.isin(ranked, ranked[later[~same]])
-        for i in sorted(np.flatnonzero(clash), key=at.__getitem__):
-            first[i] = seen.setdefault(codes[at[i]:at[i] + window].tobytes(), at[i])
-    result = np.empty_like(starts)
-    result[order] = first
-    return result
+    first = np.empty_like(starts)
+    first[order] = np.minimum.reduceat(starts[order], np.flatnonzero(head))[np.cumsum(head) - 1]
+    clashes = []
+    # Neighbouring windows whose first ones are neighbours too are compared as one text.
+    for i, n in zip(*_runs(first != starts, starts - np.arange(len(starts)), first - starts)):
+        mine, other = (words.span(x[i], x[i] + n + window - 1) for x in (starts, first))
+        if mine != other and mine.split() != other.split():
+            clashes.append(signs[i:i + n])
+    if clashes:
+        seen: dict[tuple, int] = {}
+        for i in np.flatnonzero(np.isin(signs, np.concatenate(clashes))):
+            first[i] = seen.setdefault(tuple(words.span(starts[i], starts[i] + window).split()), starts[i])
+    return first
 
 
 def _runs(mask: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,11 +118,11 @@ def _counted(window: int):
     """Per portion, the minimisers with the most windows, and under null all windows and words."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
-            words, begins, _ = _sorted_words(part)
-            starts = run_starts(begins, window)
+            words, _ = _sorted_words(part)
+            starts = run_starts(words.begins, window)
             if not len(starts):
                 continue
-            mins = _minimisers(coded(words)[1], window)[starts]
+            mins = _minimisers(words.hashes(), window)[starts]
             change = np.ones(len(mins), bool)
             change[1:] = mins[1:] != mins[:-1]
             values, counts = np.unique(mins[change], return_counts=True)
@@ -137,13 +137,13 @@ def _counted(window: int):
 def _packed(window: int, buckets: int, spread: np.ndarray):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in portions(batches):
-            words, begins, keys = _sorted_words(part)
+            words, keys = _sorted_words(part)
+            begins, hashes = words.begins, words.hashes()
             starts = run_starts(begins, window)
             if not len(starts):
                 continue
-            codes, hashes = coded(words)
             signs = run_hashes(hashes, window)[starts]
-            first = earliest_equal(starts, signs, codes, window)
+            first = earliest_equal(starts, signs, words, window)
             owner = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
             doc, lead = owner[starts], owner[first]
             shift = starts - begins[doc]
@@ -161,14 +161,13 @@ def _packed(window: int, buckets: int, spread: np.ndarray):
             at, length, bucket = at[order], length[order], bucket[order]
             heads = np.stack([*keys[:, doc[at]], shift[at], length + window - 1], axis=1)
 
-            text = b" ".join(words.cast(pa.binary()).to_pylist())
-            ends = np.cumsum(np.diff(_offsets(words)) + 1)
-            left = np.concatenate([[0], ends])[starts[at]].tolist()
-            right = (ends[starts[at] + length + window - 2] - 1).tolist()
+            text = words.data.tobytes()
+            left = words.starts[starts[at]].tolist()
+            right = words.ends[starts[at] + length + window - 2].tolist()
             cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist() + [len(bucket)]
             rows = []
             for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                joined = b"\n".join([text[x:y] for x, y in zip(left[a:b], right[a:b])])
+                joined = _BETWEEN.join([text[x:y] for x, y in zip(left[a:b], right[a:b])])
                 rows.append((int(bucket[a]), _pack(heads[a:b]), zstandard.compress(joined, 3),
                              _pack(repeats[i::len(cuts) - 1])))
             yield pa.RecordBatch.from_arrays(
@@ -177,27 +176,19 @@ def _packed(window: int, buckets: int, spread: np.ndarray):
     return pack
 
 
-def _offsets(words: pa.Array) -> np.ndarray:
-    return np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1]
-
-
 def _judged(window: int):
     """The repeated windows of one bucket, with those that were found before packing."""
     def judge(table: pa.Table) -> pa.Table:
         heads = np.concatenate([_unpack(x, 4) for x in table["heads"].to_pylist()])
         found = [_unpack(x, 4) for x in table["repeats"].to_pylist()]
-        texts = [zstandard.decompress(x) for x in table["texts"].to_pylist()]
-        words, _ = split_words(pa.array([b"\n".join(texts)], pa.binary()).cast(pa.large_string()))
-        codes, hashes = coded(words)
-        begins = np.concatenate([[0], np.cumsum(heads[:, 3])])
-        # Positions in the order of documents, so that the least is the earliest.
+        texts = _BETWEEN.join(zstandard.decompress(x) for x in table["texts"].to_pylist()).split(_BETWEEN)
+        # In the order of documents, so that the first position is the earliest.
         order = np.lexsort(heads[:, 2::-1].T)
-        place = np.repeat(begins[:-1][order], heads[order, 3])
-        moved = np.concatenate([[0], np.cumsum(heads[order, 3])])
-        place = place + np.arange(len(place)) - np.repeat(moved[:-1], heads[order, 3])
-        codes, hashes, heads, begins = codes[place], hashes[place], heads[order], moved
+        heads = heads[order]
+        words = Words(pa.array([texts[i] for i in order], pa.binary()))
+        begins = words.begins
         starts = run_starts(begins, window)
-        first = earliest_equal(starts, run_hashes(hashes, window)[starts], codes, window)
+        first = earliest_equal(starts, run_hashes(words.hashes(), window)[starts], words, window)
         owner = np.repeat(np.arange(len(heads)), heads[:, 3])
         mine, lead = owner[starts], owner[first]
         shift = heads[mine, 2] + starts - begins[mine]

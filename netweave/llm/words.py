@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 #: Text that one portion holds at most, unless a single document is longer.
-PORTION_BYTES = 24 << 20
+PORTION_BYTES = 8 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD2 = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -53,23 +53,59 @@ def whole(column: pa.ChunkedArray | pa.Array) -> pa.Array:
     return column
 
 
-def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of all texts, and where each text's words begin (one entry more than texts)."""
-    lists = pc.ascii_split_whitespace(texts.fill_null(""))
-    offsets = lists.offsets.to_numpy()
-    words = lists.values
-    full = pc.greater(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)
-    begins = np.concatenate([[0], np.cumsum(full)])[offsets]
-    return words.filter(pa.array(full))[begins[0]:begins[-1]], begins - begins[0]
+class Words:
+    """The words of many texts: where each lies in ``data``, and where each text's words begin.
 
+    ``starts`` and ``ends`` are positions in ``data``; ``begins`` counts words and has
+    one entry more than there are texts.
+    """
 
-def coded(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """For each word a code (equal exactly for equal words) and a 64-bit hash that is the same everywhere."""
-    table = words.dictionary_encode()
-    codes = table.indices.to_numpy()
-    distinct = table.dictionary.cast(pa.binary()).to_pylist()
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return codes, hashes[codes]
+    def __init__(self, texts: pa.Array, lower: bool = False):
+        texts = texts.fill_null("") if texts.null_count else texts
+        kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+        offsets = np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + len(texts) + 1]
+        low, high = (int(offsets[0]), int(offsets[-1])) if len(texts) else (0, 0)
+        raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[low:high]
+        offsets = offsets - low
+        # Eight bytes more, so that whole numbers can be read up to the last word.
+        self.data = np.zeros(len(raw) + 8, np.uint8)
+        self.data[:-8] = raw
+        if lower:
+            self.data[(self.data - np.uint8(65)) < 26] += np.uint8(32)
+        full = (raw != 32) & ((raw - np.uint8(9)) > 4)
+        first, last = full.copy(), full.copy()
+        first[1:] &= ~full[:-1]
+        last[:-1] &= ~full[1:]
+        filled = np.diff(offsets) > 0
+        first[offsets[:-1][filled]] = full[offsets[:-1][filled]]
+        last[offsets[1:][filled] - 1] = full[offsets[1:][filled] - 1]
+        self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+        self.begins = np.searchsorted(self.starts, offsets)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def span(self, start: int, end: int) -> bytes:
+        """The text from word ``start`` to before word ``end``, white space as it stands."""
+        return self.data[self.starts[start]:self.ends[end - 1]].tobytes()
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word, the same in every task."""
+        lengths = self.ends - self.starts
+        result = mixed(lengths.astype(np.uint64))
+        eight = np.ndarray(len(self.data) - 7, np.uint64, self.data, strides=(1,))
+        todo, done = np.flatnonzero(lengths <= 256), 0
+        while len(todo):
+            left = lengths[todo] - done
+            piece = eight[self.starts[todo] + done]
+            short = left < 8
+            piece[short] &= (np.uint64(1) << (8 * left[short]).astype(np.uint64)) - np.uint64(1)
+            result[todo] = mixed(result[todo] * _ODD2 ^ piece)
+            done += 8
+            todo = todo[left > 8]
+        for i in np.flatnonzero(lengths > 256):
+            result[i] = xxhash.xxh3_64_intdigest(self.span(i, i + 1))
+        return result
 
 
 def mixed(x: np.ndarray, seed: int = 0) -> np.ndarray:

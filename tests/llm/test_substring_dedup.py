@@ -4,9 +4,11 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from netweave.llm import substring_dedup
 from netweave.llm.substring_dedup import earliest_equal, remove_repeated_passages
+from netweave.llm.words import Words
 
 SCHEMA = "doc_id long, text string, lang string, n_words long"
 
@@ -55,6 +57,6 @@ def test_empty_table(spark):
 
 
 def test_equal_hashes_of_different_windows_stay_apart():
-    codes = np.array([1, 2, 1, 2, 3, 4])
+    words = Words(pa.array(["a b a  b c d"]))
     starts = np.array([0, 2, 4])
-    assert earliest_equal(starts, np.zeros(3, np.uint64), codes, 2).tolist() == [0, 0, 4]
+    assert earliest_equal(starts, np.zeros(3, np.uint64), words, 2).tolist() == [0, 0, 4]
