@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
-from netweave.llm import substring_dedup
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from netweave.llm import byte_bpe, decontamination, jaccard_join, language_id, substring_dedup
 from netweave.sources.tables import read_table
 
 
@@ -12,3 +14,36 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Word passages of 20 words or more that occurred earlier, removed from every document."""
     found = substring_dedup.remove_repeated_passages(read_table(spark, tables, "documents"))
     return found.select("doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to: 5-word shingles, similarity of 0.75 or more."""
+    return jaccard_join.near_duplicates(read_table(spark, tables, "documents"))
+
+
+def token_digests(spark: SparkSession, tables: str) -> DataFrame:
+    """Number and digest of each document's token ids, and the digest of the bytes decoded from them."""
+    ranks = byte_bpe.read_ranks(default_ranks())
+    found = byte_bpe.round_trip(read_table(spark, tables, "documents"), ranks)
+    return found.select("doc_id", "n_tokens", "ids_sha256", F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def default_ranks() -> str:
+    """The rank file of the multilingual tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the labelled ones."""
+    docs = read_table(spark, tables, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = language_id.fit(docs.where(~held_out).select("text", "lang"))
+    return language_id.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).select(
+        "doc_id", "held_out", "lang_pred", "score", "rejected")
+
+
+def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark item that a document holds, word for word or with few edits."""
+    found = decontamination.find_leaks(
+        read_table(spark, tables, "documents").select("doc_id", "text"), read_table(spark, tables, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.errors")

@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from netweave.llm.words import (
     Words, mixed, portions, run_hashes, run_starts, sliding_min, whole,
@@ -45,6 +46,8 @@ _LAST = (1 << 63) - 1
 #: Parts packed strings; no UTF-8 text holds this byte.
 _BETWEEN = b"\xff"
 _BUCKETED = "bucket long, heads binary, texts binary, repeats binary"
+_CUT = [StructField("n_words", LongType()), StructField("n_removed", LongType()),
+        StructField("kept_text", StringType()), StructField("kept_sha256", StringType())]
 _RUNS = "doc_id long, text_key long, start long, windows long"
 
 
@@ -238,18 +241,31 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
              "n_words", "n_removed", "kept_text", "kept_sha256"])
 
 
+def _with_runs(docs: DataFrame, window: int) -> DataFrame:
+    """``docs`` with ``runs``, the windows that go; null where nothing does."""
+    runs = (repeated_windows(docs, window).groupBy("doc_id", "text_key")
+            .agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+            .select(F.col("doc_id").alias("_order_id"), F.col("text_key").alias("_text_key"), "runs"))
+    keyed = docs.drop("runs").withColumns({
+        "_order_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)), "_text_key": F.xxhash64("text")})
+    return keyed.join(runs.hint("shuffle_hash"), ["_order_id", "_text_key"], "left").drop("_order_id", "_text_key")
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """Each document's ``doc_id``, ``n_words``, ``n_removed``, ``kept_text`` and ``kept_sha256``.
 
     ``kept_text`` is the kept words joined by one space.
     """
-    runs = (repeated_windows(docs, window).groupBy("doc_id", "text_key")
-            .agg(F.collect_list(F.struct("start", "windows")).alias("runs")))
-    keyed = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("order_id"),
-                        F.xxhash64("text").alias("text_key"))
-    joined = keyed.join(
-        runs.withColumnRenamed("doc_id", "order_id").hint("shuffle_hash"), ["order_id", "text_key"], "left")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return joined.select("doc_id", "text", "runs").mapInArrow(
+    return _with_runs(docs.select("doc_id", "text"), window).select("doc_id", "text", "runs").mapInArrow(
         lambda batches: _cut(batches, window),
         f"doc_id {kind}, n_words long, n_removed long, kept_text string, kept_sha256 string")
+
+
+def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+    """``docs`` with the passages cut from ``text``; a text without any stays as it is."""
+    changed = _with_runs(docs, window)
+    changed = changed.withColumn("_whole", F.when(F.col("runs").isNull(), F.col("text")))
+    schema = StructType([*(f for f in changed.schema if f.name not in ("text", "runs")), *_CUT])
+    return (changed.mapInArrow(lambda batches: _cut(batches, window), schema)
+            .withColumn("text", F.coalesce("_whole", "kept_text")).select(docs.columns))
