@@ -1,17 +1,66 @@
 """Preparation of a training corpus from the ``documents`` table.
 
 ``STAGES`` names the steps in order. Each takes (spark, docs, tables_dir) and returns
-the documents it keeps; ``run`` writes each step's result as Parquet to the shared
-folder of the session and reads it again for the next step.
+the documents it keeps, with the columns of ``documents``; the last one returns their
+tokens. ``run`` writes each step's result as Parquet to the shared folder of the session
+and reads it again for the next step, so a lost executor costs no earlier step.
+
+An empty table stays empty. Null texts and texts without letters leave at the first step.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from netweave.llm import byte_bpe, decontamination, jaccard_join, jobs, language_id, substring_dedup
+from netweave.llm.components import stored
+from netweave.session import run_folder
+from netweave.sources.tables import read_table
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents whose language is told apart; ``lang`` becomes what was found."""
+    model = language_id.fit(docs.select("text", "lang"))
+    found = language_id.identify(docs, model).where("not rejected")
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The document with the least ``doc_id`` of each group of near duplicates."""
+    first = jaccard_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Texts without passages that occurred earlier; documents of which nothing is left go."""
+    cut = substring_dedup.cut_repeated_passages(docs).where("text != ''")
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    found = decontamination.find_leaks(docs, read_table(spark, tables, "benchmark"))
+    return found.where(F.size("leaks") == 0).select(docs.columns)
+
+
+def encode_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
+    """The token ids of each document."""
+    return byte_bpe.encode(docs, byte_bpe.read_ranks(jobs.default_ranks()))
+
 
-STAGES = []
+STAGES = [
+    ("language ID", keep_known_languages),
+    ("near duplicates", keep_one_of_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("tokens", encode_tokens),
+]
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """All stages over ``documents``."""
-    raise NotImplementedError
+    """All stages over ``documents``: (doc_id, ids) of what remains."""
+    folder = run_folder(spark, "corpus")
+    docs = read_table(spark, tables, "documents")
+    for number, (_, stage) in enumerate(STAGES):
+        docs = stored(stage(spark, docs, tables), f"{folder}/{number}")
+    return docs
