@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from netweave.llm import byte_bpe, decontamination, jaccard_join, language_id, substring_dedup
+from netweave.llm import (
+    byte_bpe, chat_repair, decontamination, html_extraction, jaccard_join, language_id, line_labelling,
+    pseudo_likelihood, substring_dedup, url_templates,
+)
 from netweave.sources.tables import read_table
 
 
@@ -47,3 +50,48 @@ def leaked_benchmark_items(spark: SparkSession, tables: str) -> DataFrame:
     found = decontamination.find_leaks(
         read_table(spark, tables, "documents").select("doc_id", "text"), read_table(spark, tables, "benchmark"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.errors")
+
+
+def repaired_chats(spark: SparkSession, tables: str) -> DataFrame:
+    """Every conversation with legal turns at the least change, rendered for training."""
+    return chat_repair.format_chats(read_table(spark, tables, "conversations"))
+
+
+def line_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents to keep, by base rules and by the share of content lines."""
+    docs = read_table(spark, tables, "documents")
+    labels = read_table(spark, tables, "labels").select("doc_id", "quality")
+    model = line_labelling.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return line_labelling.judge(docs, model)
+
+
+def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document's words are, given the words around them."""
+    docs = read_table(spark, tables, "documents")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.fit(docs))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_extraction.extract_main_text(read_table(spark, tables, "pages"), html_extraction.train())
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+#: Decisions on whole sites and their languages; the longest fitting one counts.
+SITE_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages to allow or block, by site rules and by labelled pages of the same path template.
+
+    A page is labelled if the number in its path is that of a labelled document: bad
+    where that is of low quality or toxic.
+    """
+    pages = read_table(spark, tables, "pages")
+    bad = F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))
+    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg(F.max(bad).alias("bad"))
+    path = url_templates.host_and_path(F.col("url"))[1]
+    number = F.expr("try_cast(_number as long)")
+    labelled = (pages.select("url", F.regexp_extract(path, "([0-9]+)[^0-9]*$", 1).alias("_number"))
+                .withColumn("doc_id", number).join(labels, "doc_id").select("url", "bad"))
+    return url_templates.judge(pages, labelled, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
