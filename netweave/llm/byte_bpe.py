@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
-from netweave.llm.words import Words, portions, whole
+from netweave.llm.words import PORTION_BYTES, Words, portions, whole
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -98,7 +98,8 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut before the white space of each word, and the number of cuts up to each text's end."""
     words = Words(texts)
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-    cuts = np.unique(np.concatenate([[0], words.ends, ends])).astype(np.int32)
+    cuts = np.sort(np.concatenate([[0], words.ends, ends]), kind="stable").astype(np.int32)
+    cuts = cuts[np.append(True, cuts[1:] != cuts[:-1])]
     units = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(words.data)])
     return units, np.searchsorted(cuts, ends)
 
@@ -126,7 +127,7 @@ def _gathered(ranks: dict[bytes, int], pattern: str):
             words.clear()
             docs.clear()
 
-        for part in portions(batches):
+        for part in portions(batches, size=2 * PORTION_BYTES):
             schema = pa.schema([("words", pa.list_(pa.string())), ("doc_ids", pa.list_(part["doc_id"].type)),
                                 ("counts", pa.binary()), ("places", pa.binary())])
             texts = whole(part["text"]).fill_null("")
