@@ -30,7 +30,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, functions as F
 
-from netweave.llm.components import components, stored
+from netweave.llm.components import components, removed, stored
 from netweave.llm.words import Words, mixed, portions, run_hashes, run_starts, whole
 from netweave.session import run_folder
 
@@ -253,6 +253,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
                    .select("turn", F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")))
     late = _links(rest.join(near, ["a", "b"], "left_anti"), texts, percent)
     final = components(links.union(stored(late, f"{folder}/late")))
+    # The result reads only the set sizes and the components, which are stored by themselves.
+    removed(spark, *(f"{folder}/{name}" for name in ("shared", "texts", "open")))
 
     sets = (chosen.join(final.withColumnRenamed("node", "chosen"), "chosen", "left")
             .select("size", "one", "two", F.coalesce("component", "chosen").alias("component_id")))
