@@ -59,14 +59,13 @@ def _build_loader():
 
         def construct_yaml_int(self, node):
             value = self.construct_scalar(node)
-            if value.startswith("0o"):
-                return int(value[2:], 8)
-            if value.startswith("0x"):
-                return int(value[2:], 16)
-            return int(value, 10)
+            digits, base = (value[2:], {"0o": 8, "0x": 16}[value[:2]]) if value[:2] in ("0o", "0x") else (value, 10)
+            number = int(digits, base)
+            self.needs_care |= abs(number) >= WIDE
+            return number
 
         def construct_yaml_float(self, node):
-            self.saw_float = True
+            self.needs_care = True
             value = self.construct_scalar(node).lower()
             if value.endswith(".inf"):
                 return -math.inf if value.startswith("-") else math.inf
@@ -122,6 +121,11 @@ def _build_loader():
 
 _BIG = "1.7976931348623157e308"
 
+#: Spark's widest decimal has 38 digits. Wider integers are carried exactly, as text
+#: behind this character (a word joiner), which no number in a document begins with.
+WIDE = 10 ** 38
+WIDE_MARK = "\u2060"
+
 
 def _key_text(key) -> str:
     if isinstance(key, str):
@@ -139,7 +143,7 @@ def _to_json(value, out: list) -> None:
     elif isinstance(value, bool):
         out.append("true" if value else "false")
     elif isinstance(value, int):
-        out.append(str(value))
+        out.append(str(value) if abs(value) < WIDE else f'"{WIDE_MARK}{value}"')
     elif isinstance(value, float):
         if math.isnan(value) or math.isinf(value):
             out.append(("-" if value < 0 else "") + _BIG)
@@ -188,7 +192,7 @@ def decode_text(text):
         _LOADER = _build_loader()
     loader_cls, yaml_error = _LOADER
     loader = loader_cls(text)
-    loader.saw_float = False
+    loader.needs_care = False
     try:
         node = loader.get_single_node()
         if node is None:
@@ -200,8 +204,8 @@ def decode_text(text):
         getattr(loader, "dispose", lambda: None)()
     if not isinstance(data, dict):
         return "not_mapping", None
-    if not loader.saw_float:
-        # No float anywhere: the C encoder writes exactly what the slow path would.
+    if not loader.needs_care:
+        # No float or wide integer anywhere: the C encoder writes exactly what the slow path would.
         try:
             return "ok", json.dumps(data, ensure_ascii=False, separators=(",", ":"))
         except (TypeError, ValueError, RecursionError):
@@ -214,6 +218,32 @@ def decode_text(text):
     return "ok", "".join(out)
 
 
+def well_formed(text) -> bool:
+    """Whether a text is valid YAML, of one document or several."""
+    global _LOADER
+    if text is None:
+        return False
+    if _is_blank(text):
+        return True
+    if _LOADER is None:
+        _LOADER = _build_loader()
+    loader_cls, yaml_error = _LOADER
+    loader = loader_cls(text)
+    loader.needs_care = False
+    try:
+        while loader.check_node():
+            loader.construct_document(loader.get_node())
+    except (yaml_error, RecursionError, ValueError, TypeError):
+        return False
+    finally:
+        getattr(loader, "dispose", lambda: None)()
+    return True
+
+
+def _well_formed_batch(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: well_formed(None if pd.isna(text) else text)).astype(bool)
+
+
 def _decode_batch(texts: pd.Series) -> pd.DataFrame:
     statuses, payloads = [], []
     for text in texts:
@@ -228,6 +258,7 @@ def _decode_batch(texts: pd.Series) -> pd.DataFrame:
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 decode_yaml_udf = F.pandas_udf(_decode_batch, DECODE_SCHEMA)
+well_formed_yaml = F.pandas_udf(_well_formed_batch, T.BooleanType())
 
 
 def decode_yaml(text: Column) -> Column:

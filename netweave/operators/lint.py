@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netweave.functions.yamldoc import decode_yaml
+from netweave.functions.yamldoc import well_formed_yaml
 from netweave.sources.intent import spread
 
 MAX_LINE_LENGTH = 80
@@ -71,9 +71,8 @@ def lint_findings(text: Column, syntax_ok: Column) -> Column:
 
 def lint_documents(files: DataFrame) -> DataFrame:
     """(path, text) rows → one row per (path, line, rule) with its level."""
-    decoded = spread(files, "path").withColumn("_d", decode_yaml(F.col("text")))
-    syntax_ok = F.col("_d.status") != "invalid"
-    return (decoded.select("path", F.explode(lint_findings(F.col("text"), syntax_ok)).alias("f"))
+    parsed = spread(files, "path").withColumn("_valid", well_formed_yaml(F.col("text")))
+    return (parsed.select("path", F.explode(lint_findings(F.col("text"), F.col("_valid"))).alias("f"))
             .select("path", "f.line", "f.rule", "f.level"))
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from netweave.functions.yamldoc import WIDE_MARK
 from netweave.functions.address import VALID_MASKS, is_ipv4_text, is_ipv6_text
 from netweave.operators.rules import (
     CRYPTO_ALGORITHMS,
@@ -76,12 +77,17 @@ def _step(df: DataFrame, maps: RuleMaps) -> DataFrame:
     vtype = (F.when(as_map.isNotNull(), F.lit("OBJECT"))
              .when(as_array.isNotNull(), F.lit("ARRAY"))
              .otherwise(F.schema_of_variant(v)))
-    is_str = vtype == F.lit("STRING")
-    is_int = vtype.isin(_INTEGER_TYPES) | vtype.rlike(r"^DECIMAL\([0-9]+,0\)$")
     text = F.try_variant_get(v, "$", "string")
+    wide = F.coalesce(text.rlike(f"^{WIDE_MARK}-?[0-9]{{39,}}$"), F.lit(False))
+    digits = F.substring(text, 2, 1 << 30)
+    is_str = (vtype == F.lit("STRING")) & ~wide
+    is_int = wide | vtype.isin(_INTEGER_TYPES) | vtype.rlike(r"^DECIMAL\([0-9]+,0\)$")
     number = (F.when(vtype == F.lit("BOOLEAN"),
                      F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,0)"))
+              # Of a wide integer only the sign matters for bounds.
+              .when(wide, F.when(digits.startswith("-"), F.lit("-" + "9" * 38)).otherwise(F.lit("9" * 38)).cast("decimal(38,0)"))
               .otherwise(F.try_variant_get(v, "$", "decimal(38,0)")))
+    in_address_range = (number >= 0) & (~wide | ((F.length(digits) == 39) & (digits <= str(2 ** 128 - 1))))
 
     type_ok = (
         F.when(rtype == "string", is_str)
@@ -89,7 +95,7 @@ def _step(df: DataFrame, maps: RuleMaps) -> DataFrame:
         .when(rtype == "boolean", vtype == F.lit("BOOLEAN"))
         .when(rtype == "list", vtype == F.lit("ARRAY"))
         .when(rtype == "dict", vtype == F.lit("OBJECT"))
-        .when(rtype == "ipv4addr", (is_str & (is_ipv4_text(text) | is_ipv6_text(text))) | (is_int & (number >= 0)))
+        .when(rtype == "ipv4addr", (is_str & (is_ipv4_text(text) | is_ipv6_text(text))) | (is_int & in_address_range))
         .when(rtype == "netmask", is_str & text.isin(*VALID_MASKS))
         .when(rtype == "ospf_net_type", is_str & F.lower(text).isin(*OSPF_NET_TYPES))
         .when(rtype == "crypto_algorithm", is_str & F.lower(text).isin(*CRYPTO_ALGORITHMS))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from netweave.operators import audit
 from netweave.operators.extract import INTERFACE_PROPERTIES
+from netweave.session import run_folder
 from netweave.sources import configs as cfg
 from netweave.sources.tables import read_table
 
@@ -137,11 +138,27 @@ def l3_analysis_run(spark: SparkSession, base_dir: str, output: str,
     Findings do not change the exit status, which is 0 whenever the run completes.
     """
     configs = _configs(spark, base_dir)
-    cfg.write_snapshots(cfg.store_config_snapshots(configs), f"{output}/snapshots")
-    stored = spark.read.parquet(f"{output}/snapshots")
+    snapshots = cfg.store_config_snapshots(configs)
+    cfg.write_snapshots(snapshots, f"{output}/snapshots")
+    stored = spark.read.schema(snapshots.schema).parquet(f"{output}/snapshots")
     interfaces = audit.extract_config_interfaces(stored.select(
         "network", "snapshot", "upload_id", "path", "text"), current_only=False)
     findings = audit.policy_violations(interfaces.select(*audit.IDENTITY, *INTERFACE_PROPERTIES), policies)
     findings.select("iface_type", "supernet", *audit.IDENTITY, *INTERFACE_PROPERTIES) \
         .write.mode("overwrite").parquet(f"{output}/findings")
     return 0
+
+
+def written_l3_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the snapshots and write the findings to a new folder of the shared storage; return the findings."""
+    output = run_folder(spark, "l3-analysis")
+    l3_analysis_run(spark, base_dir, output)
+    return spark.read.parquet(f"{output}/findings")
+
+
+def written_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the current snapshots, partitioned by network and snapshot, and return them from there."""
+    output = run_folder(spark, "snapshots")
+    snapshots = store_config_snapshots(spark, base_dir)
+    cfg.write_snapshots(snapshots, output)
+    return spark.read.schema(snapshots.schema).parquet(output).select(snapshots.columns)

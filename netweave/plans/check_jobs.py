@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from netweave.operators.report import fleet_gate, validation_report
 from netweave.plans import document_jobs as D
+from netweave.session import run_folder
 
 
 def check_report(spark: SparkSession, base_dir: str, section: str = "all") -> DataFrame:
@@ -56,6 +57,32 @@ def check_run(spark: SparkSession, base_dir: str, section: str, output: str) ->
     return int(row["exit_code"]) if row else 0
 
 
+def written_check(spark: SparkSession, base_dir: str, section: str) -> DataFrame:
+    """Run a check into a new folder of the session's shared storage and return the report that it wrote.
+
+    The violations, the report and the gate with its exit code stay there as tables.
+    """
+    output = run_folder(spark, f"check-{section}")
+    check_run(spark, base_dir, section, output)
+    return spark.read.parquet(f"{output}/report")
+
+
+def written_interfaces_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return written_check(spark, base_dir, "interfaces")
+
+
+def written_ospf_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return written_check(spark, base_dir, "ospf")
+
+
+def written_keychains_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return written_check(spark, base_dir, "keychains")
+
+
+def written_fleet_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    return written_check(spark, base_dir, "all")
+
+
 def validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per section: hosts checked, passed and failed, with missing and undecodable documents.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from netweave.session import run_folder
 from netweave.sources import inventory as inv
 from netweave.sources.tables import read_table
 
@@ -31,3 +32,10 @@ def load_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_inventory(spark: SparkSession, base_dir: str, output: str) -> None:
     """Write the resolved host table; credentials are dropped before the plan starts."""
     load_inventory(spark, base_dir).write.mode("overwrite").parquet(output)
+
+
+def written_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the host table to a new folder of the shared storage and return it from there."""
+    output = run_folder(spark, "inventory")
+    write_inventory(spark, base_dir, output)
+    return spark.read.parquet(output)

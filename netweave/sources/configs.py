@@ -96,9 +96,10 @@ def write_snapshots(snapshots: DataFrame, root: str) -> None:
 
     Dynamic partition overwrite replaces only the (network, snapshot) folders that
     the frame holds; all other snapshots stay as they are, and a rerun on the same
-    input writes the same files again.
+    input writes the same files again. Rebalancing keeps a small snapshot in one file
+    and splits a large one over several tasks.
     """
-    (snapshots.repartition(*SNAPSHOT_KEY)
+    (snapshots.hint("rebalance", *SNAPSHOT_KEY)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*SNAPSHOT_KEY)

@@ -111,3 +111,14 @@ def test_validation_plan_has_no_exchange(spark):
     plan = V.document_violations(decode_documents(df), ["host", "section"])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert F is not None
+
+
+def test_integer_addresses_up_to_128_bits(spark):
+    text = "interfaces:\n  - enabled: true\n    ipv4: {}\n    mtu: 1500\n"
+    docs = [("most", "interfaces", text.format(2 ** 128 - 1)), ("over", "interfaces", text.format(2 ** 128)),
+            ("below", "interfaces", text.format(-10 ** 38)), ("long", "interfaces", text.format(10 ** 39)),
+            ("mtu", "interfaces", f"interfaces:\n  - enabled: true\n    mtu: {10 ** 40}\n")]
+    found = _violations(spark, docs)
+    assert "most" not in found
+    assert all({rule for _, rule, _ in found[host]} == {"type"} for host in ("over", "below", "long"))
+    assert {rule for _, rule, _ in found["mtu"]} == {"max"}
