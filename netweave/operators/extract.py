@@ -71,8 +71,9 @@ def stanza_facts(stanza: Column) -> Column:
     addrs = _all(stanza, _ADDRESS, 1)
     masks = _all(stanza, _ADDRESS, 2)
     flags = _all(stanza, _ADDRESS, 3)
-    lines = F.transform(addrs, lambda a, i: F.struct(
-        a.alias("a"), F.get(masks, i).alias("m"), (F.get(flags, i) != F.lit("")).alias("sec")))
+    # Zipped outside the lambda: each pattern scans the stanza once, not once per address.
+    lines = F.transform(F.arrays_zip(addrs.alias("a"), masks.alias("m"), flags.alias("f")), lambda p: F.struct(
+        p["a"].alias("a"), p["m"].alias("m"), (p["f"] != F.lit("")).alias("sec")))
     valid = F.filter(lines, lambda p: netmask_prefix_len(p["m"]).isNotNull())
     primary = _last(F.transform(F.filter(valid, lambda p: ~p["sec"]), lambda p: _prefix_text(p["a"], p["m"])))
     secondaries = F.transform(F.filter(valid, lambda p: p["sec"]), lambda p: _prefix_text(p["a"], p["m"]))
