@@ -28,13 +28,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
-from netweave.llm.words import PORTION_BYTES, Words, portions, whole
+from netweave.llm.words import Words, portions, whole
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Bounds of what a task gathers before it encodes: distinct words, and their occurrences.
-WORDS = 500_000
-OCCURRENCES = 12_000_000
+WORDS = 250_000
+OCCURRENCES = 6_000_000
 #: Distinct words in one row.
 _ROW = 20_000
 _SLOTS = 1 << 13
@@ -127,7 +127,7 @@ def _gathered(ranks: dict[bytes, int], pattern: str):
             words.clear()
             docs.clear()
 
-        for part in portions(batches, size=2 * PORTION_BYTES):
+        for part in portions(batches):
             schema = pa.schema([("words", pa.list_(pa.string())), ("doc_ids", pa.list_(part["doc_id"].type)),
                                 ("counts", pa.binary()), ("places", pa.binary())])
             texts = whole(part["text"]).fill_null("")
