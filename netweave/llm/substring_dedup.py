@@ -264,8 +264,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
 def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """``docs`` with the passages cut from ``text``; a text without any stays as it is."""
-    changed = _with_runs(docs, window)
-    changed = changed.withColumn("_whole", F.when(F.col("runs").isNull(), F.col("text")))
+    changed = _with_runs(docs, window).withColumn("_whole", F.when(F.col("runs").isNull(), F.col("text")))
     schema = StructType([*(f for f in changed.schema if f.name not in ("text", "runs")), *_CUT])
     return (changed.mapInArrow(lambda batches: _cut(batches, window), schema)
             .withColumn("text", F.coalesce("_whole", "kept_text")).select(docs.columns))
