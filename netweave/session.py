@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,11 +22,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "netweave",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with the recommended settings."""
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Build (or reuse) a session with the recommended settings.
+
+    ``shuffle_partitions`` should follow the size of the data; None leaves Spark's setting.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -40,19 +43,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session (or the directory set with
-    ``SparkContext.setCheckpointDir``). Raises if neither is set: jobs that cut
-    lineage or keep stream state must write to storage every executor can reach.
+    ``SparkContext.setCheckpointDir``). Where neither is set, the session gets a folder in
+    its warehouse, which every executor can reach too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-        # A single-machine session has no shared storage to name: use a fresh
-        # folder of its own, as tests do.
-        root = tempfile.mkdtemp(prefix="netweave-checkpoints-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")

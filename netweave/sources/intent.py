@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from netweave.functions.yamldoc import decode_yaml
 from netweave.operators.rules import SECTIONS
 
-SECTION_PATH = r"^yml/([^/]+)/\1_(interfaces|ospf|keychains)\.yml$"
-DEVICE_PATH = r"^yml/([^/]+)/\1\.yml$"
-YAML_FILE_PATH = r"^yml/[^/]+/[^/]+\.yml$"
+SECTION_PATH = r"^yml/([^/]+)/\1_(interfaces|ospf|keychains)\.yml\z"
+DEVICE_PATH = r"^yml/([^/]+)/\1\.yml\z"
+YAML_FILE_PATH = r"^yml/[^/]+/[^/]+\.yml\z"
 
 
 def version_order() -> Column:

@@ -1,289 +1,259 @@
 """Incremental jobs: ingest intent files, store snapshot uploads, keep findings current.
 
-Each job keeps its result as a partitioned Parquet table and treats that table
-as its state. A micro-batch (``foreachBatch``) touches only the partitions its
-rows belong to: it reads their stored rows, merges the new rows in, and
-replaces exactly those partitions with dynamic partition overwrite. The merge
-always keeps the newest version, so the outcome does not depend on how the
-input is cut into batches, a replayed batch after a failure rewrites the same
-rows, and the streaming checkpoint lets a stopped job resume where it was.
-
-Folders: everything lives under one run folder in the shared checkpoint root
-(``spark.checkpoint.dir``): ``_checkpoint`` for the stream, the tables, and
-``_staging`` for partitions being rewritten (a batch's own staging folder is
-removed once its partitions are in place).
+A micro-batch writes what it learns from its own rows to its own folder ``batch=N`` of
+a table and changes nothing that is already stored. Readers pick the current version of
+each key over all batches. So a batch that is replayed after a stop writes the same rows
+to the same folder, a stop during a write loses no stored row, and the outcome does not
+depend on how the input is cut into batches. Where a batch writes two tables, the one
+that makes versions current comes last.
+
+Everything lives under one run folder in the shared checkpoint root
+(``spark.checkpoint.dir``): the tables, and ``_checkpoint`` for the stream's progress.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from netweave.operators import audit
-from netweave.operators.extract import INTERFACE_PROPERTIES, extract_interfaces
+from netweave.operators.extract import INTERFACE_PROPERTIES
 from netweave.operators.report import fleet_gate, validation_report
-from netweave.plans.document_jobs import VIOLATION_COLUMNS, violations_of
+from netweave.plans.document_jobs import VIOLATION_COLUMNS, document_error, violations_of
 from netweave.session import run_folder
 from netweave.sources import configs as cfg
 from netweave.sources import intent as I
 from netweave.sources.tables import read_table
 
-DOCUMENT_BUCKETS = 64
-DOCUMENT_COLUMNS = ["host", "section", "path", "modified_at", "landed_at", "text", "decodes"]
+# Files that one micro-batch takes at most; the rest waits for the next batch.
+FILES_PER_BATCH = 1000
+
 SNAPSHOT_COLUMNS = ["network", "snapshot", "upload_id", "uploaded_at", "path", "node", "text"]
 FINDING_COLUMNS = audit.IDENTITY + INTERFACE_PROPERTIES
 
+# What each table stores, besides the ``batch`` folder.
+DOCUMENTS = ("host string, section string, path string, modified_at timestamp, landed_at timestamp, text string, "
+             "decodes boolean")
+QUARANTINE = "path string, modified_at timestamp, reason string"
+VERSIONS = "host string, section string, modified_at timestamp, landed_at timestamp, text string"
+VIOLATIONS = "host string, section string, path string, rule string, message string"
+SNAPSHOTS = ("upload_id bigint, uploaded_at timestamp, path string, node string, text string, "
+             "network string, snapshot string")
+UPLOADS = "network string, snapshot string, upload_id bigint, uploaded_at timestamp"
+FINDINGS = ("network string, snapshot string, upload_id bigint, path string, node string, interface string, "
+            "active boolean, admin_up boolean, description string, mtu bigint, primary_address string, "
+            "primary_network string, all_prefixes array<string>, speed double, bandwidth double")
+VERSION = "struct<modified_at: timestamp, landed_at: timestamp, has_text: boolean, text: string>"
+LATEST = f"path string, v {VERSION}"
+CHANGES = ("host string, section string, path string, modified_at timestamp, landed_at timestamp, "
+           "replaced_modified_at timestamp")
 
-# ---- storage helpers ---------------------------------------------------------------
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return bool(fs.exists(jpath))
 
+# ---- batches -----------------------------------------------------------------------
 
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder that this job created in this run."""
-    fs, jpath = _fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, True)
-
-
-def replace_partitions(spark: SparkSession, rows: DataFrame, root: str, partition_cols: list[str],
-                       staging: str) -> None:
-    """Replace the partitions that ``rows`` holds, leaving every other partition as it is.
-
-    ``rows`` may read the very partitions it replaces, so it is first written to
-    a staging folder; that cuts the lineage to the old files before they are
-    overwritten.
-    """
-    rows.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition(*partition_cols)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(root))
-    _remove_own_folder(spark, staging)
+def write_batch(rows: DataFrame, table: str, batch_id: int | str, partition_cols: tuple[str, ...] = ()) -> None:
+    """Write one batch's rows to its own folder; a replay replaces that folder alone."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*partition_cols).parquet(f"{table}/batch={batch_id}"))
 
 
-def _stored(spark: SparkSession, root: str, keys: DataFrame, key_cols: list[str]) -> DataFrame | None:
-    if not table_exists(spark, root):
-        return None
-    return spark.read.parquet(root).join(keys, key_cols, "left_semi")
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All batches of a table, with the column ``batch``."""
+    return spark.read.schema(schema).parquet(table)
 
 
-def stream_source(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over a Parquet folder or a single Parquet file, oldest file first."""
     schema = spark.read.parquet(path).schema
-    fs, jpath = _fs(spark, path)
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     source = path if fs.getFileStatus(jpath).isDirectory() else f"{path[:-1]}[{path[-1]}]"
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("latestFirst", "false").parquet(source))
 
 
-def _run_stream(source: DataFrame, handler, checkpoint: str) -> None:
-    query = (source.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def run_stream(spark: SparkSession, source: DataFrame, root: str, tables: dict[str, str],
+               handler: Callable[[DataFrame, int], None], partition_cols: tuple[str, ...] = ()) -> None:
+    """Take in all files that have landed since the last run, then stop.
+
+    Each table starts with an empty batch, so it can be read before any file lands.
+    """
+    for name, schema in tables.items():
+        write_batch(spark.createDataFrame([], schema), f"{root}/{name}", -1, partition_cols)
+    query = (source.writeStream.foreachBatch(handler).option("checkpointLocation", f"{root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 # ---- intent documents ------------------------------------------------------------
 
-def document_bucket(host: Column, section: Column) -> Column:
-    return F.pmod(F.xxhash64(host, section), F.lit(DOCUMENT_BUCKETS)).cast("int")
-
-
-def upsert_documents(spark: SparkSession, batch: DataFrame, root: str, batch_id: int | str) -> list[int]:
-    """Merge landed files into ``{root}/documents``; quarantine non-section paths.
-
-    Returns the document buckets that changed.
-    """
-    batch = batch.select("path", "modified_at", "landed_at", "text")
-    quarantine = (batch.filter(~F.col("path").rlike(I.SECTION_PATH))
-                  .select("path", "modified_at", F.lit("not_a_section_document").alias("reason"))
-                  .dropDuplicates())
-    quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
-
-    incoming = I.read_section_documents(batch)
-    incoming = I.decode_documents(incoming).select(
-        *DOCUMENT_COLUMNS[:-1], (F.col("status") == "ok").alias("decodes"))
-    incoming = incoming.withColumn("bucket", document_bucket(F.col("host"), F.col("section")))
-    staged = f"{root}/_staging/incoming-{batch_id}"
-    incoming.write.mode("overwrite").parquet(staged)
-    incoming = spark.read.parquet(staged)
-    buckets = sorted(r["bucket"] for r in incoming.select("bucket").distinct().collect())
-    if buckets:
-        docs_root = f"{root}/documents"
-        stored = _stored(spark, docs_root, incoming.select("bucket").distinct(), ["bucket"])
-        rows = incoming if stored is None else stored.select(*DOCUMENT_COLUMNS, "bucket").unionByName(incoming)
-        merged = I.latest_by(rows, ["host", "section"], [c for c in DOCUMENT_COLUMNS[2:]] + ["bucket"])
-        replace_partitions(spark, merged, docs_root, ["bucket"], f"{root}/_staging/documents-{batch_id}")
-    _remove_own_folder(spark, staged)
-    return buckets
+def append_documents(batch: DataFrame, root: str, batch_id: int | str) -> None:
+    """Store the newest document per (host, section) of a batch; quarantine other paths."""
+    others = (batch.filter(~F.col("path").rlike(I.SECTION_PATH))
+              .select("path", "modified_at", F.lit("not_a_section_document").alias("reason")).distinct())
+    write_batch(others, f"{root}/quarantine", batch_id)
+    docs = I.decode_documents(I.read_section_documents(batch), spread_by=["host", "section"])
+    write_batch(docs.select("host", "section", "path", "modified_at", "landed_at", "text",
+                            (F.col("status") == "ok").alias("decodes")), f"{root}/documents", batch_id)
 
 
 def read_documents_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/documents").select(
-        "host", "section", "path", "modified_at", "text", "decodes")
+    """The current document per (host, section)."""
+    columns = ["path", "modified_at", "text", "decodes"]
+    return I.latest_by(read_batches(spark, f"{root}/documents", DOCUMENTS), ["host", "section"], columns)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/quarantine").select("path", "modified_at", "reason").dropDuplicates()
+    return read_batches(spark, f"{root}/quarantine", QUARANTINE).drop("batch").distinct()
 
 
 def ingest_intent_files(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the whole intent folder listing into the documents table and return it."""
     root = root or run_folder(spark, "intent-documents")
-    upsert_documents(spark, read_table(spark, base_dir, "intent_files"), root, "all")
+    append_documents(read_table(spark, base_dir, "intent_files"), root, uuid.uuid4().hex)
     return read_documents_table(spark, root)
 
 
 def stream_ingest_intent_files(spark: SparkSession, base_dir: str, root: str | None = None,
-                               source_path: str | None = None) -> DataFrame:
+                               source_path: str | None = None,
+                               files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Ingest intent files as a stream of micro-batches; return the documents table."""
     root = root or run_folder(spark, "intent-documents-stream")
-    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/intent_files.parquet")
-    _run_stream(source, lambda df, bid: upsert_documents(spark, df, root, bid), f"{root}/_checkpoint")
+    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/intent_files.parquet", files_per_batch)
+    run_stream(spark, source, root, {"documents": DOCUMENTS, "quarantine": QUARANTINE},
+               lambda batch, batch_id: append_documents(batch, root, batch_id))
     return read_documents_table(spark, root)
 
 
 # ---- validation kept current ------------------------------------------------------
 
-def _refresh_violations(spark: SparkSession, devices: DataFrame, root: str, buckets: list[int],
-                        batch_id: int | str) -> None:
-    pairs = I.listed_sections(devices).withColumn("bucket", document_bucket(F.col("host"), F.col("section")))
-    if buckets is not None:
-        pairs = pairs.filter(F.col("bucket").isin(buckets))
-    docs_root = f"{root}/documents"
-    docs = (spark.read.parquet(docs_root).drop("bucket") if table_exists(spark, docs_root)
-            else spark.createDataFrame([], "host string, section string, path string, modified_at timestamp, "
-                                           "landed_at timestamp, text string, decodes boolean"))
-    attached = I.attach_documents(devices, docs).join(pairs.select("host", "section", "bucket"),
-                                                      ["host", "section"])
-    checked = I.decode_documents(attached)
-    rows = violations_of(checked).join(pairs.select("host", "section", "bucket"), ["host", "section"])
-    # One placeholder row per bucket makes the overwrite clear buckets whose violations are all gone.
-    holders = pairs.select("bucket").distinct().select(
-        *[F.lit(None).cast("string").alias(c) for c in VIOLATION_COLUMNS], "bucket")
-    rows = rows.select(*VIOLATION_COLUMNS, "bucket").unionByName(holders)
-    replace_partitions(spark, rows, f"{root}/violations", ["bucket"], f"{root}/_staging/violations-{batch_id}")
-    report = validation_report(pairs, read_violations_table(spark, root))
-    fleet_gate(report).write.mode("overwrite").parquet(f"{root}/gate")
-
-
-def read_violations_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/violations").filter(F.col("host").isNotNull()).select(*VIOLATION_COLUMNS)
+def append_violations(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Validate the newest document per (host, section) of a batch."""
+    docs = I.read_section_documents(batch)
+    checked = I.decode_documents(docs.withColumn("has_document", F.lit(True)), spread_by=["host", "section"])
+    write_batch(violations_of(checked).select(*VIOLATION_COLUMNS), f"{root}/violations", batch_id)
+    write_batch(docs.drop("path"), f"{root}/versions", batch_id)
+
+
+def read_violations_table(spark: SparkSession, root: str, devices: DataFrame) -> DataFrame:
+    """Violations of the current document of every listed section, or that it is missing.
+
+    A batch holds one version per (host, section), so the batch of the newest version
+    tells which violations count.
+    """
+    key = ["host", "section"]
+    versions = read_batches(spark, f"{root}/versions", VERSIONS)
+    current = versions.groupBy(*key).agg(F.max_by("batch", I.version_order()).alias("batch"))
+    listed = I.listed_sections(devices).join(current, key, "left")
+    found = read_batches(spark, f"{root}/violations", VIOLATIONS).join(listed, [*key, "batch"], "left_semi")
+    missing = listed.filter(F.col("batch").isNull()).select(*key, F.inline(document_error(F.lit(False), F.lit("ok"))))
+    return found.select(*VIOLATION_COLUMNS).unionByName(missing.select(*VIOLATION_COLUMNS))
+
+
+def write_gate(spark: SparkSession, root: str, devices: DataFrame) -> None:
+    """Write the gate over all listed sections, under the last batch that it covers."""
+    last = read_batches(spark, f"{root}/versions", VERSIONS).agg(F.max("batch")).first()[0]
+    report = validation_report(I.listed_sections(devices), read_violations_table(spark, root, devices))
+    write_batch(fleet_gate(report), f"{root}/gate", -1 if last is None else last)
+
+
+def read_gate(spark: SparkSession, root: str) -> DataFrame:
+    """The gate of the last batch."""
+    return spark.read.parquet(f"{root}/gate").orderBy(F.desc("batch")).limit(1).drop("batch")
 
 
 def stream_validate_documents(spark: SparkSession, base_dir: str, root: str | None = None,
-                              source_path: str | None = None) -> DataFrame:
+                              source_path: str | None = None,
+                              files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep the violations (and the fleet gate) of the current documents as files land."""
     root = root or run_folder(spark, "validation-stream")
     devices = read_table(spark, base_dir, "devices").select("host", "conf_sections")
-    if not table_exists(spark, f"{root}/violations"):
-        _refresh_violations(spark, devices, root, None, "init")
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        buckets = upsert_documents(spark, df, root, batch_id)
-        if buckets:
-            _refresh_violations(spark, devices, root, buckets, batch_id)
-
-    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/intent_files.parquet")
-    _run_stream(source, handle, f"{root}/_checkpoint")
-    return read_violations_table(spark, root)
+    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/intent_files.parquet", files_per_batch)
+    run_stream(spark, source, root, {"versions": VERSIONS, "violations": VIOLATIONS},
+               lambda batch, batch_id: append_violations(batch, root, batch_id))
+    write_gate(spark, root, devices)
+    return read_violations_table(spark, root, devices)
 
 
 # ---- configuration snapshots ----------------------------------------------------
 
-def upsert_snapshots(spark: SparkSession, batch: DataFrame, root: str, batch_id: int | str) -> list:
-    """Merge an upload batch into ``{root}/snapshots``; return the touched (network, snapshot) keys."""
-    key = cfg.SNAPSHOT_KEY
-    files = batch.select("network", "snapshot", "upload_id", "uploaded_at", "path",
-                         cfg.node_name(F.col("text"), F.col("path")).alias("node"), "text")
-    staged = f"{root}/_staging/uploads-{batch_id}"
-    files.write.mode("overwrite").parquet(staged)
-    files = spark.read.parquet(staged)
-    keys = files.select(*key).distinct()
-    stored = _stored(spark, f"{root}/snapshots", keys, key)
-    rows = files if stored is None else stored.select(*SNAPSHOT_COLUMNS).unionByName(files)
-    current = cfg.current_uploads(rows).select("upload_id")
-    merged = rows.join(current, "upload_id", "left_semi").dropDuplicates(["upload_id", "path"])
-    replace_partitions(spark, merged.select(*SNAPSHOT_COLUMNS), f"{root}/snapshots", key,
-                       f"{root}/_staging/snapshots-{batch_id}")
-    # The (network, snapshot) keys of one micro-batch: bounded by the batch, not the table.
-    touched = keys.collect()
-    _remove_own_folder(spark, staged)
-    return touched
+def append_snapshots(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Store the files of a batch by network and snapshot, each task writing its own rows."""
+    files = cfg.store_config_snapshots(batch, current_only=False)
+    write_batch(files, f"{root}/snapshots", batch_id, tuple(cfg.SNAPSHOT_KEY))
 
 
 def read_snapshots_table(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/snapshots").select(*SNAPSHOT_COLUMNS)
+    """The files of the current upload of every snapshot."""
+    files = cfg.current_config_files(read_batches(spark, f"{root}/snapshots", SNAPSHOTS))
+    return files.dropDuplicates(["upload_id", "path"]).select(*SNAPSHOT_COLUMNS)
 
 
 def stream_config_uploads(spark: SparkSession, base_dir: str, root: str | None = None,
-                          source_path: str | None = None) -> DataFrame:
+                          source_path: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Store configuration uploads as they arrive; return the stored snapshot table."""
     root = root or run_folder(spark, "snapshots-stream")
-    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/device_configs.parquet")
-    _run_stream(source, lambda df, bid: upsert_snapshots(spark, df, root, bid), f"{root}/_checkpoint")
+    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/device_configs.parquet", files_per_batch)
+    run_stream(spark, source, root, {"snapshots": SNAPSHOTS},
+               lambda batch, batch_id: append_snapshots(batch, root, batch_id), tuple(cfg.SNAPSHOT_KEY))
     return read_snapshots_table(spark, root)
 
 
-def _refresh_findings(spark: SparkSession, root: str, touched: list, batch_id: int | str) -> None:
-    key = cfg.SNAPSHOT_KEY
-    keys = spark.createDataFrame(touched, "network string, snapshot string")
-    files = read_snapshots_table(spark, root).join(keys, key, "left_semi")
-    interfaces = extract_interfaces(files, ["network", "snapshot", "upload_id", "path", "node"])
+def append_findings(batch: DataFrame, root: str, batch_id: int) -> None:
+    """Audit the files of a batch against the default policy and note their uploads."""
     iface_type, supernet = audit.DEFAULT_POLICY
-    found = audit.design_violations(interfaces, supernet, iface_type).select(*FINDING_COLUMNS)
-    holders = keys.select(*key, *[F.lit(None).cast(f.dataType).alias(f.name)
-                                  for f in found.schema.fields if f.name not in key])
-    replace_partitions(spark, found.unionByName(holders), f"{root}/findings", key,
-                       f"{root}/_staging/findings-{batch_id}")
+    interfaces = audit.extract_config_interfaces(batch, current_only=False)
+    found = audit.design_violations(interfaces, supernet, iface_type)
+    write_batch(found.select("upload_id", *FINDING_COLUMNS), f"{root}/findings", batch_id)
+    write_batch(batch.select("network", "snapshot", "upload_id", "uploaded_at").distinct(),
+                f"{root}/uploads", batch_id)
+
+
+def read_findings_table(spark: SparkSession, root: str) -> DataFrame:
+    """Findings of the current upload of every snapshot."""
+    current = cfg.current_uploads(read_batches(spark, f"{root}/uploads", UPLOADS)).select("upload_id")
+    return (read_batches(spark, f"{root}/findings", FINDINGS).join(current, "upload_id", "left_semi")
+            .dropDuplicates(["upload_id", "path", "interface"]).select(*FINDING_COLUMNS))
 
 
 def stream_design_violations(spark: SparkSession, base_dir: str, root: str | None = None,
-                             source_path: str | None = None) -> DataFrame:
+                             source_path: str | None = None, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep default-policy findings per snapshot current as uploads arrive."""
     root = root or run_folder(spark, "findings-stream")
-
-    def handle(df: DataFrame, batch_id: int) -> None:
-        touched = upsert_snapshots(spark, df, root, batch_id)
-        if touched:
-            _refresh_findings(spark, root, touched, batch_id)
-
-    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/device_configs.parquet")
-    _run_stream(source, handle, f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/findings").filter(F.col("interface").isNotNull()).select(*FINDING_COLUMNS)
+    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/device_configs.parquet", files_per_batch)
+    run_stream(spark, source, root, {"findings": FINDINGS, "uploads": UPLOADS},
+               lambda batch, batch_id: append_findings(batch, root, batch_id))
+    return read_findings_table(spark, root)
 
 
 # ---- change feed ---------------------------------------------------------------------
 
-def change_feed(intent_files: DataFrame) -> DataFrame:
+def change_feed(intent_files: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Versions that became current when they landed, with the version they replaced.
 
     A version applies when it is newer than every version of its path that
-    landed before it. Instead of one window over a whole path (a hot path would
+    landed before it. ``known`` (path, v) holds versions that landed before all of
+    ``intent_files``. Instead of one window over a whole path (a hot path would
     land in one task), arrivals are cut into hourly chunks: the newest version
     before each chunk comes from a small per-chunk maximum, and only the rows of
     one chunk are ordered together.
     """
     rows = I.section_files(intent_files).dropDuplicates()
-    version = I.version_order()
     arrival = [F.col("landed_at"), F.col("modified_at"), F.col("text").isNotNull(), F.col("text")]
-    rows = rows.withColumn("chunk", F.date_trunc("hour", "landed_at")).withColumn("v", version)
-    chunk_max = rows.groupBy("path", "chunk").agg(F.max("v").alias("cmax"))
+    rows = rows.withColumn("chunk", F.date_trunc("hour", "landed_at")).withColumn("v", I.version_order().cast(VERSION))
+    chunk_max = rows.select("path", "chunk", "v")
+    if known is not None:  # a chunk of their own, which sorts before all others
+        chunk_max = chunk_max.unionByName(known.select("path", F.lit(None).cast("timestamp").alias("chunk"), "v"))
+    chunk_max = chunk_max.groupBy("path", "chunk").agg(F.max("v").alias("cmax"))
     before = Window.partitionBy("path").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     prior = chunk_max.select("path", "chunk", F.max("cmax").over(before).alias("prior"))
     within = Window.partitionBy("path", "chunk").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
     ranked = rows.withColumn("inner", F.max("v").over(within)).join(prior, ["path", "chunk"])
-    prev = F.when(F.col("prior").isNull(), F.col("inner")).when(F.col("inner").isNull(), F.col("prior")).otherwise(
-        F.greatest("prior", "inner"))
-    return (ranked.withColumn("prev", prev)
+    return (ranked.withColumn("prev", F.greatest("prior", "inner"))
             .filter(F.col("prev").isNull() | (F.col("v") > F.col("prev")))
             .select("host", "section", "path", "modified_at", "landed_at",
                     F.col("prev.modified_at").alias("replaced_modified_at")))
@@ -294,58 +264,24 @@ def document_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return change_feed(read_table(spark, base_dir, "intent_files"))
 
 
-def append_change_feed(spark: SparkSession, base_dir: str, output: str) -> None:
-    """Write the change log to a change table, one folder per landing day."""
-    (document_change_feed(spark, base_dir).withColumn("day", F.to_date("landed_at"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(output))
-
+def append_changes(spark: SparkSession, batch: DataFrame, root: str, batch_id: int) -> None:
+    """Append the versions of one batch that became current.
 
-def path_bucket(path: Column) -> Column:
-    return F.pmod(F.xxhash64(path), F.lit(DOCUMENT_BUCKETS)).cast("int")
-
-
-def append_changes(spark: SparkSession, batch: DataFrame, root: str, batch_id: int | str) -> None:
-    """Append one micro-batch's applied versions to ``{root}/changes``.
-
-    The newest version seen so far per path is kept in ``{root}/latest``
-    (bucketed by path). Within the batch, versions are taken in arrival order;
-    a version applies when it is newer than both the stored latest and every
-    earlier arrival of the batch. The batch's rows are written to their own
-    ``batch=N`` folder, so a replayed batch rewrites the same rows.
+    They are compared with the newest version per path of each earlier batch only, so a
+    replay does not meet the versions that the same batch stored before a stop.
     """
-    rows = I.section_files(batch).dropDuplicates().withColumn("v", I.version_order())
-    staged = f"{root}/_staging/changes-in-{batch_id}"
-    rows.withColumn("bucket", path_bucket(F.col("path"))).write.mode("overwrite").parquet(staged)
-    rows = spark.read.parquet(staged)
-    latest_root = f"{root}/latest"
-    stored = _stored(spark, latest_root, rows.select("bucket").distinct(), ["bucket"])
-    arrival = [F.col("landed_at"), F.col("modified_at"), F.col("text").isNotNull(), F.col("text")]
-    before = Window.partitionBy("path").orderBy(*arrival).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = rows.withColumn("inner", F.max("v").over(before))
-    if stored is not None:
-        ranked = ranked.join(stored.select("path", F.col("v").alias("kept")), "path", "left")
-    else:
-        ranked = ranked.withColumn("kept", F.lit(None).cast(rows.schema["v"].dataType))
-    prev = (F.when(F.col("kept").isNull(), F.col("inner")).when(F.col("inner").isNull(), F.col("kept"))
-            .otherwise(F.greatest("kept", "inner")))
-    applied = (ranked.withColumn("prev", prev)
-               .filter(F.col("prev").isNull() | (F.col("v") > F.col("prev")))
-               .select("host", "section", "path", "modified_at", "landed_at",
-                       F.col("prev.modified_at").alias("replaced_modified_at")))
-    applied.write.mode("overwrite").parquet(f"{root}/changes/batch={batch_id}")
-    newest = rows.select("path", "v", "bucket")
-    if stored is not None:
-        newest = newest.unionByName(stored.select("path", "v", "bucket"))
-    newest = newest.groupBy("path", "bucket").agg(F.max("v").alias("v"))
-    replace_partitions(spark, newest, latest_root, ["bucket"], f"{root}/_staging/latest-{batch_id}")
-    _remove_own_folder(spark, staged)
+    known = read_batches(spark, f"{root}/latest", LATEST).filter(F.col("batch") < batch_id)
+    write_batch(change_feed(batch, known), f"{root}/changes", batch_id)
+    newest = I.section_files(batch).groupBy("path").agg(F.max(I.version_order().cast(VERSION)).alias("v"))
+    write_batch(newest, f"{root}/latest", batch_id)
 
 
 def stream_document_change_feed(spark: SparkSession, base_dir: str, root: str | None = None,
-                                source_path: str | None = None) -> DataFrame:
+                                source_path: str | None = None,
+                                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append the change log as intent files stream in (files in landing order); return the change table."""
     root = root or run_folder(spark, "change-feed-stream")
-    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/intent_files.parquet")
-    _run_stream(source, lambda df, bid: append_changes(spark, df, root, bid), f"{root}/_checkpoint")
-    return spark.read.parquet(f"{root}/changes").select(
-        "host", "section", "path", "modified_at", "landed_at", "replaced_modified_at")
+    source = stream_source(spark, source_path or f"{base_dir.rstrip('/')}/intent_files.parquet", files_per_batch)
+    run_stream(spark, source, root, {"changes": CHANGES, "latest": LATEST},
+               lambda batch, batch_id: append_changes(spark, batch, root, batch_id))
+    return read_batches(spark, f"{root}/changes", CHANGES).drop("batch")

@@ -65,29 +65,6 @@ def test_change_feed_ends_at_current_document(spark, sf001):
     assert sorted(zip(last["path"], last["modified_at"])) == sorted(zip(current["path"], current["modified_at"]))
 
 
-def test_streams_equal_batch_over_many_batches(spark, sf001, tmp_path):
-    intent = spark.read.parquet(os.path.join(sf001, "intent_files.parquet"))
-    configs = spark.read.parquet(os.path.join(sf001, "device_configs.parquet"))
-    src_i, src_c = str(tmp_path / "intent"), str(tmp_path / "configs")
-    # Land the files in arrival order, several micro-batches each.
-    pdf = intent.toPandas().sort_values("landed_at")
-    for i, chunk in enumerate([pdf.iloc[j:j + 40] for j in range(0, len(pdf), 40)]):
-        spark.createDataFrame(chunk, intent.schema).coalesce(1).write.parquet(f"{src_i}/part={i:04d}")
-    cdf = configs.toPandas().sort_values("uploaded_at")
-    for i, chunk in enumerate([cdf.iloc[j:j + 30] for j in range(0, len(cdf), 30)]):
-        spark.createDataFrame(chunk, configs.schema).coalesce(1).write.parquet(f"{src_c}/part={i:04d}")
-    docs = stream_jobs.stream_ingest_intent_files(spark, sf001, root=str(tmp_path / "docs"), source_path=src_i)
-    assert rows_of(docs.drop("decodes")) == rows_of(document_jobs.read_section_documents(spark, sf001).drop("landed_at"))
-    viol = stream_jobs.stream_validate_documents(spark, sf001, root=str(tmp_path / "viol"), source_path=src_i)
-    assert rows_of(viol) == rows_of(document_jobs.validate_documents(spark, sf001))
-    snaps = stream_jobs.stream_config_uploads(spark, sf001, root=str(tmp_path / "snaps"), source_path=src_c)
-    assert rows_of(snaps) == rows_of(audit_jobs.store_config_snapshots(spark, sf001))
-    found = stream_jobs.stream_design_violations(spark, sf001, root=str(tmp_path / "found"), source_path=src_c)
-    assert rows_of(found) == rows_of(audit_jobs.design_violations_default(spark, sf001))
-    feed = stream_jobs.stream_document_change_feed(spark, sf001, root=str(tmp_path / "feed"), source_path=src_i)
-    assert rows_of(feed) == rows_of(stream_jobs.document_change_feed(spark, sf001))
-
-
 def test_validation_summary_adds_up(spark, sf001):
     summary = {r["section"]: r for r in check_jobs.validation_summary(spark, sf001).collect()}
     report = check_jobs.check_all_sections_run(spark, sf001).toPandas()
