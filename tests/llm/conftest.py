@@ -8,7 +8,7 @@ from netweave.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("shared")
-    return build_session("local[4]", "llm-tests", extra={"spark.checkpoint.dir": str(folder)})
+    return build_session("local[4]", "llm-tests", shuffle_partitions=8, extra={"spark.checkpoint.dir": str(folder)})
 
 
 @pytest.fixture(scope="session")
