@@ -21,6 +21,7 @@ import hashlib
 import json
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,13 @@ from netweave.llm.words import Words, portions, whole
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Bounds of what a task gathers before it encodes: distinct words, and their occurrences.
+#: Distinct words that a task numbers before it starts anew, and occurrences that it gathers in one row.
 WORDS = 250_000
-OCCURRENCES = 6_000_000
+OCCURRENCES = 1_000_000
 #: Distinct words in one row.
 _ROW = 20_000
 _SLOTS = 1 << 13
-_ROWS = "words array<string>, doc_ids array<{kind}>, counts binary, places binary"
+_ROWS = "first int, words array<string>, doc_ids array<{kind}>, counts binary, places binary"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -105,30 +106,31 @@ def _units(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _gathered(ranks: dict[bytes, int], pattern: str):
-    """Rows of distinct words; the last row of a group has the documents, as numbers of words."""
+    """Rows of new words, with the number of the first, and rows of documents, as numbers of the words so far."""
     find = regex.compile(pattern).findall
     single = str.maketrans({chr(b): symbol(ranks[bytes([b])]) for b in range(256)})
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, int] = {}
         docs: list[tuple] = []
+        sent = 0
 
         def numbers(text: str) -> list[int]:
             return [words.setdefault(w, len(words)) for w in find(text)]
 
         def rows(schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-            texts = [w.encode().decode("latin-1").translate(single) for w in words]
-            for i in range(0, len(texts), _ROW):
-                yield pa.RecordBatch.from_pylist([{"words": texts[i:i + _ROW]}], schema)
+            new = islice(words, sent, None)
+            for first in range(sent, len(words), _ROW):
+                texts = [w.encode().decode("latin-1").translate(single) for w in islice(new, _ROW)]
+                yield pa.RecordBatch.from_pylist([{"first": first, "words": texts}], schema)
             yield pa.RecordBatch.from_pylist([{
                 "doc_ids": [x for d in docs for x in d[0]],
-                "counts": np.concatenate([d[1] for d in docs]).astype(np.int32).tobytes(),
-                "places": np.concatenate([d[2] for d in docs]).astype(np.int32).tobytes()}], schema)
-            words.clear()
+                "counts": np.concatenate([d[1] for d in docs]).tobytes(),
+                "places": np.concatenate([d[2] for d in docs]).tobytes()}], schema)
             docs.clear()
 
         for part in portions(batches):
-            schema = pa.schema([("words", pa.list_(pa.string())), ("doc_ids", pa.list_(part["doc_id"].type)),
+            schema = pa.schema([("first", pa.int32()), ("words", pa.list_(pa.string())), ("doc_ids", pa.list_(part["doc_id"].type)),
                                 ("counts", pa.binary()), ("places", pa.binary())])
             texts = whole(part["text"]).fill_null("")
             units, ends = _units(texts)
@@ -147,9 +149,13 @@ def _gathered(ranks: dict[bytes, int], pattern: str):
                 for i in hit:
                     parts[i] = np.array(numbers(texts[i].as_py()), np.int64)
                 places, counts = np.concatenate(parts), np.array([len(p) for p in parts])
-            docs.append((part["doc_id"].to_pylist(), counts, places))
+            docs.append((part["doc_id"].to_pylist(), counts.astype(np.int32), places.astype(np.int32)))
             if len(words) >= WORDS or sum(len(d[2]) for d in docs) >= OCCURRENCES:
                 yield from rows(schema)
+                sent = len(words)
+            if sent >= WORDS:
+                words.clear()
+                sent = 0
         if docs:
             yield from rows(schema)
     return gather
@@ -165,15 +171,17 @@ def _expanded(begins: np.ndarray, sizes: np.ndarray, codes: np.ndarray, flat: np
 def _assembled(ranks: dict[bytes, int], finish):
     """Each document's ids from the encoded words; ``finish(doc_ids, ids of each)`` makes the output."""
     def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded: list[str] = []
+        ids, sizes = np.array([], np.uint32), np.array([], np.int64)  # of the words so far
         for batch in batches:
             for row in range(batch.num_rows):
-                if batch["counts"][row].as_py() is None:
-                    encoded += batch["words"][row].as_py()
+                if batch["first"][row].is_valid:
+                    encoded = batch["words"][row].as_py()
+                    symbols = np.frombuffer("".join(encoded).encode("utf-32-le"), np.uint32)
+                    sizes = sizes[:batch["first"][row].as_py()]
+                    ids = np.concatenate([ids[:sizes.sum()], np.where(
+                        symbols < 0xD000 + 256, symbols - 256, symbols - 0x10000).astype(np.uint32)])
+                    sizes = np.concatenate([sizes, np.fromiter(map(len, encoded), np.int64, len(encoded))])
                     continue
-                symbols = np.frombuffer("".join(encoded).encode("utf-32-le"), np.uint32)
-                ids = np.where(symbols < 0xD000 + 256, symbols - 256, symbols - 0x10000).astype(np.uint32)
-                sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
                 begins = np.cumsum(sizes) - sizes
                 counts, places = (np.frombuffer(batch[c][row].as_py(), np.int32) for c in ("counts", "places"))
                 names = batch["doc_ids"][row].values
@@ -186,14 +194,13 @@ def _assembled(ranks: dict[bytes, int], finish):
                     passed = np.concatenate([[0], np.cumsum(sizes[some])])[ends[start:end - 1] - before]
                     yield finish(names[start:end], np.split(_expanded(begins, sizes, some, ids), passed))
                     start = end
-                encoded = []
     return assemble
 
 
 def _encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, finish, schema: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     words = docs.select("doc_id", "text").mapInArrow(_gathered(ranks, pattern), _ROWS.format(kind=kind))
-    coded = words.select(encoded_words(F.col("words"), ranks).alias("words"), "doc_ids", "counts", "places")
+    coded = words.select(encoded_words(F.col("words"), ranks).alias("words"), "first", "doc_ids", "counts", "places")
     return coded.mapInArrow(_assembled(ranks, finish), f"doc_id {kind}, {schema}")
 
 
