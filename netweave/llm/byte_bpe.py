@@ -29,13 +29,15 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
-from netweave.llm.words import Words, portions, whole
+from netweave.llm.words import Words, portions, thrifty, whole
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Distinct words that a task numbers before it starts anew, and occurrences that it gathers in one row.
 WORDS = 250_000
 OCCURRENCES = 1_000_000
+#: Text that a task cuts into words at a time.
+PORTION_BYTES = 4 << 20
 #: Distinct words in one row.
 _ROW = 20_000
 _SLOTS = 1 << 13
@@ -129,7 +131,7 @@ def _gathered(ranks: dict[bytes, int], pattern: str):
                 "places": np.concatenate([d[2] for d in docs]).tobytes()}], schema)
             docs.clear()
 
-        for part in portions(batches):
+        for part in portions(batches, size=PORTION_BYTES):
             schema = pa.schema([("first", pa.int32()), ("words", pa.list_(pa.string())), ("doc_ids", pa.list_(part["doc_id"].type)),
                                 ("counts", pa.binary()), ("places", pa.binary())])
             texts = whole(part["text"]).fill_null("")
@@ -199,9 +201,9 @@ def _assembled(ranks: dict[bytes, int], finish):
 
 def _encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str, finish, schema: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
-    words = docs.select("doc_id", "text").mapInArrow(_gathered(ranks, pattern), _ROWS.format(kind=kind))
+    words = docs.select("doc_id", "text").mapInArrow(thrifty(_gathered(ranks, pattern)), _ROWS.format(kind=kind))
     coded = words.select(encoded_words(F.col("words"), ranks).alias("words"), "first", "doc_ids", "counts", "places")
-    return coded.mapInArrow(_assembled(ranks, finish), f"doc_id {kind}, {schema}")
+    return coded.mapInArrow(thrifty(_assembled(ranks, finish)), f"doc_id {kind}, {schema}")
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:

@@ -24,6 +24,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import StructField, StructType
 
+from netweave.llm.words import thrifty
+
 CHARACTERS_PER_EDIT = 20
 BLOCK_BYTES = 4 << 20
 
@@ -115,7 +117,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             items.append((item_id, item))
             size += len(item)
         if size >= BLOCK_BYTES:
-            result, items, size, passes = result.mapInArrow(_searched(items), schema), [], 0, passes + 1
+            result, items, size, passes = result.mapInArrow(thrifty(_searched(items)), schema), [], 0, passes + 1
     if items:
-        return result.mapInArrow(_searched(items), schema)
+        return result.mapInArrow(thrifty(_searched(items)), schema)
     return result if passes else result.withColumn("leaks", F.array().cast(added.dataType))

@@ -31,7 +31,7 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from netweave.llm.components import components, removed, stored
-from netweave.llm.words import Words, mixed, portions, run_hashes, run_starts, whole
+from netweave.llm.words import Words, mixed, portions, run_hashes, run_starts, thrifty, whole
 from netweave.session import run_folder
 
 SHINGLE = 5
@@ -199,7 +199,7 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one"))
     two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two"))
     return (pairs.join(two, "b").join(one, "a").select("a", "b", "one", "two")
-            .mapInArrow(_similar(percent), "a long, b long"))
+            .mapInArrow(thrifty(_similar(percent)), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
@@ -207,14 +207,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = stored(rows.mapInArrow(_described, "doc_id long, size long, one long, two long"), f"{folder}/sets")
+    described = stored(rows.mapInArrow(thrifty(_described), "doc_id long, size long, one long, two long"), f"{folder}/sets")
     # One document stands for all with its set. Copies are found by key, so they need no comparison.
     chosen = (described.where("size > 0").groupBy("size", "one", "two")
               .agg(F.min("doc_id").alias("chosen")))
     tokens = described.agg(F.sum(F.col("size") * (100 - percent) / 100 + 1)).first()[0] or 0
     buckets = max(1, int(tokens / BUCKET_TOKENS))
 
-    common = (rows.mapInArrow(_common, "token long, documents long").groupBy("token")
+    common = (rows.mapInArrow(thrifty(_common), "token long, documents long").groupBy("token")
               .agg(F.sum("documents").alias("documents")).orderBy(F.desc("documents"), "token")
               .limit(COMMON_MOST).toArrow())
     order = np.argsort(values := common["token"].to_numpy().view(np.uint64))
@@ -223,7 +223,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     distinct = rows.join(chosen.where("chosen is not null").select(F.col("chosen").alias("doc_id")).distinct()
                          .hint("shuffle_hash"), "doc_id", "left_semi")
     packed = distinct.mapInArrow(
-        _prefixes(percent, buckets, values[order], ranks),
+        thrifty(_prefixes(percent, buckets, values[order], ranks)),
         "turn int, bucket long, keys binary, place binary, at binary, docs binary, sizes binary")
     shared = stored(packed.groupBy("turn", "bucket").applyInArrow(
         _shared(percent), "turn int, token long, doc_id long, at long, size long, "

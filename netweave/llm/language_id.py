@@ -21,6 +21,8 @@ import zstandard
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
+from netweave.llm.words import thrifty
+
 #: Labelled documents sampled for each language, about, and bytes of letters kept of them.
 SAMPLE_DOCUMENTS = 300
 SAMPLE_BYTES = 160_000
@@ -82,4 +84,4 @@ def identify(docs: DataFrame, model: dict[str, bytes]) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (the lead over the next language, 0 to 1) and ``rejected``."""
     added = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("rejected", BooleanType())]
     kept = [f for f in docs.schema if f.name not in {a.name for a in added}]
-    return docs.mapInArrow(_identified(model), StructType([*kept, *added]))
+    return docs.mapInArrow(thrifty(_identified(model)), StructType([*kept, *added]))

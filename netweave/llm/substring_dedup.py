@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from netweave.llm.words import (
-    Words, mixed, portions, run_hashes, run_starts, sliding_min, whole,
+    Words, mixed, portions, run_hashes, run_starts, sliding_min, thrifty, whole,
 )
 
 #: Words of the runs whose hashes serve as minimisers.
@@ -208,7 +208,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < SEED:
         raise ValueError(f"a window has {SEED} words at least")
     keyed = _keyed(docs)
-    counts = (keyed.mapInArrow(_counted(window), "minimiser long, windows long")
+    counts = (keyed.mapInArrow(thrifty(_counted(window)), "minimiser long, windows long")
               .groupBy("minimiser").agg(F.sum("windows").alias("windows")))
     top = counts.orderBy(F.col("minimiser").isNotNull(), F.desc("windows")).limit(SPREAD_MOST).collect()
     words = top[0]["windows"] if top and top[0]["minimiser"] is None else 0
@@ -216,7 +216,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
     share = words / buckets / 200
     spread = np.array([r["minimiser"] for r in top if r["minimiser"] is not None and r["windows"] > max(share, 1000)],
                       np.int64).view(np.uint64)
-    return (keyed.mapInArrow(_packed(window, buckets, spread), _BUCKETED)
+    return (keyed.mapInArrow(thrifty(_packed(window, buckets, spread)), _BUCKETED)
             .groupBy("bucket").applyInArrow(_judged(window), _RUNS))
 
 
@@ -258,7 +258,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     return _with_runs(docs.select("doc_id", "text"), window).select("doc_id", "text", "runs").mapInArrow(
-        lambda batches: _cut(batches, window),
+        thrifty(lambda batches: _cut(batches, window)),
         f"doc_id {kind}, n_words long, n_removed long, kept_text string, kept_sha256 string")
 
 
@@ -266,5 +266,5 @@ def cut_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     """``docs`` with the passages cut from ``text``; a text without any stays as it is."""
     changed = _with_runs(docs, window).withColumn("_whole", F.when(F.col("runs").isNull(), F.col("text")))
     schema = StructType([*(f for f in changed.schema if f.name not in ("text", "runs")), *_CUT])
-    return (changed.mapInArrow(lambda batches: _cut(batches, window), schema)
+    return (changed.mapInArrow(thrifty(lambda batches: _cut(batches, window)), schema)
             .withColumn("text", F.coalesce("_whole", "kept_text")).select(docs.columns))

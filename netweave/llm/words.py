@@ -6,7 +6,8 @@ line feed, vertical tab, form feed, carriage return).
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,21 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ODD2 = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+def thrifty(task: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]):
+    """``task``, giving the memory it freed back to the system at its end.
+
+    Spark keeps idle Python workers for later stages; otherwise each would hold on to
+    what its largest task took.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+    return run
+
+
 def portions(batches: Iterable[pa.RecordBatch], column: str = "text",
              size: int = PORTION_BYTES) -> Iterator[pa.Table]:
     """Join and cut batches so that each piece holds about ``size`` bytes of ``column``.
