@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from netweave.functions.address import is_ipv4_text, ipv4_to_long, is_private_long
 from netweave.operators import intent as IN
 from netweave.operators import validate as V
-from netweave.operators.audit import current_interfaces, config_files_with_node
+from netweave.operators.audit import config_files_with_node
 from netweave.operators.extract import extract_interfaces
 from netweave.plans import document_jobs as D
 from netweave.sources import configs as cfg
@@ -178,8 +178,3 @@ def private_intent_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
                     name.alias("name"), ipv4.alias("ipv4"))
             .filter(is_ipv4_text(F.col("ipv4")))
             .withColumn("is_private", is_private_long(ipv4_to_long(F.col("ipv4")))))
-
-
-def running_interfaces(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Interfaces of the current snapshots (used by drift reports)."""
-    return current_interfaces(read_table(spark, base_dir, "device_configs"))
