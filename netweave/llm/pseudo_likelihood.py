@@ -4,9 +4,15 @@ A small network predicts every word from the ``SIDE`` words before and after it.
 score of a document is the sum of the words' log-probabilities.
 
 The words of all documents are counted. The ``COMMON`` most frequent ones are symbols of their
-own; every other word belongs to one of ``GROUPS`` groups by its hash, and has an equal
-share of the group's probability among the distinct words that the corpus has there. The
-network is trained in numpy on up to ``TRAINING_DOCUMENTS`` documents.
+own; every other word belongs to one of ``GROUPS`` groups by its hash, and its share of the
+group's probability is its share of the group's occurrences. The counts of words that occur
+more than once are held in memory, 12 bytes for each; a word that is not among them counts
+as one occurrence.
+
+The network learns from every word of every document. It starts from weights trained on a
+few documents. From these each task learns on with all the words it reads, and the
+mean of the tasks' weights, by their numbers of words, is the model. So scores vary a little
+with the way the rows are spread over tasks.
 
 Defined results for odd rows: a text that is null or has no word has score 0 and no mean;
 repeated rows are scored each; other columns are ignored. An empty table gives an empty one.
@@ -21,22 +27,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from netweave.llm.components import removed, stored
 from netweave.llm.words import Words, mixed, portions, whole
+from netweave.session import run_folder
 
 COMMON, GROUPS = 192, 64
 SIDE = 2
 WIDTH, HIDDEN = 12, 32
-TRAINING_DOCUMENTS = 600
-#: Words of a training document that are learned from, and steps of training.
-TRAINING_WORDS = 2000
-STEPS, BATCH = 500, 2048
+#: For the first weights: documents, about, words read of each, and steps.
+START_DOCUMENTS, START_WORDS, STEPS = 600, 2000, 500
+#: Words of one step, and step sizes for the first weights and for all words after them.
+BATCH = 2048
+START_RATE, RATE = 0.01, 0.002
 _EDGE = COMMON + GROUPS
 
 
 @dataclass
 class Model:
     common: np.ndarray  # sorted hashes of the frequent words
-    shares: np.ndarray  # log share of a word in its symbol's probability
+    repeated: np.ndarray  # sorted hashes of the other words that occur more than once
+    counts: np.ndarray  # log of their occurrences
+    totals: np.ndarray  # log of each group's occurrences
     tables: list[np.ndarray]  # word vectors, hidden weights and bias, output weights and bias
 
 
@@ -48,8 +59,15 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def symbols(words: Words, common: np.ndarray) -> np.ndarray:
     """The symbol of each word."""
-    hashes = words.hashes()
-    rare = (COMMON + (mixed(hashes, 5) % np.uint64(GROUPS)).astype(np.int64)).astype(np.int32)
+    return _symbols(words.hashes(), common)
+
+
+def _group(hashes: np.ndarray) -> np.ndarray:
+    return (mixed(hashes, 5) % np.uint64(GROUPS)).astype(np.int64)
+
+
+def _symbols(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
+    rare = (COMMON + _group(hashes)).astype(np.int32)
     if not len(common):
         return rare
     at = np.searchsorted(common, hashes).clip(max=len(common) - 1)
@@ -77,36 +95,72 @@ def _forward(tables: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray,
     return seen, hidden, logits
 
 
-def train(tokens: np.ndarray, around: np.ndarray) -> list[np.ndarray]:
-    """Network weights, by Adam on random batches of masked words."""
-    rng = np.random.default_rng(0)
-    shapes = ((_EDGE + 1, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, _EDGE), (_EDGE,))
-    tables = [(rng.normal(size=s) / np.sqrt(s[0] if len(s) > 1 and i else 4)).astype(np.float32) * (len(s) > 1)
-              for i, s in enumerate(shapes)]
-    tables[4] = np.log(np.bincount(tokens, minlength=_EDGE) + 1).astype(np.float32)
+def learn(tables: list[np.ndarray], batches: Iterable[tuple[np.ndarray, np.ndarray]], rate: float) -> None:
+    """Improve the weights in place, by one step of Adam for each batch of masked words and their surroundings."""
     moments = [(np.zeros_like(t), np.zeros_like(t)) for t in tables]
-    for step in range(1, STEPS + 1):
-        pick = rng.integers(len(tokens), size=BATCH)
-        seen, hidden, logits = _forward(tables, around[pick])
-        wrong = np.exp(logits)
-        wrong /= wrong.sum(axis=1, keepdims=True)
-        wrong[np.arange(BATCH), tokens[pick]] -= 1
-        wrong /= BATCH
+    columns = np.arange(WIDTH)
+    for step, (tokens, around) in enumerate(batches, 1):
+        seen, hidden, logits = _forward(tables, around)
+        wrong = np.exp(logits, out=logits)
+        wrong /= wrong.sum(axis=1, keepdims=True) * len(tokens)
+        wrong[np.arange(len(tokens)), tokens] -= np.float32(1 / len(tokens))
         back = (wrong @ tables[3].T) * (1 - hidden ** 2)
-        vectors = np.zeros_like(tables[0])
-        np.add.at(vectors, around[pick].ravel(), (back @ tables[1].T).reshape(-1, WIDTH))
+        cells = (around.reshape(-1, 1) * WIDTH + columns).ravel()
+        vectors = np.bincount(cells, (back @ tables[1].T).ravel(), tables[0].size).astype(np.float32).reshape(-1, WIDTH)
         slopes = (vectors, seen.T @ back, back.sum(axis=0), hidden.T @ wrong, wrong.sum(axis=0))
         for table, slope, (mean, square) in zip(tables, slopes, moments):
             mean += 0.1 * (slope - mean)
             square += 0.001 * (slope ** 2 - square)
-            table -= 0.01 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+            table -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
+
+
+def train(tokens: np.ndarray, around: np.ndarray) -> list[np.ndarray]:
+    """First network weights, from random batches of masked words."""
+    rng = np.random.default_rng(0)
+    shapes = ((_EDGE + 1, WIDTH), (2 * SIDE * WIDTH, HIDDEN), (HIDDEN,), (HIDDEN, _EDGE), (_EDGE,))
+    tables = [(rng.normal(size=s) / np.sqrt(s[0] if len(s) > 1 and i else 4)).astype(np.float32) * (len(s) > 1)
+              for i, s in enumerate(shapes)]
+    tables[4] = np.log(np.bincount(tokens, minlength=_EDGE) + 1).astype(np.float32)
+    picks = (rng.integers(len(tokens), size=BATCH) for _ in range(STEPS))
+    learn(tables, ((tokens[pick], around[pick]) for pick in picks), START_RATE)
     return tables
 
 
+def train_on_all(docs: DataFrame, common: np.ndarray, start: list[np.ndarray]) -> list[np.ndarray]:
+    """The weights after learning from every word of ``docs``, beginning with ``start``."""
+    def learned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng, tables, read = np.random.default_rng(0), [t.copy() for t in start], 0
+
+        def steps() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nonlocal read
+            for part in portions(batches):
+                words = Words(whole(part["text"]), lower=True)
+                tokens = symbols(words, common)
+                around = surroundings(tokens, words.begins)
+                read += len(tokens)
+                if len(tokens):
+                    for pick in np.array_split(rng.permutation(len(tokens)), -(-len(tokens) // BATCH)):
+                        yield tokens[pick], around[pick]
+
+        learn(tables, steps(), RATE)
+        if read:
+            weights = np.concatenate([t.ravel() for t in tables]).astype(float)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(weights))), pa.array(weights * read), pa.array(np.full(len(weights), read))],
+                ["place", "weight", "words"])
+
+    found = (docs.select("text").mapInArrow(learned, "place long, weight double, words long").groupBy("place")
+             .agg((F.sum("weight") / F.sum("words")).alias("weight")).orderBy("place").toArrow())
+    weights = found["weight"].to_numpy().astype(np.float32)
+    cuts = np.cumsum([t.size for t in start])[:-1]
+    return [w.reshape(t.shape) for w, t in zip(np.split(weights, cuts), start)]
+
+
 def fit(docs: DataFrame) -> Model | None:
     """The model of a corpus, or None if it has no word."""
-    counts = (docs.select("text").mapInArrow(_counted, "word long, count long")
-              .groupBy("word").agg(F.sum("count").alias("count")))
+    folder = run_folder(docs.sparkSession, "word-counts")
+    counts = stored(docs.select("text").mapInArrow(_counted, "word long, count long")
+                    .groupBy("word").agg(F.sum("count").alias("count")), folder)
     common = np.sort(np.array([r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(COMMON).collect()],
                               np.int64).view(np.uint64))
     if not len(common):
@@ -115,33 +169,53 @@ def fit(docs: DataFrame) -> Model | None:
     def grouped(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = batch["word"].to_numpy().view(np.uint64)
-            rare = words[~np.isin(words, common)]
-            sizes = np.bincount((mixed(rare, 5) % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
-            yield pa.RecordBatch.from_arrays([pa.array(range(GROUPS), pa.int32()), pa.array(sizes)], ["place", "words"])
+            rare = ~np.isin(words, common)
+            sums = np.bincount(_group(words[rare]), batch["count"].to_numpy()[rare], GROUPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(range(GROUPS), pa.int32()), pa.array(sums)], ["place", "words"])
 
-    sizes = np.ones(_EDGE)
+    totals = np.ones(GROUPS)
     for place, words in counts.mapInArrow(grouped, "place int, words long").groupBy("place").agg(F.sum("words")).collect():
-        sizes[COMMON + place] = max(words, 1)
+        totals[place] = max(words, 1)
+    often = counts.where("count > 1").toArrow()
+    repeated = often["word"].to_numpy().view(np.uint64)
+    order = np.argsort(repeated)
+    order = order[~np.isin(repeated[order], common)]
+    held = np.log(often["count"].to_numpy()[order]).astype(np.float32)
+    removed(docs.sparkSession, folder)
+
     total = docs.where("text is not null").count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < min(1 << 30, (1 << 30) * TRAINING_DOCUMENTS // total + 1)
-    texts = [r[0] for r in docs.where(draw).where("text is not null").select("text").distinct().orderBy(F.xxhash64("text")).limit(2 * TRAINING_DOCUMENTS).collect()]
-    words = Words(pa.array([" ".join(t.split()[:TRAINING_WORDS]) for t in texts], pa.string()), lower=True)
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < min(1 << 30, (1 << 30) * START_DOCUMENTS // total + 1)
+    texts = [r[0] for r in docs.where(draw).where("text is not null").select("text").distinct().orderBy(F.xxhash64("text")).limit(2 * START_DOCUMENTS).collect()]
+    words = Words(pa.array([" ".join(t.split()[:START_WORDS]) for t in texts], pa.string()), lower=True)
     if not len(words):
         words = Words(pa.array(["a"]))
     tokens = symbols(words, common)
-    return Model(common, -np.log(sizes), train(tokens, surroundings(tokens, words.begins)))
+    start = train(tokens, surroundings(tokens, words.begins))
+    return Model(common, repeated[order], held, np.log(totals), train_on_all(docs, common, start))
+
+
+def log_shares(hashes: np.ndarray, tokens: np.ndarray, model: Model) -> np.ndarray:
+    """The log of each word's share in the probability of its symbol."""
+    result = np.zeros(len(tokens))
+    rare = np.flatnonzero(tokens >= COMMON)
+    result[rare] = -model.totals[tokens[rare] - COMMON]
+    if len(model.repeated):
+        at = np.searchsorted(model.repeated, hashes[rare]).clip(max=len(model.repeated) - 1)
+        result[rare] += np.where(model.repeated[at] == hashes[rare], model.counts[at], 0)
+    return result
 
 
 def log_probabilities(words: Words, model: Model) -> np.ndarray:
     """The log-probability of each word given those on both its sides."""
-    tokens = symbols(words, model.common)
+    hashes = words.hashes()
+    tokens = _symbols(hashes, model.common)
     result = np.empty(len(tokens))
     around = surroundings(tokens, words.begins)
     for a in range(0, len(tokens), 16_384):
         _, _, logits = _forward(model.tables, around[a:a + 16_384])
         own = logits[np.arange(len(logits)), tokens[a:a + 16_384]]
         result[a:a + 16_384] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
-    return result + model.shares[tokens]
+    return result + log_shares(hashes, tokens, model)
 
 
 def score(docs: DataFrame, model: Model | None) -> DataFrame:

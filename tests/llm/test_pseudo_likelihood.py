@@ -42,3 +42,26 @@ def test_odd_rows(spark):
     assert found[1].log_likelihood == found[2].log_likelihood == 0 and found[1].mean_log_probability is None
     assert found[3].n_words == 1 and found[3].log_likelihood < 0
     assert lm.fit(docs.where("false")) is None and lm.score(docs.where("false"), None).collect() == []
+
+
+def test_rare_words_have_their_own_frequency(spark):
+    # Made-up words: 300 frequent ones, then one that occurs 50 times and many that occur once.
+    texts = [" ".join(f"w{i}" for i in range(300))] * 60 + ["often"] * 50 + [f"once{i}" for i in range(500)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = lm.fit(docs)
+    names = ["often", *(f"once{i}" for i in range(500)), *(f"w{i}" for i in range(300))]
+    words = Words(pa.array(names))
+    tokens = lm.symbols(words, model.common)
+    shares = np.exp(lm.log_shares(words.hashes(), tokens, model))
+    groups = np.bincount(tokens, shares, lm._EDGE)
+    assert np.allclose(groups[groups > 0], 1, atol=1e-4)
+    mates = [i for i in range(1, 501) if tokens[i] == tokens[0]]
+    assert mates and np.allclose(shares[0] / shares[mates], 50, rtol=1e-4)
+
+
+def test_late_words_of_long_documents_are_learned(spark):
+    # Made-up text: "b" follows "a" only behind the first 20,000 words of each document.
+    texts = ["x y " * 10_000 + "a b c d " * 10_000] * 8
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    found = lm.log_probabilities(Words(pa.array(["a b c d a b c d"])), lm.fit(docs))
+    assert found[2:6].mean() > np.log(0.5)
