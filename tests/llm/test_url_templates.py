@@ -29,3 +29,13 @@ def test_bad_branches_are_blocked(spark):
             "http://other.com/spam/1/x": "allow"}
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
     assert {r.url: r.verdict for r in judge(pages, labels, []).collect()} == urls
+
+
+def test_new_pages_get_the_verdict_of_pages_like_them(spark):
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "klmnop"]
+    rows = [(f"http://h.com/{part}/{w}", part == "spam") for part in ("spam", "news") for w in words]
+    labels = spark.createDataFrame(rows, "url string, bad boolean")
+    urls = {"http://h.com/spam/new": "block", "http://h.com/spam/new/deeper": "block", "http://h.com/news/new": "allow",
+            "http://h.com/new": "allow", "http://other.com/spam/new": "allow"}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.verdict for r in judge(pages, labels, []).collect()} == urls
