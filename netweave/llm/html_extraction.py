@@ -12,8 +12,8 @@ meaningless words. So no page of the corpus has to be labelled.
 
 A block of text ends where a block element begins or ends; a line break is white space.
 Defined results for odd rows: null, empty or textless html gives an empty text; broken
-markup is closed as browsers do for paragraphs, list items and table parts; repeated rows
-are each read; columns besides ``page_id``, ``url`` and ``html`` are ignored.
+markup is closed as browsers do for the head, paragraphs, list items and table parts; repeated
+rows are each read; columns besides ``page_id``, ``url`` and ``html`` are ignored.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd lab
               "span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _SILENT = set("script style head title template noscript svg iframe object textarea select".split())
+#: Elements that leave an open head open.
+_IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Which open elements a new one closes, up to the nearest of the second set.
 _CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
            "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -81,7 +83,13 @@ class Page(HTMLParser):
         if block:
             self._border()
 
+    def _end_head(self) -> None:
+        if self.open[-1][0] == "head":
+            self._shut(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _IN_HEAD:
+            self._end_head()
         node = self.open[-1][1]
         if tag in _VOID:
             if tag == "hr":
@@ -125,6 +133,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if self.silent:
             return
         node, size = self.open[-1][1], len(data) - data.count(" ")

@@ -44,6 +44,15 @@ def test_markup_and_odd_pages(trees):
     assert ext.main_texts(pages, trees)[4:] == ["", "A & b\n\nOne two, three and more.\n\nLast <p>."]
 
 
+def test_head_without_end_tag(trees):
+    article = "<article><h1>A title</h1><p>One, two, three and more.<p>The last one, at the end.</article>"
+    head = "<html><head><meta charset=utf-8><title>T</title><noscript><img src=x></noscript><style>p {}</style>\n"
+    want = "A title\n\nOne, two, three and more.\n\nThe last one, at the end."
+    pages = [f"{head}{between}{article}" for between in ("</head><body>", "<body>", "")]
+    assert ext.main_texts(pages, trees) == [want] * 3
+    assert "".join(ext.Page(f"{head}Bare text").runs[-1][1]).strip() == "Bare text"
+
+
 def test_choices_are_consistent_and_best():
     rng = np.random.default_rng(3)
     for _ in range(40):
