@@ -28,8 +28,6 @@ from pyspark.sql import Column, DataFrame, functions as F
 from netweave.llm.components import stored
 from netweave.session import run_folder
 
-#: Path segments that the tree tells apart; deeper ones are ignored.
-DEPTH = 3
 BLOCKED_SHARE = 0.5
 PRIOR_PAGES = 10
 #: Standard errors by which a branch must differ to stand for itself.
@@ -76,7 +74,7 @@ def _nodes(paths: DataFrame, level: int, common: float | None) -> DataFrame:
     """The labelled templates so far: whether they have to be told apart further, and whether they are blocked."""
     n, k = F.col("n"), F.col("k")
     # Among so few pages, or pages all alike, no branch can differ significantly.
-    undecided = (k > 0) & (k < n) & (n > DIFFERENT ** 2) & (F.least("depth", F.lit(DEPTH)) > level)
+    undecided = (k > 0) & (k < n) & (n > DIFFERENT ** 2) & (F.col("depth") > level)
     smoothed = (k + PRIOR_PAGES * F.lit(common).cast("double")) / (n + PRIOR_PAGES)
     return (paths.where("labelled > 0").groupBy("host", "template")
             .agg(F.sum("labelled").alias("n"), F.sum("bad").alias("k"), F.max(F.size(F.split("shape", "/")) - 1).alias("depth"))

@@ -39,3 +39,11 @@ def test_new_pages_get_the_verdict_of_pages_like_them(spark):
             "http://h.com/new": "allow", "http://other.com/spam/new": "allow"}
     pages = spark.createDataFrame([(u,) for u in urls], "url string")
     assert {r.url: r.verdict for r in judge(pages, labels, []).collect()} == urls
+
+
+def test_branches_below_dated_folders_are_told_apart(spark):
+    rows = [(f"http://h.com/2024/05/{i}/a/b/{part}/x", part == "spam") for part in ("spam", "news") for i in range(40)]
+    labels = spark.createDataFrame(rows, "url string, bad boolean")
+    urls = {"http://h.com/2025/01/02/a/b/spam/y": "block", "http://h.com/2025/01/02/a/b/news/y": "allow"}
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.url: r.verdict for r in judge(pages, labels, []).collect()} == urls
