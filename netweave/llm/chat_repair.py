@@ -5,7 +5,8 @@ after it, the user first. Each turn can be merged with the one before it (if of
 role), be given another role, or be preceded by an empty turn. Dynamic programming over
 the automaton of legal turns finds the cheapest repair.
 
-A long conversation is cut into parts of ``PART_TURNS`` turns. For each part the least
+The turns of each conversation are sorted and numbered across tasks, and cut by these
+numbers into parts of ``PART_TURNS`` turns, whatever their ``turn`` says. For each part the least
 costs between any two states are computed by themselves; joined in order they give the
 states at the cuts, and the parts are rendered independently. So no task holds a whole
 conversation of any length. The texts of all parts in order make the transcript.
@@ -21,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from netweave.llm.components import stored
 from netweave.session import run_folder
@@ -129,12 +130,42 @@ def _rendered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["conv_id", "part", *(c for c, _ in _OUT)])
 
 
+def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows with ``number``: how many of the conversation's rows come before in the same task."""
+    last, number = None, -1
+    for batch in batches:
+        numbers = []
+        for conversation in batch["conv_id"].to_pylist():
+            number = number + 1 if conversation == last else 0
+            last = conversation
+            numbers.append(number)
+        yield batch.append_column("number", pa.array(numbers, pa.int64()))
+
+
+def numbered(turns: DataFrame) -> DataFrame:
+    """(conv_id, number, role, text): the distinct turns of each conversation, numbered from 0 in their order."""
+    kind = turns.schema["conv_id"].dataType.simpleString()
+    order = [F.col("conv_id"), F.asc_nulls_last("turn"), F.col("role")]
+    rows = (turns.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text").distinct()
+            # The beginning of a text is enough to deal rows out; whole ones would be sampled to the driver.
+            .repartitionByRange(*order, F.substring("text", 1, 64)).sortWithinPartitions(*order, "text")
+            .select("conv_id", "role", "text", F.spark_partition_id().alias("task")))
+    held = stored(rows.mapInArrow(_counted, f"conv_id {kind}, role string, text string, task int, number long"),
+                  run_folder(turns.sparkSession, "chat-turns"))
+    earlier = Window.partitionBy("conv_id").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    # Only the first conversation of a task can have begun in an earlier one.
+    begun = (held.groupBy("conv_id", "task").count().withColumn("before", F.sum("count").over(earlier))
+             .where("before > 0").select(F.col("conv_id").alias("begun_id"), F.col("task").alias("begun_task"), "before"))
+    same = (held["task"] == begun["begun_task"]) & held["conv_id"].eqNullSafe(begun["begun_id"])
+    return held.join(F.broadcast(begun), same, "left").select(
+        "conv_id", (F.col("number") + F.coalesce("before", F.lit(0))).alias("number"), "role", "text")
+
+
 def format_chats(turns: DataFrame) -> DataFrame:
     """(conv_id, part, turns, cost, merged, relabelled, inserted, text) for each part of each conversation."""
     kind = turns.schema["conv_id"].dataType.simpleString()
-    number = F.col("turn").cast("long")
-    parts = (turns.groupBy("conv_id", F.coalesce(F.floor(number / PART_TURNS), F.lit((1 << 63) - 1)).alias("part"))
-             .agg(F.sort_array(F.collect_set(F.struct(number.alias("turn"), "role", "text"))).alias("turns")))
+    parts = (numbered(turns).groupBy("conv_id", F.floor(F.col("number") / PART_TURNS).alias("part"))
+             .agg(F.sort_array(F.collect_list(F.struct(F.col("number").alias("turn"), "role", "text"))).alias("turns")))
     held = stored(parts.mapInArrow(_costs, f"conv_id {kind}, part long, "
                                    "turns array<struct<turn:long,role:string,text:string>>, costs array<long>"),
                   run_folder(turns.sparkSession, "chats"))

@@ -51,3 +51,16 @@ def test_rows_without_keys(spark):
     frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     assert "".join(r.text for r in chat.format_chats(frame).orderBy("part").collect()) == "<|user|>\na\nb<|end|>\n"
     assert chat.format_chats(frame.where("false")).collect() == []
+
+
+def test_no_part_is_longer_than_allowed(spark, monkeypatch):
+    monkeypatch.setattr(chat, "PART_TURNS", 10)
+    # Made-up turns: many without conversation and with the same few numbers, and a conversation without numbers.
+    rows = [(None, k % 3, "user", f"t{k:03}") for k in range(300)] + [(7, None, "user", f"t{k:03}") for k in range(95)]
+    frame = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    found = chat.format_chats(frame).orderBy("conv_id", "part").collect()
+    assert [(r.conv_id, r.part, r.turns) for r in found] == [
+        *((None, i, 10) for i in range(30)), *((7, i, 10) for i in range(9)), (7, 9, 5)]
+    texts = {i: re.findall(r"t\d+", "".join(r.text for r in found if r.conv_id == i)) for i in (None, 7)}
+    assert texts[None] == [f"t{k:03}" for first in range(3) for k in range(first, 300, 3)]
+    assert texts[7] == [f"t{k:03}" for k in range(95)]
