@@ -26,9 +26,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the least ``doc_id`` of each group of near duplicates."""
-    first = jaccard_join.near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first.hint("shuffle_hash"), "doc_id", "left_semi").select(docs.columns)
+    """The document with the least ``doc_id`` of each group of near duplicates.
+
+    Rows alike in ``doc_id`` and text are kept once. Documents without ``doc_id`` are told
+    apart by their text, and stay if their group has no document with one.
+    """
+    high = 1 << 62
+    key = F.coalesce(F.col("doc_id").cast("long"), F.pmod(F.xxhash64("text"), F.lit(high)) + F.lit(high))
+    keyed = docs.withColumn("_key", key)
+    first = (jaccard_join.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"))
+             .where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct())
+    return (keyed.join(first.hint("shuffle_hash"), "_key", "left_semi").withColumn("_text", F.xxhash64("text"))
+            .dropDuplicates(["_key", "_text"]).select(docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -12,3 +12,11 @@ def test_stages_keep_the_columns_and_most_documents(spark, tables):
         assert left.columns == docs.columns and 0.5 * before < left.count() <= before
     tokens = corpus_pipeline.STAGES[-1][1](spark, left, tables)
     assert tokens.count() == left.count() and tokens.where("size(ids) = 0").count() == 0
+
+
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, one), (1, one), (2, one + " more"), (None, one), (None, two), (None, two), (None, two + " more"), (None, three)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text.split()[0]) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == [(1, "a0"), (None, "b0"), (None, "c0")]
