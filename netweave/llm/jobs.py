@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from netweave.llm import (
-    byte_bpe, chat_repair, decontamination, html_extraction, jaccard_join, language_id, line_labelling,
-    pseudo_likelihood, substring_dedup, url_templates,
+    byte_bpe, chat_repair, decontamination, fill_in_middle, html_extraction, jaccard_join, language_id, license_scan,
+    line_labelling, merkle_manifest, pseudo_likelihood, substring_dedup, url_templates,
 )
 from netweave.sources.tables import read_table
 
@@ -95,3 +95,44 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     labelled = (pages.select("url", F.regexp_extract(path, "([0-9]+)[^0-9]*$", 1).alias("_number"))
                 .withColumn("doc_id", number).join(labels, "doc_id").select("url", "bad"))
     return url_templates.judge(pages, labelled, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def scanned_licenses(spark: SparkSession, tables: str) -> DataFrame:
+    """The licences that each document names or quotes, and where."""
+    found = license_scan.find_notices(read_table(spark, tables, "documents"))
+    names = F.filter("found", lambda x: x["name"])
+    starts = F.transform(names, lambda x: x["word"])
+
+    def joined(places: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(places, lambda x: x["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), joined(names).alias("base_labels"), joined(F.col("found")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("found", lambda x: x["share"])), F.lit(0.0)).alias("score"))
+
+
+def rearranged_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of every document with its middle put last, and of the text restored from that."""
+    found = fill_in_middle.rearrange(read_table(spark, tables, "documents"), seed=7)
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """The manifest of ``documents`` with a proof for every row, tried out on rows of which a seventh is changed."""
+    docs = read_table(spark, tables, "documents")
+
+    def digest(n_chars: Column) -> Column:
+        return merkle_manifest.row_digest(*(F.col(c) for c in ("doc_id", "source", "lang")), n_chars, F.col("text"))
+
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = docs.select(F.col("lang").alias("grp"), F.col("doc_id").alias("key"), digest(F.col("n_chars")).alias("leaf"),
+                         F.when(changed, digest(F.col("n_chars") + 1)).alias("changed"))
+    found = merkle_manifest.prove(leaves.withColumn("claimed", F.coalesce("changed", "leaf")))
+    folded = found.withColumn("folded_root", merkle_manifest.folded(F.col("claimed"), F.col("proof")))
+    return folded.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root",
+        F.sha2(merkle_manifest.siblings(F.col("proof")), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"))

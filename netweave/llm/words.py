@@ -57,10 +57,11 @@ class Words:
     """The words of many texts: where each lies in ``data``, and where each text's words begin.
 
     ``starts`` and ``ends`` are positions in ``data``; ``begins`` counts words and has
-    one entry more than there are texts.
+    one entry more than there are texts. ``letters`` (a flag for each byte value) says what
+    words consist of, if not of all but white space.
     """
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    def __init__(self, texts: pa.Array, lower: bool = False, letters: np.ndarray | None = None):
         texts = texts.fill_null("") if texts.null_count else texts
         kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
         offsets = np.frombuffer(texts.buffers()[1], kind)[texts.offset:texts.offset + len(texts) + 1]
@@ -72,7 +73,7 @@ class Words:
         self.data[:-8] = raw
         if lower:
             self.data[(self.data - np.uint8(65)) < 26] += np.uint8(32)
-        full = (raw != 32) & ((raw - np.uint8(9)) > 4)
+        full = (raw != 32) & ((raw - np.uint8(9)) > 4) if letters is None else letters[raw]
         first, last = full.copy(), full.copy()
         first[1:] &= ~full[:-1]
         last[:-1] &= ~full[1:]
