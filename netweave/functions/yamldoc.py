@@ -4,7 +4,7 @@ Documents are decoded with YAML 1.2 core-schema rules: only true/false (any
 case) are booleans, so ``yes`` stays a string; ``010`` is the integer 10;
 timestamps stay strings; a repeated mapping key is an error. The result is a
 status and, for mappings, JSON text that Spark turns into a ``VARIANT`` with
-``parse_json``. Floats are written with an exponent so that they come out as
+``parse_json``, and a flat list of all values for validation. Floats are written with an exponent so that they come out as
 DOUBLE in the variant and can never pass for integers.
 
 Statuses: ``ok``, ``unreadable`` (null text), ``empty`` (nothing but white
@@ -20,15 +20,15 @@ import re
 import sys
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DECODE_SCHEMA = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("json", T.StringType()),
-])
+#: Every value of a document in document order, the document itself first with its JSON as text.
+NODES_TYPE = "array<struct<path:string,rule:string,kind:string,text:string,keys:array<string>>>"
+DECODE_TYPE = f"struct<status:string,nodes:{NODES_TYPE}>"
 
 _LOADER = None
 
@@ -36,6 +36,7 @@ _LOADER = None
 def _build_loader():
     import yaml
     from yaml.constructor import ConstructorError, SafeConstructor
+    from yaml.cyaml import CParser
     from yaml.resolver import BaseResolver
 
     class CoreResolver(BaseResolver):
@@ -91,40 +92,20 @@ def _build_loader():
     CoreConstructor.add_constructor("tag:yaml.org,2002:int", CoreConstructor.construct_yaml_int)
     CoreConstructor.add_constructor("tag:yaml.org,2002:float", CoreConstructor.construct_yaml_float)
 
-    try:
-        from yaml.cyaml import CParser as parser
-    except ImportError:
-        parser = None
-    if parser is None:
-        from yaml.composer import Composer
-        from yaml.parser import Parser
-        from yaml.reader import Reader
-        from yaml.scanner import Scanner
-
-        class CoreLoader(Reader, Scanner, Parser, Composer, CoreConstructor, CoreResolver):
-            def __init__(self, stream):
-                Reader.__init__(self, stream)
-                Scanner.__init__(self)
-                Parser.__init__(self)
-                Composer.__init__(self)
-                CoreConstructor.__init__(self)
-                CoreResolver.__init__(self)
-    else:
-        class CoreLoader(parser, CoreConstructor, CoreResolver):
-            def __init__(self, stream):
-                parser.__init__(self, stream)
-                CoreConstructor.__init__(self)
-                CoreResolver.__init__(self)
+    # libyaml's parser is required: PyYAML's own one accepts slightly different texts.
+    class CoreLoader(CParser, CoreConstructor, CoreResolver):
+        def __init__(self, stream):
+            CParser.__init__(self, stream)
+            CoreConstructor.__init__(self)
+            CoreResolver.__init__(self)
 
     return CoreLoader, yaml.YAMLError
 
 
 _BIG = "1.7976931348623157e308"
 
-#: Spark's widest decimal has 38 digits. Wider integers are carried exactly, as text
-#: behind this character (a word joiner), which no number in a document begins with.
+#: Spark's widest decimal has 38 digits. JSON holds wider integers as text, so that no digit is lost.
 WIDE = 10 ** 38
-WIDE_MARK = "\u2060"
 
 
 def _key_text(key) -> str:
@@ -143,7 +124,7 @@ def _to_json(value, out: list) -> None:
     elif isinstance(value, bool):
         out.append("true" if value else "false")
     elif isinstance(value, int):
-        out.append(str(value) if abs(value) < WIDE else f'"{WIDE_MARK}{value}"')
+        out.append(str(value) if abs(value) < WIDE else f'"{value}"')
     elif isinstance(value, float):
         if math.isnan(value) or math.isinf(value):
             out.append(("-" if value < 0 else "") + _BIG)
@@ -181,13 +162,13 @@ def _is_blank(text: str) -> bool:
     return not content
 
 
-def decode_text(text):
-    """Decode one document → (status, json or None)."""
+def load_mapping(text) -> tuple[str, dict | None, bool]:
+    """Load one document → (status, mapping or None, whether it holds floats or wide integers)."""
     global _LOADER
     if text is None:
-        return "unreadable", None
+        return "unreadable", None, False
     if _is_blank(text):
-        return "empty", None
+        return "empty", None, False
     if _LOADER is None:
         _LOADER = _build_loader()
     loader_cls, yaml_error = _LOADER
@@ -196,15 +177,23 @@ def decode_text(text):
     try:
         node = loader.get_single_node()
         if node is None:
-            return "empty", None
+            return "empty", None, False
         data = loader.construct_document(node)
     except (yaml_error, RecursionError, ValueError, TypeError):
-        return "invalid", None
+        return "invalid", None, False
     finally:
         getattr(loader, "dispose", lambda: None)()
-    if not isinstance(data, dict):
-        return "not_mapping", None
-    if not loader.needs_care:
+    return ("ok", data, loader.needs_care) if isinstance(data, dict) else ("not_mapping", None, False)
+
+
+def decode_text(text):
+    """Decode one document → (status, json or None)."""
+    status, data, needs_care = load_mapping(text)
+    return _json_of(data, needs_care) if status == "ok" else (status, None)
+
+
+def _json_of(data: dict, needs_care: bool) -> tuple[str, str | None]:
+    if not needs_care:
         # No float or wide integer anywhere: the C encoder writes exactly what the slow path would.
         try:
             return "ok", json.dumps(data, ensure_ascii=False, separators=(",", ":"))
@@ -218,6 +207,42 @@ def decode_text(text):
     return "ok", "".join(out)
 
 
+def rule_key(key: str) -> str:
+    """A key as it stands in a rule path, told apart from nested keys and list elements."""
+    return key.replace(".", "\\.").replace("[", "\\[") if key else "\\"
+
+
+def list_values(data: dict, payload: str) -> list[tuple]:
+    """(path, rule path, kind, text, keys) of the document (with its JSON) and every value in it, in document order.
+
+    ``interfaces[2].mtu`` has the rule path ``interfaces[].mtu``. Integers and booleans (1 and 0)
+    have their decimal text.
+    """
+    rows = []
+
+    def visit(value, path: str, rule: str) -> None:
+        if isinstance(value, dict):
+            keys = [_key_text(k) for k in value]
+            rows.append((path, rule, "dict", None if rule else payload, keys))
+            for key, item in zip(keys, value.values()):
+                visit(item, f"{path}.{key}" if path else key, f"{rule}.{rule_key(key)}" if rule else rule_key(key))
+        elif isinstance(value, (list, tuple)):
+            rows.append((path, rule, "list", None, None))
+            for i, item in enumerate(value):
+                visit(item, f"{path}[{i}]", rule + "[]")
+        elif value is None:
+            rows.append((path, rule, "null", None, None))
+        elif isinstance(value, int):
+            rows.append((path, rule, "boolean" if isinstance(value, bool) else "integer", str(int(value)), None))
+        elif isinstance(value, float):
+            rows.append((path, rule, "float", None, None))
+        else:
+            rows.append((path, rule, "string", str(value), None))
+
+    visit(data, "", "")
+    return rows
+
+
 def well_formed(text) -> bool:
     """Whether a text is valid YAML, of one document or several."""
     global _LOADER
@@ -244,23 +269,41 @@ def _well_formed_batch(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: well_formed(None if pd.isna(text) else text)).astype(bool)
 
 
-def _decode_batch(texts: pd.Series) -> pd.DataFrame:
-    statuses, payloads = [], []
-    for text in texts:
-        status, payload = decode_text(None if pd.isna(text) else text)
+def _decode_batch(texts: pa.Array) -> pa.Array:
+    statuses, ends, rows = [], [0], []
+    for text in texts.to_pylist():
+        status, data, needs_care = load_mapping(text)
+        if status == "ok":
+            status, payload = _json_of(data, needs_care)
+        rows += list_values(data, payload) if status == "ok" else [("", "", status, None, None)]
         statuses.append(status)
-        payloads.append(payload)
-    return pd.DataFrame({"status": statuses, "json": payloads})
+        ends.append(len(rows))
+    columns = list(zip(*rows)) if rows else [()] * 5
+    kinds = [pa.string()] * 4 + [pa.list_(pa.string())]
+    nodes = pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)],
+                                       ["path", "rule", "kind", "text", "keys"])
+    return pa.StructArray.from_arrays(
+        [pa.array(statuses, pa.string()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), nodes)], ["status", "nodes"])
 
 
 # Executors receive this module by value, so they need only PyYAML and pandas,
 # not an installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-decode_yaml_udf = F.pandas_udf(_decode_batch, DECODE_SCHEMA)
 well_formed_yaml = F.pandas_udf(_well_formed_batch, T.BooleanType())
 
 
 def decode_yaml(text: Column) -> Column:
-    """``struct<status, json>`` for a column of YAML text (Arrow-batched)."""
-    return decode_yaml_udf(text)
+    """``struct<status, nodes>`` for a column of YAML text.
+
+    ``nodes`` lists the document's values for validation; a text without a document has a
+    single node whose kind is the status.
+    """
+    # Marked as not deterministic so that Spark never evaluates the decode twice, once for a
+    # filter on its status and once for its content.
+    return F.arrow_udf(_decode_batch, DECODE_TYPE).asNondeterministic()(text)
+
+
+def document_json(nodes: Column) -> Column:
+    """The JSON of a decoded document; null where there is none."""
+    return F.get(nodes, F.lit(0))["text"]

@@ -25,25 +25,12 @@ SECTION_TYPES = {
     "ospf": OSPF_TYPE,
     "keychains": f"array<{KEYCHAIN_TYPE}>",
 }
+_ENTRIES = "array<struct<is_network:boolean,ipv4:string,idx:int,name:string,area:string>>"
 DEFAULT_REFERENCE_BANDWIDTH = 10000
 # Fixed lines that close every generated configuration.
 TERMINAL_LINES = ["line con 0", " logging synchronous", "line vty 0 4", " transport input ssh", "!"]
 
 
-def typed_sections(docs: DataFrame) -> DataFrame:
-    """Per valid document row: host plus one typed column per section (null elsewhere)."""
-    cols = [
-        F.when(F.col("section") == s, F.try_variant_get(F.col("doc"), f"$.{s}", t)).alias(s)
-        for s, t in SECTION_TYPES.items()
-    ]
-    return docs.select("host", "section", *cols)
-
-
-def assemble_intent(typed: DataFrame) -> DataFrame:
-    """One row per host from its typed section rows (at most one per section)."""
-    return typed.groupBy("host").agg(*[F.first(s, ignorenulls=True).alias(s) for s in SECTION_TYPES])
-
-
 # ---- flattening -------------------------------------------------------------------
 
 def intent_interfaces(intent: DataFrame) -> DataFrame:
@@ -75,6 +62,41 @@ def intent_keychain_keys(intent: DataFrame) -> DataFrame:
         F.col("k.crypto_algorithm").alias("crypto_algorithm"))
 
 
+# ---- consistency of one host's sections ---------------------------------------------
+
+def dangling_key_chains(intent: DataFrame) -> DataFrame:
+    """Interfaces whose OSPF key chain is not among the host's: host, idx, name, key_chain."""
+    chains = F.coalesce("keychains.chainname", F.array().cast("array<string>"))
+    refs = F.transform("interfaces", lambda x, i: F.struct(
+        i.alias("idx"), x["name"].alias("name"), x["ospf_config"]["key_chain"].alias("key_chain")))
+    open_refs = F.filter(refs, lambda r: r["key_chain"].isNotNull() & ~F.array_contains(chains, r["key_chain"]))
+    return intent.select("host", F.inline(open_refs))
+
+
+def area_conflicts(intent: DataFrame) -> DataFrame:
+    """Pairs of an interface and an OSPF network of one host with the same address but different areas.
+
+    Both kinds of entries travel as rows of one frame and meet by (host, address), so the
+    typed documents are read once and long lists are never compared pairwise.
+    """
+    def entries(items: Column, is_network: bool, address: str, name: str | None, area: str) -> Column:
+        return F.coalesce(F.transform(items, lambda x, i: F.struct(
+            F.lit(is_network).alias("is_network"), x[address].alias("ipv4"), i.alias("idx"),
+            (x[name] if name else F.lit(None).cast("string")).alias("name"),
+            (x["ospf_config"][area] if name else x[area]).alias("area"))), F.array().cast(_ENTRIES))
+
+    rows = intent.select("host", F.inline(F.concat(entries(F.col("interfaces"), False, "ipv4", "name", "area"),
+                                                   entries(F.col("ospf.nets"), True, "ip", None, "area"))))
+    entry = F.struct("idx", "name", "area")
+    met = (rows.where("ipv4 is not null and area is not null").groupBy("host", "ipv4")
+           .agg(F.collect_list(F.when(~F.col("is_network"), entry)).alias("interfaces"),
+                F.collect_list(F.when(F.col("is_network"), entry)).alias("networks")))
+    return (met.select("host", "ipv4", F.explode("interfaces").alias("i"), "networks")
+            .select("host", "ipv4", "i", F.explode("networks").alias("n")).where("i.area != n.area")
+            .select("host", "i.idx", "i.name", "ipv4", F.col("i.area").alias("interface_area"),
+                    F.col("n.idx").alias("net_idx"), F.col("n.area").alias("net_area")))
+
+
 # ---- rendering --------------------------------------------------------------------
 
 def _line(*parts: Column | str) -> Column:

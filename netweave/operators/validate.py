@@ -1,62 +1,77 @@
-"""Rule-set validation of decoded documents, as a narrow chain of explodes.
-
-Each document is a ``VARIANT``. Its values become *nodes* ``(path, spath, v)``:
-``path`` is the concrete location (``interfaces[2].ospf_config.cost``), ``spath``
-the rule location (``interfaces[].ospf_config.cost``). One step evaluates every
-pending node against its rule (looked up in literal maps keyed by ``spath``),
-records its violations and emits its children if it is a valid dict or list.
-The number of steps is the depth of the rule set, so the plan is a fixed chain
-of Generate operators with no shuffle, and every error of every document is
-found in one pass.
+"""Rule-set validation of decoded documents: every value looks up its rule.
+
+The decode lists a document's values with their path (``interfaces[2].ospf_config.cost``)
+and rule path (``interfaces[].ospf_config.cost``). One explode turns them into rows; each row
+finds its constraints in a literal map and yields its violations. So the plan has one step
+however deep the rules go, no shuffle, and finds every error of every document in one pass.
+
+A value below one that has the wrong type or is not declared has no rule path of its own in
+the rule set, so it is not checked.
 """
 
 from __future__ import annotations
 
+import json
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from netweave.functions.yamldoc import WIDE_MARK
 from netweave.functions.address import VALID_MASKS, is_ipv4_text, is_ipv6_text
-from netweave.operators.rules import (
-    CRYPTO_ALGORITHMS,
-    OSPF_NET_TYPES,
-    RULE_SETS,
-    SECTIONS,
-    flatten_rules,
-    max_depth,
-)
+from netweave.operators.rules import DEFAULT_RULES, SECTIONS, RuleBook, flatten_rules
 
 VIOLATION_TYPE = "array<struct<path:string,rule:string,message:string,check:string>>"
-NODE_TYPE = f"struct<path:string,spath:string,declared:boolean,v:variant,viol:{VIOLATION_TYPE}>"
-# Variant scalar types that count as integers (booleans count as 0 and 1).
-_INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "BOOLEAN"]
-
-
-def _lit_map(table: dict, value_type: str) -> Column:
-    items = []
-    for key, value in table.items():
-        if value is None:
-            continue
-        items += [F.lit(key), F.lit(value).cast(value_type)]
-    if not items:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.create_map(*items)
-
-
-class RuleMaps:
-    """Literal lookups spath → constraint for one rule set."""
-
-    def __init__(self, rule_sets: dict = RULE_SETS):
-        rules = flatten_rules(rule_sets)
-        self.depth = max_depth(rule_sets)
-        self.type = _lit_map({k: e.get("type") for k, e in rules.items()}, "string")
-        self.min = _lit_map({k: e.get("min") for k, e in rules.items()}, "decimal(38,0)")
-        self.max = _lit_map({k: e.get("max") for k, e in rules.items()}, "decimal(38,0)")
-        self.minlength = _lit_map({k: e.get("minlength") for k, e in rules.items()}, "int")
-        self.maxlength = _lit_map({k: e.get("maxlength") for k, e in rules.items()}, "int")
-        self.fields = _lit_map({k: e.get("fields") for k, e in rules.items()}, "array<string>")
-        self.required = _lit_map(
-            {k: e.get("required_fields") or None for k, e in rules.items()}, "array<string>")
+_RULE_TYPE = ("struct<type:string,top:string,min:decimal(38,0),max:decimal(38,0),minlength:int,maxlength:int,"
+              "fields:array<string>,required_fields:array<string>>")
+_LARGEST = "9" * 38
+
+
+class Value(NamedTuple):
+    """A value in a document, for types to look at.
+
+    ``kind`` is what YAML says: string, integer, boolean, float, list or dict. ``text`` is the
+    text of a string, or the digits of an integer or boolean (1 and 0).
+    """
+
+    kind: Column
+    text: Column
+
+
+def _is_string(v: Value) -> Column:
+    return v.kind == "string"
+
+
+def _is_integer(v: Value) -> Column:
+    return v.kind.isin("integer", "boolean")
+
+
+def _is_address(v: Value) -> Column:
+    """IPv4 or IPv6 text, or an integer that fits into 128 bits."""
+    most = str(2 ** 128 - 1)
+    fits = ~v.text.startswith("-") & ((F.length(v.text) < len(most)) | ((F.length(v.text) == len(most)) & (v.text <= most)))
+    return (_is_string(v) & (is_ipv4_text(v.text) | is_ipv6_text(v.text))) | (_is_integer(v) & fits)
+
+
+TYPES = {
+    "string": _is_string,
+    "integer": _is_integer,
+    "boolean": lambda v: v.kind == "boolean",
+    "list": lambda v: v.kind == "list",
+    "dict": lambda v: v.kind == "dict",
+    "ipv4addr": _is_address,
+    "netmask": lambda v: _is_string(v) & v.text.isin(*VALID_MASKS),
+}
+
+
+def _has_type(name: Column, value: Value, book: RuleBook, used: set[str]) -> Column:
+    tests = dict(TYPES)
+    for vocabulary, words in book.vocabularies.items():
+        tests[vocabulary] = lambda v, words=words: _is_string(v) & F.lower(v.text).isin(*words)
+    tests |= book.types
+    result = F.lit(False)
+    for known in sorted(used):
+        result = F.when(name == known, F.coalesce(tests[known](value), F.lit(False))).otherwise(result)
+    return result
 
 
 def _viol(path: Column, rule: str, message: Column, check: Column) -> Column:
@@ -64,140 +79,79 @@ def _viol(path: Column, rule: str, message: Column, check: Column) -> Column:
                     check.cast("string").alias("check"))
 
 
-def _step(df: DataFrame, maps: RuleMaps) -> DataFrame:
-    node = F.col("node")
-    path, spath, v = node["path"], node["spath"], node["v"]
-    pending = node["viol"].isNull()
-    declared = node["declared"]
-
-    rtype = F.element_at(maps.type, spath)
-    is_null = v.isNull() | F.coalesce(F.is_variant_null(v), F.lit(False))
-    as_map = v.try_cast("map<string,variant>")
-    as_array = v.try_cast("array<variant>")
-    vtype = (F.when(as_map.isNotNull(), F.lit("OBJECT"))
-             .when(as_array.isNotNull(), F.lit("ARRAY"))
-             .otherwise(F.schema_of_variant(v)))
-    text = F.try_variant_get(v, "$", "string")
-    wide = F.coalesce(text.rlike(f"^{WIDE_MARK}-?[0-9]{{39,}}$"), F.lit(False))
-    digits = F.substring(text, 2, 1 << 30)
-    is_str = (vtype == F.lit("STRING")) & ~wide
-    is_int = wide | vtype.isin(_INTEGER_TYPES) | vtype.rlike(r"^DECIMAL\([0-9]+,0\)$")
-    number = (F.when(vtype == F.lit("BOOLEAN"),
-                     F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("decimal(38,0)"))
-              # Of a wide integer only the sign matters for bounds.
-              .when(wide, F.when(digits.startswith("-"), F.lit("-" + "9" * 38)).otherwise(F.lit("9" * 38)).cast("decimal(38,0)"))
-              .otherwise(F.try_variant_get(v, "$", "decimal(38,0)")))
-    in_address_range = (number >= 0) & (~wide | ((F.length(digits) == 39) & (digits <= str(2 ** 128 - 1))))
-
-    type_ok = (
-        F.when(rtype == "string", is_str)
-        .when(rtype == "integer", is_int)
-        .when(rtype == "boolean", vtype == F.lit("BOOLEAN"))
-        .when(rtype == "list", vtype == F.lit("ARRAY"))
-        .when(rtype == "dict", vtype == F.lit("OBJECT"))
-        .when(rtype == "ipv4addr", (is_str & (is_ipv4_text(text) | is_ipv6_text(text))) | (is_int & in_address_range))
-        .when(rtype == "netmask", is_str & text.isin(*VALID_MASKS))
-        .when(rtype == "ospf_net_type", is_str & F.lower(text).isin(*OSPF_NET_TYPES))
-        .when(rtype == "crypto_algorithm", is_str & F.lower(text).isin(*CRYPTO_ALGORITHMS))
-        .otherwise(F.lit(False))
-    )
-    type_ok = F.coalesce(type_ok, F.lit(False))
-
-    lo, hi = F.element_at(maps.min, spath), F.element_at(maps.max, spath)
-    minlen, maxlen = F.element_at(maps.minlength, spath), F.element_at(maps.maxlength, spath)
-    checks = F.filter(F.array(
-        F.when(is_int & (number < lo), _viol(path, "min", F.concat(F.lit("min value is "), lo.cast("string")), rtype)),
-        F.when(is_int & (number > hi), _viol(path, "max", F.concat(F.lit("max value is "), hi.cast("string")), rtype)),
-        F.when(is_str & (F.length(text) < minlen),
-               _viol(path, "minlength", F.concat(F.lit("min length is "), minlen.cast("string")), rtype)),
-        F.when(is_str & (F.length(text) > maxlen),
-               _viol(path, "maxlength", F.concat(F.lit("max length is "), maxlen.cast("string")), rtype)),
-    ), lambda x: x.isNotNull())
-
-    def child_path(key: Column) -> Column:
-        return F.when(path == "", key).otherwise(F.concat(path, F.lit("."), key))
-
-    def child_spath(key: Column) -> Column:
-        return F.when(spath == "", key).otherwise(F.concat(spath, F.lit("."), key))
-
-    required = F.transform(
-        F.filter(F.coalesce(F.element_at(maps.required, spath), F.array().cast("array<string>")),
-                 lambda k: ~F.coalesce(F.map_contains_key(as_map, k), F.lit(False))),
-        lambda k: _viol(child_path(k), "required", F.lit("required field"), F.lit("required")))
-
-    viol = (
-        F.when(~declared, F.array(_viol(path, "unknown", F.lit("unknown field"), F.lit(None))))
-        .when(is_null, F.array(_viol(path, "nullable", F.lit("null value not allowed"), rtype)))
-        .when(~type_ok, F.array(_viol(path, "type", F.concat(F.lit("must be of "), rtype, F.lit(" type")), rtype)))
-        .when(rtype == "dict", F.concat(checks, required))
-        .otherwise(checks)
-    ).cast(VIOLATION_TYPE)
-
-    declared_keys = F.when(spath == "", F.col("root_keys")).otherwise(F.element_at(maps.fields, spath))
-    dict_children = F.transform(F.map_entries(as_map), lambda e: F.struct(
-        child_path(e["key"]).alias("path"),
-        child_spath(e["key"]).alias("spath"),
-        F.coalesce(F.array_contains(declared_keys, e["key"]), F.lit(False)).alias("declared"),
-        e["value"].alias("v"),
-        F.lit(None).cast(VIOLATION_TYPE).alias("viol"),
-    ))
-    list_children = F.transform(as_array, lambda x, i: F.struct(
-        F.concat(path, F.lit("["), i.cast("string"), F.lit("]")).alias("path"),
-        F.concat(spath, F.lit("[]")).alias("spath"),
-        F.lit(True).alias("declared"),
-        x.alias("v"),
-        F.lit(None).cast(VIOLATION_TYPE).alias("viol"),
-    ))
-    expandable = pending & declared & ~is_null & type_ok
-    children = (F.when(expandable & (rtype == "dict"), dict_children.cast(f"array<{NODE_TYPE}>"))
-                .when(expandable & (rtype == "list"), list_children.cast(f"array<{NODE_TYPE}>"))
-                .otherwise(F.array().cast(f"array<{NODE_TYPE}>")))
-    is_root = spath == ""
-    finished = F.struct(path.alias("path"), spath.alias("spath"), declared.alias("declared"),
-                        F.when(is_root, v).alias("v"), viol.alias("viol")).cast(NODE_TYPE)
-    # A finished node is kept only if it found something, or if it is the document
-    # itself (which keeps its value); other valid nodes leave the chain at once.
-    kept = F.when((F.size(viol) > 0) | is_root, F.array(finished)).otherwise(F.array().cast(f"array<{NODE_TYPE}>"))
-    emitted = F.when(pending, F.concat(kept, children)).otherwise(F.array(node.cast(NODE_TYPE)))
-    others = [c for c in df.columns if c != "node"]
-    return df.select(*others, F.explode(emitted).alias("node"))
-
-
-def traverse(docs: DataFrame, keys: list[str], doc_col: str = "doc", root_keys: Column | None = None,
-             rule_sets: dict = RULE_SETS, document_errors: Column | None = None) -> DataFrame:
-    """Evaluated nodes: one row per document (``node.spath`` is empty; ``node.v`` is
-    the document) plus one per node with violations. See ``document_violations``."""
-    maps = RuleMaps(rule_sets)
-    if root_keys is None:
-        root_keys = F.array(F.col("section"))
-    root = F.struct(F.lit("").alias("path"), F.lit("").alias("spath"), F.lit(True).alias("declared"),
-                    F.col(doc_col).alias("v"),
-                    (document_errors if document_errors is not None else F.lit(None)).cast(VIOLATION_TYPE)
-                    .alias("viol")).cast(NODE_TYPE)
-    nodes = docs.select(*keys, root_keys.alias("root_keys"), root.alias("node"))
-    for _ in range(maps.depth + 1):
-        nodes = _step(nodes, maps)
-    return nodes.select(*keys, "node")
-
-
-def document_violations(docs: DataFrame, keys: list[str], doc_col: str = "doc",
-                        root_keys: Column | None = None, rule_sets: dict = RULE_SETS,
-                        document_errors: Column | None = None) -> DataFrame:
-    """Every rule violation of every document: keys, path, rule, message, check.
+def _is_root() -> Column:
+    return F.col("n.rule") == ""
+
+
+def _value_violations(book: RuleBook, used: set[str]) -> Column:
+    """The violations of the value ``n`` under its rule ``r``."""
+    n, r = F.col("n"), F.col("r")
+    path, value = n["path"], Value(n["kind"], n["text"])
+    none = F.array().cast(VIOLATION_TYPE)
+
+    def bound(rule: str, broken: Column, text: str) -> Column:
+        return F.when(broken, _viol(path, rule, F.concat(F.lit(text), r[rule].cast("string")), r["type"]))
+
+    def of_keys(keys: Column, rule: str, message: str, check: str | None) -> Column:
+        return F.transform(keys, lambda k: _viol(F.when(path == "", k).otherwise(F.concat(path, F.lit("."), k)),
+                                                 rule, F.lit(message), F.lit(check)))
+
+    # Of an integer wider than a decimal only the sign matters for bounds.
+    number = F.coalesce(value.text.try_cast("decimal(38,0)"), F.when(value.text.startswith("-"), F.lit(f"-{_LARGEST}"))
+                        .otherwise(F.lit(_LARGEST)).cast("decimal(38,0)"))
+    size = F.length(value.text)
+    declared = F.when(_is_root(), F.col("root_keys")).otherwise(r["fields"])
+    in_dict = F.concat(of_keys(F.array_except(n["keys"], declared), "unknown", "unknown field", None),
+                       of_keys(F.array_except(r["required_fields"], n["keys"]), "required", "required field", "required"))
+    found = (
+        F.when(n["kind"] == "null", F.array(_viol(path, "nullable", F.lit("null value not allowed"), r["type"])))
+        .when(~_has_type(r["type"], value, book, used),
+              F.array(_viol(path, "type", F.concat(F.lit("must be of "), r["type"], F.lit(" type")), r["type"])))
+        .when(n["kind"] == "dict", in_dict)
+        .when(_is_integer(value) & (r["min"].isNotNull() | r["max"].isNotNull()),
+              F.array_compact(F.array(bound("min", number < r["min"], "min value is "),
+                                      bound("max", number > r["max"], "max value is "))))
+        .when(_is_string(value) & (r["minlength"].isNotNull() | r["maxlength"].isNotNull()),
+              F.array_compact(F.array(bound("minlength", size < r["minlength"], "min length is "),
+                                      bound("maxlength", size > r["maxlength"], "max length is "))))
+        .otherwise(none))
+    checked = r.isNotNull() & (_is_root() | F.array_contains(F.col("root_keys"), r["top"]))
+    return F.when(checked, found.cast(VIOLATION_TYPE)).otherwise(none)
+
+
+def evaluate(docs: DataFrame, keys: list[str], root_keys: Column | None = None, book: RuleBook = DEFAULT_RULES,
+             document_errors: Column | None = None) -> DataFrame:
+    """(keys..., json, viol) for every value of every decoded document: the violations that it has.
+
+    The value that is the document itself also has the ``json`` of all. See
+    ``document_violations`` for the other arguments.
+    """
+    rules = flatten_rules(book.sections)
+    table = F.from_json(F.lit(json.dumps(rules)), f"map<string,{_RULE_TYPE}>")
+    errors = F.lit(None) if document_errors is None else document_errors
+    roots = F.array(F.col("section")) if root_keys is None else root_keys
+    values = docs.select(*keys, roots.alias("root_keys"), errors.cast(VIOLATION_TYPE).alias("errors"),
+                         F.explode("nodes").alias("n"))
+    ruled = values.select("*", F.element_at(table, F.col("n.rule")).alias("r"))
+    viol = F.when(F.col("errors").isNotNull(), F.col("errors")).otherwise(
+        _value_violations(book, {r["type"] for r in rules.values()}))
+    return ruled.select(*keys, F.when(_is_root(), F.col("n.text")).alias("json"), viol.alias("viol"))
+
+
+def document_violations(docs: DataFrame, keys: list[str], root_keys: Column | None = None,
+                        book: RuleBook = DEFAULT_RULES, document_errors: Column | None = None) -> DataFrame:
+    """Every rule violation of every decoded document: keys, path, rule, message, check.
 
     ``root_keys`` (an array column) names the keys allowed at the document root;
     by default the document's own ``section``. ``check`` is the failing field's
     declared type (for type, bound and length rows), which lets callers pick out
     the address, mask and vocabulary checks. ``document_errors`` (an array of
     ``struct<path, rule, message, check>``) reports a document-level error such
-    as a missing or undecodable document; such a document is not traversed, so
-    every document passes through one plan branch and is decoded once.
+    as a missing or undecodable document, which then is the only one of its document.
     """
-    nodes = traverse(docs, keys, doc_col, root_keys, rule_sets, document_errors)
-    return (
-        nodes.select(*keys, F.explode(F.col("node.viol")).alias("x"))
-        .select(*keys, "x.path", "x.rule", "x.message", "x.check")
-    )
+    found = evaluate(docs, keys, root_keys, book, document_errors)
+    return (found.select(*keys, F.explode("viol").alias("x"))
+            .select(*keys, "x.path", "x.rule", "x.message", "x.check"))
 
 
 def all_sections_root() -> Column:

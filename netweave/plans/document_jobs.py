@@ -2,7 +2,7 @@
 
 The checked documents are the inventory's (host, section) pairs joined to the
 current version of each section document. Validation reads each document once:
-one Arrow-batched YAML decode, then a fixed chain of explodes in the JVM.
+one Arrow-batched YAML decode, then one lookup per value in the JVM.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweave.operators import validate as V
-from netweave.operators.rules import SECTIONS
+from netweave.operators.rules import DEFAULT_RULES, SECTIONS, RuleBook
 from netweave.sources import intent as I
 from netweave.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def attach_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def checked_documents(spark: SparkSession, base_dir: str, section: str = "all") -> DataFrame:
-    """Attached pairs of one section (or all), decoded: adds status and doc."""
+    """Attached pairs of one section (or all), decoded: adds status and nodes."""
     if section != "all" and section not in SECTIONS:
         raise ValueError(f"unknown section {section!r}; expected one of {SECTIONS} or 'all'")
     pairs = attach_documents(spark, base_dir)
@@ -60,26 +60,12 @@ def document_error(has_document: Column, status: Column) -> Column:
             .when(status != "ok", one("parse_error", F.concat(F.lit("document cannot be decoded: "), status))))
 
 
-def evaluated_documents(checked: DataFrame) -> DataFrame:
-    """Per checked pair: its document (VARIANT) and its number of violations, in one pass.
-
-    Columns: host, section, doc, n_violations. Built from the validation
-    traversal, so a document is decoded and walked once whether the caller wants
-    its violations, its validity or its typed content.
-    """
-    nodes = V.traverse(checked, ["host", "section"],
-                       document_errors=document_error(F.col("has_document"), F.col("status")))
-    return nodes.groupBy("host", "section").agg(
-        F.get(F.collect_list(F.when(F.col("node.spath") == "", F.col("node.v"))), 0).alias("doc"),
-        F.sum(F.size("node.viol")).cast("bigint").alias("n_violations"))
-
-
-def violations_of(checked: DataFrame) -> DataFrame:
+def violations_of(checked: DataFrame, book: RuleBook = DEFAULT_RULES) -> DataFrame:
     """All violations of checked pairs: rule rows plus missing and undecodable documents.
 
     Columns: host, section, path, rule, message, check.
     """
-    return V.document_violations(checked, ["host", "section"],
+    return V.document_violations(checked, ["host", "section"], book=book,
                                  document_errors=document_error(F.col("has_document"), F.col("status")))
 
 
@@ -89,8 +75,8 @@ def validate_documents(spark: SparkSession, base_dir: str, section: str = "all")
 
 
 def _rule_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    checked = checked_documents(spark, base_dir).filter(F.col("status") == "ok")
-    return V.document_violations(checked, ["host", "section"])
+    """Violations of decoded documents. Those of whole documents have no type, bound, length or key rule."""
+    return violations_of(checked_documents(spark, base_dir))
 
 
 def type_violations(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs over typed intent: flattening, rendering, round trip and drift checks.
 
-Validity and typed content come from one pass: the validation traversal keeps
-each document's root node, and one ``groupBy(host)`` assembles the host's
-sections with their violation counts, so each document is decoded once.
+Validity and typed content come from one pass: validation keeps each document's
+JSON, and one ``groupBy(host)`` assembles the host's sections with their violation
+counts, so each document is decoded once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweave.functions.address import is_ipv4_text, ipv4_to_long, is_private_long
+from netweave.functions.yamldoc import document_json
 from netweave.operators import intent as IN
 from netweave.operators import validate as V
 from netweave.operators.audit import config_files_with_node
@@ -23,34 +24,31 @@ from netweave.sources import inventory as inv
 from netweave.sources.tables import read_table
 
 
-def host_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per host, for each section: whether it is listed, its document and its violation count.
+def host_documents(checked: DataFrame) -> DataFrame:
+    """Per host, for each section: whether it is listed, its document (JSON) and its violation count.
 
-    One decode and one validation traversal feed a single ``groupBy(host)``: the
-    traversal keeps each document's root node (holding the document) plus the
-    nodes with violations, so the shuffle carries each document once and only
-    the violating values besides.
+    One decode and one validation pass feed a single ``groupBy(host)``. Partial
+    aggregation leaves one row per document, so the shuffle carries each document once.
     """
-    checked = D.checked_documents(spark, base_dir).drop("text")
-    nodes = V.traverse(checked, ["host", "section"],
-                       document_errors=D.document_error(F.col("has_document"), F.col("status")))
+    values = V.evaluate(checked, ["host", "section"],
+                        document_errors=D.document_error(F.col("has_document"), F.col("status")))
     aggs = []
     for s in IN.SECTION_TYPES:
         in_s = F.col("section") == s
         aggs += [
             F.max(in_s).alias(f"{s}_listed"),
             # collect_list (at most one document per section) aggregates by hash, without sorting documents.
-            F.get(F.collect_list(F.when(in_s & (F.col("node.spath") == ""), F.col("node.v"))), 0).alias(f"{s}_doc"),
-            F.coalesce(F.sum(F.when(in_s, F.size("node.viol"))), F.lit(0)).alias(f"{s}_bad"),
+            F.get(F.collect_list(F.when(in_s, F.col("json"))), 0).alias(f"{s}_doc"),
+            F.coalesce(F.sum(F.when(in_s, F.size("viol"))), F.lit(0)).alias(f"{s}_bad"),
         ]
-    return nodes.groupBy("host").agg(*aggs)
+    return values.groupBy("host").agg(*aggs)
 
 
 def _typed(hosts: DataFrame) -> list:
     cols = []
     for s, t in IN.SECTION_TYPES.items():
         valid = F.col(f"{s}_listed") & (F.col(f"{s}_bad") == 0) & F.col(f"{s}_doc").isNotNull()
-        cols.append(F.when(valid, F.try_variant_get(F.col(f"{s}_doc"), f"$.{s}", t)).alias(s))
+        cols.append(F.when(valid, F.try_variant_get(F.try_parse_json(f"{s}_doc"), f"$.{s}", t)).alias(s))
     return cols
 
 
@@ -64,7 +62,7 @@ def _has_valid(hosts: DataFrame):
 
 def typed_intent(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per host with a valid document: typed interfaces, ospf and keychains."""
-    hosts = host_documents(spark, base_dir)
+    hosts = host_documents(D.checked_documents(spark, base_dir))
     return hosts.filter(_has_valid(hosts)).select("host", *_typed(hosts))
 
 
@@ -98,7 +96,7 @@ def render_keychains(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def render_fleet_configs(spark: SparkSession, base_dir: str, preamble: Sequence[str] = ()) -> DataFrame:
     """Whole configurations of hosts that list interfaces and whose sections all validate."""
-    hosts = host_documents(spark, base_dir)
+    hosts = host_documents(D.checked_documents(spark, base_dir))
     all_valid = F.lit(True)
     for s in IN.SECTION_TYPES:
         all_valid = all_valid & (F.col(f"{s}_bad") == 0)
@@ -146,29 +144,19 @@ def intent_snapshot_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dangling_key_chain_refs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interfaces whose OSPF key chain is not defined on the same host."""
-    intent = typed_intent(spark, base_dir)
-    chains = intent.select("host", F.explode("keychains.chainname").alias("key_chain")).filter(
-        F.col("key_chain").isNotNull())
-    refs = IN.intent_interfaces(intent).filter(F.col("key_chain").isNotNull())
-    return refs.join(chains.distinct(), ["host", "key_chain"], "left_anti").select("host", "idx", "name", "key_chain")
+    return IN.dangling_key_chains(typed_intent(spark, base_dir))
 
 
 def ospf_area_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interfaces whose OSPF area differs from the network statement's area for the same address."""
-    intent = typed_intent(spark, base_dir)
-    ifaces = IN.intent_interfaces(intent).filter(F.col("area").isNotNull() & F.col("ipv4").isNotNull())
-    nets = IN.intent_ospf_networks(intent).select(
-        "host", F.col("idx").alias("net_idx"), F.col("ip").alias("ipv4"), F.col("area").alias("net_area"))
-    return (ifaces.join(nets, ["host", "ipv4"])
-            .filter(F.col("area") != F.col("net_area"))
-            .select("host", "idx", "name", "ipv4", F.col("area").alias("interface_area"), "net_idx", "net_area"))
+    return IN.area_conflicts(typed_intent(spark, base_dir))
 
 
 def private_intent_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each strict IPv4 interface address of checked interfaces documents, private or not."""
-    checked = D.checked_documents(spark, base_dir, "interfaces").filter(F.col("status") == "ok")
-    elems = checked.select("host", F.posexplode(F.try_variant_get("doc", "$.interfaces", "array<variant>"))
-                           .alias("i", "e"))
+    doc = F.try_parse_json(document_json(F.col("nodes")))
+    elems = D.checked_documents(spark, base_dir, "interfaces").select(
+        "host", F.posexplode(F.try_variant_get(doc, "$.interfaces", "array<variant>")).alias("i", "e"))
     ipv4 = F.when(F.schema_of_variant(F.try_variant_get("e", "$.ipv4", "variant")) == "STRING",
                   F.try_variant_get("e", "$.ipv4", "string"))
     name = F.when(F.schema_of_variant(F.try_variant_get("e", "$.name", "variant")) == "STRING",

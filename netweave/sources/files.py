@@ -63,11 +63,11 @@ _HOST_FIELDS = ("site", "role", "type", "conf_sections")
 
 def _yaml_maps(spark: SparkSession, path: str) -> DataFrame:
     """Each file under ``path`` decoded to a ``map<string, variant>`` (one row per file)."""
-    from netweave.functions.yamldoc import decode_yaml
+    from netweave.functions.yamldoc import decode_yaml, document_json
 
     files = _whole_files(spark, path, "*")
     decoded = files.select(decode_yaml(F.col("value")).alias("d"))
-    return decoded.select(F.try_parse_json(F.col("d.json")).try_cast("map<string,variant>").alias("m")).filter(
+    return decoded.select(F.try_parse_json(document_json(F.col("d.nodes"))).try_cast("map<string,variant>").alias("m")).filter(
         F.col("m").isNotNull())
 
 

@@ -59,19 +59,31 @@ def device_documents(intent_files: DataFrame) -> DataFrame:
                        "landed_at", "text")
 
 
+#: Stored input for one decoding task.
+TASK_BYTES = 16 << 20
+
+
+def stored_bytes(df: DataFrame) -> int:
+    """Size of the files that a frame reads, as far as Spark knows it."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
+    return sum(size for size in sizes if size < 1 << 60)  # unknown sizes count as the largest number
+
+
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition rows over the session's shuffle parallelism before per-row heavy work.
+    """Hash-partition rows over many tasks before per-row heavy work.
 
     Current documents come out of a small aggregation that AQE may coalesce into
     a handful of partitions; the YAML decode and validation that follow are CPU
-    work per document, so they get an explicit, non-coalesced partition count.
+    work per document. So there are as many tasks as the session's shuffles have, and
+    more where the stored input is larger than ``TASK_BYTES`` for each.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(tasks, stored_bytes(df) // TASK_BYTES), *cols)
 
 
 def decode_documents(docs: DataFrame, text_col: str = "text", spread_by: list[str] | None = None) -> DataFrame:
-    """Add ``status`` (ok, unreadable, empty, invalid, not_mapping) and ``doc`` (VARIANT).
+    """Add ``status`` (ok, unreadable, empty, invalid, not_mapping) and ``nodes``, the document's values.
 
     With ``spread_by`` the documents are first spread over the cluster by those
     columns, so decoding and validation run in parallel however few partitions
@@ -79,12 +91,7 @@ def decode_documents(docs: DataFrame, text_col: str = "text", spread_by: list[st
     """
     if spread_by:
         docs = spread(docs, *spread_by)
-    decoded = docs.withColumn("_decoded", decode_yaml(F.col(text_col)))
-    return decoded.select(
-        *[c for c in docs.columns],
-        F.col("_decoded.status").alias("status"),
-        F.when(F.col("_decoded.status") == "ok", F.try_parse_json(F.col("_decoded.json"))).alias("doc"),
-    )
+    return docs.withColumn("_decoded", decode_yaml(F.col(text_col))).select(*docs.columns, "_decoded.*")
 
 
 def document_parse_errors(docs: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Runs that write their outputs, and values at the edges of what documents can hold."""
 
-from netweave.functions.yamldoc import WIDE_MARK, decode_text, well_formed
+from netweave.functions.yamldoc import decode_text, well_formed
 from netweave.plans import audit_jobs, check_jobs, inventory_jobs, lint_jobs
 from tests.conftest import rows_of
 
@@ -25,5 +25,5 @@ def test_streams_of_documents_are_valid_yaml():
 
 
 def test_wide_integers_are_carried_exactly():
-    assert decode_text(f"a: {2 ** 128}\n") == ("ok", f'{{"a":"{WIDE_MARK}{2 ** 128}"}}')
+    assert decode_text(f"a: {2 ** 128}\n") == ("ok", f'{{"a":"{2 ** 128}"}}')
     assert decode_text("a: 99\n") == ("ok", '{"a":99}')
