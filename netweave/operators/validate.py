@@ -150,7 +150,8 @@ def document_violations(docs: DataFrame, keys: list[str], root_keys: Column | No
     as a missing or undecodable document, which then is the only one of its document.
     """
     found = evaluate(docs, keys, root_keys, book, document_errors)
-    return (found.select(*keys, F.explode("viol").alias("x"))
+    # For a plain explode Spark infers a filter on its input, which evaluates all checks twice.
+    return (found.select(*keys, F.explode_outer("viol").alias("x")).where("x is not null")
             .select(*keys, "x.path", "x.rule", "x.message", "x.check"))
 
 
