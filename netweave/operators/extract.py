@@ -66,8 +66,11 @@ def _prefix_text(address: Column, mask: Column) -> Column:
     return F.concat(address, F.lit("/"), netmask_prefix_len(mask).cast("string"))
 
 
-def stanza_facts(stanza: Column) -> Column:
-    """Per-stanza facts: the last value of each property line, and its addresses."""
+def stanza_facts(stanza: Column, more: dict[str, str] | None = None) -> Column:
+    """Per-stanza facts: the last value of each property line, and its addresses.
+
+    ``more`` names further properties with the pattern whose first group is the value.
+    """
     addrs = _all(stanza, _ADDRESS, 1)
     masks = _all(stanza, _ADDRESS, 2)
     flags = _all(stanza, _ADDRESS, 3)
@@ -87,6 +90,7 @@ def stanza_facts(stanza: Column) -> Column:
         secondaries.alias("secondaries"),
         _last(_all(stanza, _SPEED)).try_cast("double").alias("speed"),
         _last(_all(stanza, _BANDWIDTH)).try_cast("double").alias("bandwidth"),
+        *(_last(_all(stanza, pattern)).alias(name) for name, pattern in (more or {}).items()),
     )
 
 
@@ -105,23 +109,26 @@ def primary_network(prefix: Column) -> Column:
     return F.when(prefix.isNotNull(), F.concat(long_to_ipv4(net_lo), F.lit("/"), length.cast("string")))
 
 
-def interface_stanzas(df: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
+def interface_stanzas(df: DataFrame, keys: list[str], text_col: str = "text",
+                      more: dict[str, str] | None = None) -> DataFrame:
     """One row per stanza: keys, stanza position and the stanza's facts (narrow)."""
     stanzas = F.regexp_extract_all(normalize_newlines(F.col(text_col)), F.lit(_STANZA), F.lit(0))
     return (
         df.select(*keys, F.posexplode(stanzas).alias("spos", "stanza"))
-        .select(*keys, "spos", stanza_facts(F.col("stanza")).alias("f"))
+        .select(*keys, "spos", stanza_facts(F.col("stanza"), more).alias("f"))
     )
 
 
-def extract_interfaces(df: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
+def extract_interfaces(df: DataFrame, keys: list[str], text_col: str = "text",
+                       more: dict[str, str] | None = None) -> DataFrame:
     """Configuration text → one row per (keys..., interface) with the nine properties.
 
     ``keys`` identify a file (for uploaded configurations: network, snapshot,
     upload_id, path and node). Repeated rows of a file are harmless: identical
-    stanzas collapse in the merge.
+    stanzas collapse in the merge. ``more`` adds a column for each further property of
+    ``stanza_facts``, null where no line has it.
     """
-    stanzas = interface_stanzas(df, keys, text_col)
+    stanzas = interface_stanzas(df, keys, text_col, more)
     merged = (
         stanzas.groupBy(*keys, F.col("f.name").alias("interface"))
         .agg(F.array_sort(F.collect_set(F.struct(F.col("spos"), F.col("f")))).alias("st"))
@@ -148,6 +155,7 @@ def extract_interfaces(df: DataFrame, keys: list[str], text_col: str = "text") -
         F.when(primary.isNotNull(), F.concat(F.array(primary), secondaries)).otherwise(secondaries).alias("all_prefixes"),
         speed.alias("speed"),
         bandwidth.alias("bandwidth"),
+        *(_last_present(facts(name)).alias(name) for name in more or {}),
     )
 
 

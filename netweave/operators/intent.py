@@ -9,6 +9,8 @@ makes the text, so a host's configuration never leaves the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -238,9 +240,16 @@ def extracted_facts(extracted: DataFrame, keys: list[str]) -> DataFrame:
     ).alias("other"))
 
 
-def fact_differences(intent: DataFrame, other: DataFrame, keys: list[str], other_name: str) -> DataFrame:
-    """Rows (keys, interface, field, intent_value, <other_name>) where the two sides differ."""
+def fact_differences(intent: DataFrame, other: DataFrame, keys: list[str], other_name: str,
+                     more: Sequence[Column] = ()) -> DataFrame:
+    """Rows (keys, interface, field, intent_value, <other_name>) where the two sides differ.
+
+    ``more`` are further columns over the joined sides, before the fields that agree leave.
+    """
     joined = intent.join(other, [*keys, "interface"], "full")
+    if more:
+        joined = joined.select(*keys, "interface", "intent", "other", *more)
+    names = [c for c in joined.columns if more and c not in (*keys, "interface", "intent", "other")]
     per_field = F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f"intent.{f}").alias("iv"), F.col(f"other.{f}").alias("ov"))
         for f in COMPARED_FIELDS
@@ -251,6 +260,6 @@ def fact_differences(intent: DataFrame, other: DataFrame, keys: list[str], other
         F.when(F.col("other").isNotNull(), F.lit("present")).alias("ov")))
     diffs = F.when(F.col("intent").isNull() | F.col("other").isNull(), presence).otherwise(
         F.filter(per_field, lambda d: ~d["iv"].eqNullSafe(d["ov"])))
-    return joined.select(*keys, "interface", F.explode(diffs).alias("d")).select(
+    return joined.select(*keys, "interface", *names, F.explode(diffs).alias("d")).select(
         *keys, "interface", F.col("d.field").alias("field"), F.col("d.iv").alias("intent_value"),
-        F.col("d.ov").alias(other_name))
+        F.col("d.ov").alias(other_name), *names)

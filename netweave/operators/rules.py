@@ -185,6 +185,21 @@ def read_rule_book(spark: SparkSession, rules: str, vocabularies: str,
     return RuleBook(sections, words, types or {}).checked()
 
 
+def write_rule_book(spark: SparkSession, book: RuleBook, folder: str) -> None:
+    """Write a rule book's rule sets and vocabularies as YAML files to edit: ``rules/S_schema.yml`` and ``vocabularies.yml``."""
+    import yaml
+
+    files = {f"rules/{section}_schema.yml": fields for section, fields in book.sections.items()}
+    files["vocabularies.yml"] = {VOCABULARY_NAMES.get(name, name): list(words) for name, words in book.vocabularies.items()}
+    for name, content in files.items():
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+        try:
+            out.write(bytearray(yaml.safe_dump(content, sort_keys=False, explicit_start=True).encode()))
+        finally:
+            out.close()
+
+
 def flatten_rules(rule_sets: dict = RULE_SETS) -> dict[str, dict]:
     """Rules by schema path: ``interfaces[].ospf_config.cost`` style keys.
 

@@ -138,9 +138,8 @@ def l3_analysis_run(spark: SparkSession, base_dir: str, output: str,
     Findings do not change the exit status, which is 0 whenever the run completes.
     """
     configs = _configs(spark, base_dir)
-    snapshots = cfg.store_config_snapshots(configs)
-    cfg.write_snapshots(snapshots, f"{output}/snapshots")
-    stored = spark.read.schema(snapshots.schema).parquet(f"{output}/snapshots")
+    cfg.write_snapshots(cfg.store_config_snapshots(configs), f"{output}/snapshots")
+    stored = cfg.read_snapshots(spark, f"{output}/snapshots")
     interfaces = audit.extract_config_interfaces(stored.select(
         "network", "snapshot", "upload_id", "path", "text"), current_only=False)
     findings = audit.policy_violations(interfaces.select(*audit.IDENTITY, *INTERFACE_PROPERTIES), policies)
@@ -159,6 +158,5 @@ def written_l3_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
 def written_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store the current snapshots, partitioned by network and snapshot, and return them from there."""
     output = run_folder(spark, "snapshots")
-    snapshots = store_config_snapshots(spark, base_dir)
-    cfg.write_snapshots(snapshots, output)
-    return spark.read.schema(snapshots.schema).parquet(output).select(snapshots.columns)
+    cfg.write_snapshots(store_config_snapshots(spark, base_dir), output)
+    return cfg.read_snapshots(spark, output)

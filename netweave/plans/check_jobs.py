@@ -1,10 +1,9 @@
 """Validation runs: check a section (or all), report per host, gate the fleet.
 
 ``check_run`` is the whole job: it reads the inventory without credentials and
-the current section documents, validates, and (given an output folder) writes
-the violations, the per-host report and the gate. The decoded documents are
-reused by all three outputs through a checkpoint in the shared checkpoint
-folder, so the YAML decode runs once per run even when three tables are written.
+the current section documents, validates, and writes the violations, the per-host
+report and the gate. The report is built from the written violations and the gate
+from the written report, so documents are decoded once and never stored.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import functions as F
 from netweave.operators.report import fleet_gate, validation_report
 from netweave.plans import document_jobs as D
 from netweave.session import run_folder
+from netweave.sources.intent import listed_sections
+from netweave.sources.tables import read_table
 
 
 def check_report(spark: SparkSession, base_dir: str, section: str = "all") -> DataFrame:
@@ -46,10 +47,11 @@ def fleet_gate_job(spark: SparkSession, base_dir: str, section: str = "all") ->
 
 def check_run(spark: SparkSession, base_dir: str, section: str, output: str) -> int:
     """Run a check end to end, write violations, report and gate; return the exit code."""
-    checked = D.checked_documents(spark, base_dir, section).drop("text").checkpoint()
-    violations = D.violations_of(checked).select(*D.VIOLATION_COLUMNS)
-    violations.write.mode("overwrite").parquet(f"{output}/violations")
-    report = validation_report(checked, violations)
+    D.validate_documents(spark, base_dir, section).write.mode("overwrite").parquet(f"{output}/violations")
+    pairs = listed_sections(read_table(spark, base_dir, "devices").select("host", "conf_sections"))
+    if section != "all":
+        pairs = pairs.where(F.col("section") == section)
+    report = validation_report(pairs, spark.read.parquet(f"{output}/violations"))
     report.write.mode("overwrite").parquet(f"{output}/report")
     gate = fleet_gate(spark.read.parquet(f"{output}/report"))
     gate.write.mode("overwrite").parquet(f"{output}/gate")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from netweave.functions.address import is_ipv4_text, ipv4_to_long, is_private_long
@@ -44,7 +44,8 @@ def host_documents(checked: DataFrame) -> DataFrame:
     return values.groupBy("host").agg(*aggs)
 
 
-def _typed(hosts: DataFrame) -> list:
+def typed_columns() -> list:
+    """The typed content of each section that is valid, over ``host_documents``."""
     cols = []
     for s, t in IN.SECTION_TYPES.items():
         valid = F.col(f"{s}_listed") & (F.col(f"{s}_bad") == 0) & F.col(f"{s}_doc").isNotNull()
@@ -52,7 +53,7 @@ def _typed(hosts: DataFrame) -> list:
     return cols
 
 
-def _has_valid(hosts: DataFrame):
+def _has_valid():
     cond = F.lit(False)
     for s in IN.SECTION_TYPES:
         cond = cond | F.coalesce(F.col(f"{s}_listed") & (F.col(f"{s}_bad") == 0) & F.col(f"{s}_doc").isNotNull(),
@@ -63,7 +64,7 @@ def _has_valid(hosts: DataFrame):
 def typed_intent(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per host with a valid document: typed interfaces, ospf and keychains."""
     hosts = host_documents(D.checked_documents(spark, base_dir))
-    return hosts.filter(_has_valid(hosts)).select("host", *_typed(hosts))
+    return hosts.filter(_has_valid()).select("host", *typed_columns())
 
 
 def intent_interfaces(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def render_fleet_configs(spark: SparkSession, base_dir: str, preamble: Sequence[
     for s in IN.SECTION_TYPES:
         all_valid = all_valid & (F.col(f"{s}_bad") == 0)
     eligible = hosts.filter(F.coalesce(F.col("interfaces_listed"), F.lit(False)) & all_valid)
-    intent = eligible.select("host", *_typed(eligible))
+    intent = eligible.select("host", *typed_columns())
     devices = read_table(spark, base_dir, "devices")
     domains = (inv.resolve_host_attributes(devices.select("host", "groups", "attrs"),
                                            read_table(spark, base_dir, "group_attrs"),
@@ -118,28 +119,51 @@ def render_round_trip_mismatches(spark: SparkSession, base_dir: str) -> DataFram
     return IN.fact_differences(intent, IN.extracted_facts(extracted, ["host"]), ["host"], "extracted_value")
 
 
-def intent_snapshot_drift(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Differences between each host's intended interfaces and its latest running configuration."""
+def latest_running_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(host, network, snapshot, upload_id, path) of each host's latest running configuration.
+
+    Of the current snapshots' files whose node is the lower-cased host: the latest upload's.
+    """
     configs = read_table(spark, base_dir, "device_configs")
-    files = config_files_with_node(configs, current_only=True).join(
+    files = config_files_with_node(configs, current_only=True).drop("text").join(
         cfg.current_uploads(configs).select("upload_id", "uploaded_at"), "upload_id")
     latest = (files.groupBy("node")
               .agg(F.max_by(F.struct("network", "snapshot", "upload_id", "path"),
                             F.struct("uploaded_at", "upload_id", "path")).alias("f"))
               .select("node", "f.*"))
     hosts = read_table(spark, base_dir, "devices").select("host", F.lower("host").alias("node"))
-    chosen = hosts.join(latest, "node")
-    running = (extract_interfaces(files.join(chosen.select("upload_id", "path"), ["upload_id", "path"], "left_semi"),
-                                  ["network", "snapshot", "upload_id", "path", "node"])
-               .join(chosen.select("host", "upload_id", "path"), ["upload_id", "path"]))
-    typed = typed_intent(spark, base_dir)
-    with_intent = typed.filter(F.col("interfaces").isNotNull()).select("host")
-    chosen = chosen.join(with_intent, "host", "left_semi")
-    intent = IN.intent_facts(IN.intent_interfaces(typed)).join(chosen.select("host"), "host", "left_semi")
-    other = IN.extracted_facts(running.join(with_intent, "host", "left_semi"), ["host"])
-    diffs = IN.fact_differences(intent, other, ["host"], "running_value")
-    return diffs.join(chosen.select("host", "network", "snapshot"), "host").select(
-        "host", "interface", "field", "intent_value", "running_value", "network", "snapshot")
+    return hosts.join(latest, "node").drop("node")
+
+
+def running_texts(spark: SparkSession, base_dir: str, latest: DataFrame) -> DataFrame:
+    """``latest_running_files`` with their text; a file that is listed twice comes once."""
+    texts = read_table(spark, base_dir, "device_configs").select("upload_id", "path", "text")
+    return latest.join(texts, ["upload_id", "path"]).dropDuplicates(["host"])
+
+
+def running_interfaces(texts: DataFrame) -> DataFrame:
+    """Extracted interfaces of ``running_texts``, by host."""
+    return extract_interfaces(texts, ["host", "network", "snapshot"])
+
+
+def interface_drift(interfaces: DataFrame, running: DataFrame, latest: DataFrame) -> DataFrame:
+    """Differences between intended interfaces and those running, for hosts that have both a file and intent."""
+    intent = IN.intent_facts(interfaces).join(latest.select("host", "network", "snapshot"), "host")
+    diffs = IN.fact_differences(
+        intent.select("host", "interface", "intent", F.struct("network", "snapshot").alias("file")),
+        IN.extracted_facts(running, ["host"]).join(latest.select(
+            "host", F.struct("network", "snapshot").alias("other_file")), "host"), ["host"], "running_value",
+        more=[F.coalesce("file", "other_file").alias("file"), F.max(F.col("intent").isNotNull()).over(
+            Window.partitionBy("host")).alias("has_intent")])
+    return diffs.where("has_intent").select(
+        "host", "interface", "field", "intent_value", "running_value", "file.network", "file.snapshot")
+
+
+def intent_snapshot_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Differences between each host's intended interfaces and its latest running configuration."""
+    latest = latest_running_files(spark, base_dir)
+    running = running_interfaces(running_texts(spark, base_dir, latest))
+    return interface_drift(intent_interfaces(spark, base_dir), running, latest)
 
 
 def dangling_key_chain_refs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -43,14 +43,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session (or the directory set with
-    ``SparkContext.setCheckpointDir``). Where neither is set, the session gets a folder in
-    its warehouse, which every executor can reach too.
+    ``SparkContext.setCheckpointDir``). Where neither is set, a session on one machine gets a
+    folder in its warehouse; on a cluster that could be a folder of one machine, so it is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

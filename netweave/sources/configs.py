@@ -7,10 +7,13 @@ the upload with the greatest ``uploaded_at`` (ties to the greater ``upload_id``)
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SNAPSHOT_KEY = ["network", "snapshot"]
+STORED_COLUMNS = ["network", "snapshot", "upload_id", "uploaded_at", "path", "node", "text"]
+STORED_SNAPSHOTS = ("uploaded_at timestamp, path string, node string, text string, "
+                    "network string, snapshot string, upload_id bigint")
 
 
 def normalize_newlines(text: Column) -> Column:
@@ -92,20 +95,26 @@ def store_config_snapshots(configs: DataFrame, current_only: bool = True) -> Dat
 
 
 def write_snapshots(snapshots: DataFrame, root: str) -> None:
-    """Write stored snapshots partitioned by network and snapshot.
+    """Write stored snapshots, each upload to a folder of its own below its network and snapshot.
 
-    Dynamic partition overwrite replaces only the (network, snapshot) folders that
-    the frame holds; all other snapshots stay as they are, and a rerun on the same
-    input writes the same files again. Rebalancing keeps a small snapshot in one file
-    and splits a large one over several tasks.
+    A newer upload of a snapshot does not touch the older one, so a stop during the write loses
+    nothing; ``read_snapshots`` picks the current one. A rerun on the same input writes the same
+    folders again. Rebalancing keeps a small snapshot in one file and splits a large one over
+    several tasks.
     """
-    (snapshots.hint("rebalance", *SNAPSHOT_KEY)
+    key = [*SNAPSHOT_KEY, "upload_id"]
+    (snapshots.hint("rebalance", *key)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*SNAPSHOT_KEY)
+     .partitionBy(*key)
      .parquet(root))
 
 
+def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """The files of the current upload of every stored snapshot."""
+    return current_config_files(spark.read.schema(STORED_SNAPSHOTS).parquet(root)).select(*STORED_COLUMNS)
+
+
 # DuckDB statement of ``store_config_snapshots`` (without the node column) over a ``device_configs`` view.
 CURRENT_SNAPSHOT_FILES_SQL = """
 WITH cur AS (
