@@ -41,6 +41,8 @@ ORDERS = 2
 COMMON_MOST = 1 << 18
 #: Prefix shingles that one bucket holds on average, for each order.
 BUCKET_TOKENS = 1_000_000
+#: Text that a task shingles at a time.
+PORTION = 3 << 20
 
 
 def _sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -63,12 +65,17 @@ def _sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return signs, np.searchsorted(of, np.arange(len(begins)))
 
 
+def _set_hash(signs: np.ndarray, begins: np.ndarray, seed: int) -> np.ndarray:
+    """A hash over each whole set."""
+    sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(signs, seed))])
+    return sums[begins[1:]] - sums[begins[:-1]]
+
+
 def _described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document's set size and two hashes over its whole set."""
-    for part in portions(batches):
+    for part in portions(batches, size=PORTION):
         signs, begins = _sets(Words(whole(part["text"]), lower=True))
-        sums = [np.concatenate([[np.uint64(0)], np.cumsum(mixed(signs, seed))]) for seed in (11, 12)]
-        one, two = (s[begins[1:]] - s[begins[:-1]] for s in sums)
+        one, two = (_set_hash(signs, begins, seed) for seed in (11, 12))
         yield pa.RecordBatch.from_arrays(
             [whole(part["doc_id"]), pa.array(np.diff(begins).astype(np.int64)),
              pa.array(one.view(np.int64)), pa.array(two.view(np.int64))], ["doc_id", "size", "one", "two"])
@@ -76,7 +83,7 @@ def _described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Shingles found in several documents of a portion, and in how many."""
-    for part in portions(batches):
+    for part in portions(batches, size=PORTION):
         tokens, counts = np.unique(_sets(Words(whole(part["text"]), lower=True))[0], return_counts=True)
         often = counts > 1
         yield pa.RecordBatch.from_arrays([pa.array(tokens[often].view(np.int64)), pa.array(counts[often])],
@@ -106,9 +113,9 @@ def _prefixes(percent: int, buckets: int, common: np.ndarray, ranks: np.ndarray)
     known[(common & np.uint64(low)).astype(np.int64)] = True
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches):
+        for part in portions(batches, size=PORTION):
             signs, begins = _sets(Words(whole(part["text"]), lower=True))
-            sizes = np.diff(begins)
+            sizes, sets = np.diff(begins), _set_hash(signs, begins, 11)
             level = np.zeros(len(signs), np.uint64)
             maybe = np.flatnonzero(known[(signs & np.uint64(low)).astype(np.int64)])
             if len(maybe):
@@ -134,25 +141,39 @@ def _prefixes(percent: int, buckets: int, common: np.ndarray, ranks: np.ndarray)
                 for a, b in zip(cuts, cuts[1:]):
                     docs, place = np.unique(of[a:b], return_inverse=True)
                     rows.append((turn, int(bucket[a]), _pack(keys[a:b]), _pack(place.astype(np.int32)),
-                                 _pack(at[a:b].astype(np.int32)), _pack(ids[docs]), _pack(sizes[docs])))
-                kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 5)
+                                 _pack(at[a:b].astype(np.int32)), _pack(ids[docs]), _pack(sizes[docs]),
+                                 _pack(sets[docs])))
+                kinds = (pa.int32(), pa.int64(), *[pa.binary()] * 6)
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)],
-                                                 ["turn", "bucket", "keys", "place", "at", "docs", "sizes"])
+                                                 ["turn", "bucket", "keys", "place", "at", "docs", "sizes", "sets"])
     return pack
 
 
-def _shared(percent: int):
-    """The prefix shingles of one bucket that several documents have, with the first of them."""
+def _repeated(keys: np.ndarray) -> np.ndarray:
+    """The positions of keys that occur several times, sorted by key."""
+    order = np.argsort(keys)
+    same = np.zeros(len(keys) + 1, bool)
+    same[1:-1] = keys[order[1:]] == keys[order[:-1]]
+    return order[same[:-1] | same[1:]]
+
+
+def _shared():
+    """The prefix shingles of one bucket that several different sets have, with the first of them.
+
+    Copies have the same set and so the same prefix: the least ``doc_id`` stands for all.
+    """
     def find(table: pa.Table) -> pa.Table:
         parts = [[_unpack(x, kind) for x in table[c].to_pylist()] for c, kind in
-                 (("keys", np.uint64), ("place", np.int32), ("at", np.int32), ("docs", np.int64), ("sizes", np.int64))]
+                 (("keys", np.uint64), ("place", np.int32), ("at", np.int32), ("docs", np.int64), ("sizes", np.int64),
+                  ("sets", np.uint64))]
         keys, at = np.concatenate(parts[0]), np.concatenate(parts[2]).astype(np.int64)
-        docs = np.concatenate([d[p] for d, p in zip(parts[3], parts[1])])
-        sizes = np.concatenate([s[p] for s, p in zip(parts[4], parts[1])])
-        order = np.argsort(keys)
-        same = np.zeros(len(keys) + 1, bool)
-        same[1:-1] = keys[order[1:]] == keys[order[:-1]]
-        order = order[same[:-1] | same[1:]]
+        docs, sizes, sets = (np.concatenate([x[p] for x, p in zip(part, parts[1])]) for part in parts[3:])
+        order = _repeated(keys)
+        order = order[np.lexsort((docs[order], sets[order], keys[order]))]
+        new = np.ones(len(order), bool)
+        new[1:] = (keys[order[1:]] != keys[order[:-1]]) | (sets[order[1:]] != sets[order[:-1]])
+        order = order[new]
+        order = order[_repeated(keys[order])]
         keys, at, docs, sizes = keys[order], at[order], docs[order], sizes[order]
         order = np.lexsort((docs, at, keys))
         keys, at, docs, sizes = keys[order], at[order], docs[order], sizes[order]
@@ -195,7 +216,10 @@ def _similar(percent: int):
     return verify
 
 
-def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The pairs that are similar. Only texts of documents in ``pairs`` (a stored table) are moved."""
+    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = rows.join(named, "doc_id", "left_semi")
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one"))
     two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two"))
     return (pairs.join(two, "b").join(one, "a").select("a", "b", "one", "two")
@@ -220,20 +244,16 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     order = np.argsort(values := common["token"].to_numpy().view(np.uint64))
     ranks = np.log2(common["documents"].to_numpy()[order] + 1.0).clip(1, 63).astype(np.uint64)
 
-    distinct = rows.join(chosen.where("chosen is not null").select(F.col("chosen").alias("doc_id")).distinct()
-                         .hint("shuffle_hash"), "doc_id", "left_semi")
-    packed = distinct.mapInArrow(
+    rows = rows.where("doc_id is not null")
+    packed = rows.mapInArrow(
         _prefixes(percent, buckets, values[order], ranks),
-        "turn int, bucket long, keys binary, place binary, at binary, docs binary, sizes binary")
+        "turn int, bucket long, keys binary, place binary, at binary, docs binary, sizes binary, sets binary")
     shared = stored(packed.groupBy("turn", "bucket").applyInArrow(
-        _shared(percent), "turn int, token long, doc_id long, at long, size long, "
+        _shared(), "turn int, token long, doc_id long, at long, size long, "
         "first_id long, first_at long, first_size long"), f"{folder}/shared")
-    texts = stored(distinct.join(shared.select("doc_id").distinct().hint("shuffle_hash"), "doc_id", "left_semi"),
-                   f"{folder}/texts")
-
-    near = _agreed(shared.where(_possible(percent, "at", "size", "first_at", "first_size"))
-                   .select("turn", F.col("doc_id").alias("a"), F.col("first_id").alias("b")))
-    links = stored(_links(near, texts, percent), f"{folder}/links")
+    near = stored(_agreed(shared.where(_possible(percent, "at", "size", "first_at", "first_size"))
+                          .select("turn", F.col("doc_id").alias("a"), F.col("first_id").alias("b"))), f"{folder}/near")
+    links = stored(_links(near, rows, percent), f"{folder}/links")
     groups = components(links)
 
     # What is left: members of one shingle's list that lie in different groups.
@@ -251,10 +271,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     rest = _agreed(open_lists.join(minor, ["turn", "token"]).where("component != other_component")
                    .where(_possible(percent, "at", "size", "other_at", "other_size"))
                    .select("turn", F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")))
-    late = _links(rest.join(near, ["a", "b"], "left_anti"), texts, percent)
-    final = components(links.union(stored(late, f"{folder}/late")))
-    # The result reads only the set sizes and the components, which are stored by themselves.
-    removed(spark, *(f"{folder}/{name}" for name in ("shared", "texts", "open")))
+    rest = stored(rest.join(near, ["a", "b"], "left_anti"), f"{folder}/rest")
+    # From here on only the pairs, the links and the set sizes are read.
+    removed(spark, *(f"{folder}/{name}" for name in ("shared", "open", "near")))
+    final = components(links.union(stored(_links(rest, rows, percent), f"{folder}/late")))
 
     sets = (chosen.join(final.withColumnRenamed("node", "chosen"), "chosen", "left")
             .select("size", "one", "two", F.coalesce("component", "chosen").alias("component_id")))
