@@ -60,9 +60,7 @@ def repaired_chats(spark: SparkSession, tables: str) -> DataFrame:
 def line_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents to keep, by base rules and by the share of content lines."""
     docs = read_table(spark, tables, "documents")
-    labels = read_table(spark, tables, "labels").select("doc_id", "quality")
-    model = line_labelling.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return line_labelling.judge(docs, model)
+    return line_labelling.judge(docs, line_labelling.fit(docs, read_table(spark, tables, "labels")))
 
 
 def document_likelihoods(spark: SparkSession, tables: str) -> DataFrame:

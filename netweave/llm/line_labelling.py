@@ -6,8 +6,11 @@ labels. Viterbi decoding finds the likeliest labels of a whole document, and the
 document is kept if content has at least ``CONTENT_SHARE`` of its words. Fixed base rules
 on length and repetition come first.
 
-The field is trained on up to ``TRAINING_DOCUMENTS`` labelled documents, whose lines all
-take the document's label. Everything else looks at whole texts.
+Only documents are labelled, so training first learns which lines tell good documents from
+bad ones, and labels each line by its own looks: a bad document can have lines of content, and
+a good one boilerplate. The field then learns from these labels and their order. It is trained
+on up to ``TRAINING_DOCUMENTS`` documents of each kind and up to ``TRAINING_LINES`` lines in a
+row of each, from anywhere in it. Everything else looks at whole texts.
 
 Defined results for odd rows: a null or empty text has no words and fails the base rules;
 null labels are not learned from, and without both kinds of labels every line is content.
@@ -17,6 +20,7 @@ Repeated rows are judged each; columns besides those named are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +31,7 @@ from netweave.llm.words import Words, mixed, portions, run_hashes, run_starts, w
 
 CONTENT_SHARE = 0.5
 TRAINING_DOCUMENTS = 3000
-#: Lines of a training document that are learned from.
+#: Lines in a row of a training document that are learned from.
 TRAINING_LINES = 64
 ROUNDS = 200
 
@@ -96,14 +100,22 @@ def train(documents: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
     sizes = np.minimum(np.diff(lines.offsets), TRAINING_LINES)
     wide, labels = sizes.max(initial=1), np.array([y for _, y in documents])
     x = np.zeros((len(sizes), wide, lines.features.shape[1]))
-    for i, n in enumerate(sizes):
-        x[i, :n] = lines.features[lines.offsets[i]:lines.offsets[i] + n]
+    spare = np.diff(lines.offsets) - sizes
+    starts = lines.offsets[:-1] + mixed(np.arange(len(sizes), dtype=np.uint64), 5) % (spare + 1).astype(np.uint64)
+    for i, (start, n) in enumerate(zip(starts.astype(np.int64), sizes)):
+        x[i, :n] = lines.features[start:start + n]
     live = np.arange(wide) < sizes[:, None]
-    truth = np.zeros((len(sizes), wide, 2))
-    truth[np.arange(len(sizes)), :, labels] = 1
-    truth *= live[..., None]
-    # Both kinds of documents weigh the same.
-    share = np.where(labels == 1, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9)) / sizes.sum()
+    by_looks, _ = _learned(x, live, np.repeat(labels[:, None], wide, 1), False)
+    return _learned(x, live, (x @ by_looks).argmax(axis=2), True)
+
+
+def _learned(x: np.ndarray, live: np.ndarray, labels: np.ndarray, in_order: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The weights that best explain the lines' ``labels``, with or without regard to their order."""
+    wide = x.shape[1]
+    truth = np.eye(2)[labels] * live[..., None]
+    # Both labels weigh the same: a document counts by the labels of its lines.
+    totals = np.maximum(truth.sum(axis=(0, 1)), 1)
+    share = (truth / totals).sum(axis=(1, 2)) / 2 / np.maximum(live.sum(axis=1), 1)
     weights, pairs = np.zeros((x.shape[2], 2)), np.zeros((2, 2))
     moments = [np.zeros_like(v) for v in (weights, weights, pairs, pairs)]
     for turn in range(1, ROUNDS + 1):
@@ -122,7 +134,7 @@ def train(documents: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
         both *= live[:, 1:, None, None]
         seen = truth[:, :-1, :, None] * truth[:, 1:, None, :]
         slopes = (np.einsum("itf,ity,i->fy", x, single - truth, share) + 1e-4 * weights,
-                  np.einsum("itab,i->ab", both - seen, share) + 1e-2 * pairs)
+                  (np.einsum("itab,i->ab", both - seen, share) + 1e-2 * pairs) * in_order)
         for value, slope, mean, square in zip((weights, pairs), slopes, moments[::2], moments[1::2]):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope ** 2 - square)
@@ -153,16 +165,18 @@ def content_lines(lines: Lines, model: tuple[np.ndarray, np.ndarray]) -> np.ndar
     return label == 1
 
 
-def fit(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
-    """The field learned from ``text`` and ``quality`` (1 good, 0 bad), or None without both kinds."""
-    known = labelled.where("text is not null and quality in (0, 1)").select("text", F.col("quality").cast("int"))
-    counts = {r[0]: r[1] for r in known.groupBy("quality").count().collect()}
-    if len(counts) < 2:
-        return None
-    share = F.element_at(F.create_map(*(F.lit(v) for k, n in counts.items() for v in (k, min(1 << 30, (1 << 29) * TRAINING_DOCUMENTS // n)))),
-                         F.col("quality"))
-    rows = (known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share).distinct()
-            .orderBy(F.xxhash64("text"), "quality").limit(2 * TRAINING_DOCUMENTS).collect())
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
+    """The field learned from the texts of documents that ``labels`` (doc_id, quality) calls good (1) or bad (0).
+
+    The sample is drawn from the labels, so only its texts leave their tasks. None without both kinds.
+    """
+    known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
+    order = F.xxhash64("doc_id")
+    drawn = reduce(DataFrame.unionByName, (
+        known.where(F.col("quality") == kind).orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS) for kind in (0, 1)))
+    # At most twice TRAINING_DOCUMENTS ids, whatever the tables' size.
+    rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+            .select("text", "quality").distinct().orderBy(F.xxhash64("text"), "quality").limit(2 * TRAINING_DOCUMENTS).collect())
     return train([(r[0], r[1]) for r in rows]) if len({r[1] for r in rows}) == 2 else None
 
 
