@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
@@ -33,7 +34,7 @@ PAGES, TREES, LEVELS = 500, 60, 3
 _INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small "
               "span strike strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_SILENT = set("script style head title template noscript svg iframe object textarea select".split())
+_SILENT = set("script style head title template noscript svg iframe object textarea select button".split())
 #: Elements that leave an open head open.
 _IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Which open elements a new one closes, up to the nearest of the second set.
@@ -64,6 +65,8 @@ class Page(HTMLParser):
         self.length, self.linked, self.stops, self.inner = [0], [0], [0], [0]
         self.runs: list[tuple[int, list[str]]] = [(0, [])]
         self.open: list[tuple[str, int]] = [("body", 0)]
+        #: How many elements of each name are open, so that no search goes through all for nothing.
+        self.count: Counter[str] = Counter()
         self.links = self.silent = 0
         self.feed(html)
         self.close()
@@ -76,6 +79,7 @@ class Page(HTMLParser):
 
     def _shut(self, place: int) -> None:
         for name, _ in self.open[place:]:
+            self.count[name] -= 1
             self.links -= name == "a"
             self.silent -= name in _SILENT
         block = any(name not in _INLINE for name, _ in self.open[place:])
@@ -104,9 +108,10 @@ class Page(HTMLParser):
             self.inner[node] += 1
             self.links += tag == "a"
             self.open.append((tag, node))
+            self.count[tag] += 1
             return
         closed, limit = _CLOSES.get(tag, ({"p"}, {"td", "th", "li", "div", "article", "section", "body"}))
-        for place in range(len(self.open) - 1, 0, -1):
+        for place in range(len(self.open) - 1, 0, -1) if any(self.count[c] for c in closed) else ():
             if self.open[place][0] in closed:
                 self._shut(place)
                 break
@@ -122,10 +127,11 @@ class Page(HTMLParser):
             counts.append(0)
         self.silent += tag in _SILENT
         self.open.append((tag, len(self.names) - 1))
+        self.count[tag] += 1
         self._border()
 
     def handle_endtag(self, tag: str) -> None:
-        for place in range(len(self.open) - 1, 0, -1):
+        for place in range(len(self.open) - 1, 0, -1) if self.count[tag] else ():
             if self.open[place][0] == tag:
                 self._shut(place)
                 return

@@ -4,6 +4,7 @@ import html
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -60,3 +61,19 @@ def test_choices_are_consistent_and_best():
         odds = rng.normal(size=8)
         legal = [c for c in itertools.product((0, 1), repeat=8) if all(c[i] <= c[p] for i, p in enumerate(parents) if i)]
         assert tuple(ext.consistent(parents, odds).astype(int)) == max(legal, key=lambda c: odds @ np.array(c))
+
+
+def test_buttons_give_no_text_and_unclosed_tags_no_delay(trees):
+    # Made-up pages.
+    prose = "<p>" + "Some words of prose, and more of them. " * 8
+    page = f"<body><nav><a href=x>Home</a></nav><article>{prose}<button class=b>Buy</button>{prose}</article></body>"
+    text = ext.main_texts([page], trees)[0]
+    assert "Buy" not in text and text.count("\n\n") == 1
+
+    def seconds(n):
+        begin = time.process_time()
+        ext.Page("<article>" + "<b>word</i> " * n)
+        return time.process_time() - begin
+
+    seconds(500)
+    assert seconds(32_000) < 20 * max(seconds(4_000), 0.005)

@@ -1,5 +1,7 @@
 """The whole corpus preparation on the smallest tables."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -20,3 +22,14 @@ def test_near_duplicates_without_or_with_repeated_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = [(r.doc_id, r.text.split()[0]) for r in corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()]
     assert sorted(kept, key=str) == [(1, "a0"), (None, "b0"), (None, "c0")]
+
+
+def test_columns_named_like_results_stay(spark, tables):
+    names = ["n_words", "n_removed", "kept_text", "score", "rejected", "lang_pred", "leaks", "runs", "_others"]
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id < 60")
+    docs = docs.select("*", *(F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names))
+    for name in ("language ID", "repeated passages", "benchmark leaks"):
+        left = dict(corpus_pipeline.STAGES)[name](spark, docs, tables)
+        assert left.columns == docs.columns
+        rows = left.collect()
+        assert rows and all(r[name] == f"{name}{r.doc_id}" for r in rows for name in names)
