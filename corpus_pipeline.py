@@ -18,11 +18,22 @@ from netweave.session import run_folder
 from netweave.sources.tables import read_table
 
 
+def _named(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that an operator uses, and all others in one, so that no name it adds can clash."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(F.lit(True).alias("_"), *others).alias("_others"))
+
+
+def _renamed(found: DataFrame, docs: DataFrame, *used: str) -> DataFrame:
+    """What an operator kept of ``_named`` documents, with the columns of ``docs``."""
+    return found.select(*(F.col(c if c in used else f"_others.`{c}`").alias(c) for c in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents whose language is told apart; ``lang`` becomes what was found."""
     model = language_id.fit(docs.select("text", "lang"))
-    found = language_id.identify(docs, model).where("not rejected")
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = language_id.identify(_named(docs, "text"), model).where("not rejected")
+    return _renamed(found.withColumn("lang", F.col("lang_pred")), docs, "text", "lang")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,14 +53,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Texts without passages that occurred earlier; documents of which nothing is left go."""
-    cut = substring_dedup.cut_repeated_passages(docs).where("text != ''")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    used = ("doc_id", "text")
+    cut = substring_dedup.cut_repeated_passages(_named(docs, *used)).where("text != ''")
+    return _renamed(cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)), docs, *used, "n_chars")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.find_leaks(docs, read_table(spark, tables, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    found = decontamination.find_leaks(_named(docs, "text"), read_table(spark, tables, "benchmark"))
+    return _renamed(found.where(F.size("leaks") == 0), docs, "text")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
