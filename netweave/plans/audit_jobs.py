@@ -7,12 +7,14 @@ every (network, snapshot): the upload with the greatest ``uploaded_at``.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from netweave.operators import audit
+from netweave.operators.anonymise import anonymised
 from netweave.operators.extract import INTERFACE_PROPERTIES
 from netweave.session import run_folder
 from netweave.sources import configs as cfg
@@ -160,3 +162,19 @@ def written_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
     output = run_folder(spark, "snapshots")
     cfg.write_snapshots(store_config_snapshots(spark, base_dir), output)
     return cfg.read_snapshots(spark, output)
+
+
+def anonymised_snapshots(spark: SparkSession, base_dir: str, key: str) -> DataFrame:
+    """The current snapshots without secrets and with other addresses, in the same subnets as before.
+
+    Copies made with one ``key`` fit together. The key stands in the query's plan, so keep plans as secret.
+    """
+    return store_config_snapshots(spark, base_dir).select(
+        "network", "snapshot", "path", "node", anonymised(F.col("text"), key).alias("text"))
+
+
+def written_anonymised_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write anonymised copies, with a new key that nobody keeps, to a folder apart from the stored snapshots."""
+    output = run_folder(spark, "anonymised-snapshots")
+    anonymised_snapshots(spark, base_dir, secrets.token_hex(32)).write.parquet(output)
+    return spark.read.parquet(output)
