@@ -35,10 +35,10 @@ TERMINAL_LINES = ["line con 0", " logging synchronous", "line vty 0 4", " transp
 
 # ---- flattening -------------------------------------------------------------------
 
-def intent_interfaces(intent: DataFrame) -> DataFrame:
+def intent_interfaces(intent: DataFrame, keys: Sequence[str] = ("host",)) -> DataFrame:
     x = F.col("x")
-    return intent.select("host", F.posexplode("interfaces").alias("idx", "x")).select(
-        "host", F.col("idx").cast("int").alias("idx"), x["name"].alias("name"), x["ipv4"].alias("ipv4"),
+    return intent.select(*keys, F.posexplode("interfaces").alias("idx", "x")).select(
+        *keys, F.col("idx").cast("int").alias("idx"), x["name"].alias("name"), x["ipv4"].alias("ipv4"),
         x["mask"].alias("mask"), x["mtu"].alias("mtu"), x["description"].alias("description"),
         x["enabled"].alias("enabled"), x["ospf_config"]["area"].alias("area"),
         x["ospf_config"]["net_type"].alias("net_type"), x["ospf_config"]["cost"].alias("cost"),
@@ -216,10 +216,10 @@ def mask_prefix_len(mask: Column) -> Column:
 COMPARED_FIELDS = ["address", "mtu", "admin_up", "description"]
 
 
-def intent_facts(interfaces: DataFrame) -> DataFrame:
-    """Intent side of a comparison: one row per (host, interface); the last element of a name wins."""
+def intent_facts(interfaces: DataFrame, keys: Sequence[str] = ("host",)) -> DataFrame:
+    """Intent side of a comparison: one row per (keys, interface); the last element of a name wins."""
     facts = interfaces.select(
-        "host", F.regexp_replace("name", " ", "").alias("interface"), "idx",
+        *keys, F.regexp_replace("name", " ", "").alias("interface"), "idx",
         F.struct(
             F.when(F.col("ipv4").isNotNull(),
                    F.concat_ws("/", F.col("ipv4"), mask_prefix_len(F.col("mask")).cast("string"))).alias("address"),
@@ -228,7 +228,7 @@ def intent_facts(interfaces: DataFrame) -> DataFrame:
             F.col("description").alias("description"),
         ).alias("f"))
     return (facts.filter(F.col("interface").isNotNull())
-            .groupBy("host", "interface").agg(F.max_by("f", "idx").alias("intent")))
+            .groupBy(*keys, "interface").agg(F.max_by("f", "idx").alias("intent")))
 
 
 def extracted_facts(extracted: DataFrame, keys: list[str]) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweave.operators import audit, deployment, intent as IN, network
+from netweave.operators import audit, deployment, history, intent as IN, network
 from netweave.operators import validate as V
 from netweave.operators.extract import extract_interfaces
 from netweave.operators.rules import DEFAULT_RULES, RuleBook
@@ -103,34 +103,31 @@ def written_deployment_diff(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- history of the documents --------------------------------------------------------------
 
+VERSION = ["host", "section", "modified_at"]
+
+
+def version_values(spark: SparkSession, base_dir: str, book: RuleBook = DEFAULT_RULES, section: str | None = None) -> DataFrame:
+    """Every value of every version of the listed documents (of one section, if named) with its violations."""
+    listed = docs.listed_sections(read_table(spark, base_dir, "devices").select("host", "conf_sections"))
+    if section:
+        listed = listed.where(F.col("section") == section)
+    versions = docs.latest_by(docs.section_files(read_table(spark, base_dir, "intent_files")), VERSION, ["text"])
+    decoded = docs.decode_documents(versions.join(listed, ["host", "section"], "left_semi"), spread_by=VERSION)
+    return V.evaluate(decoded, VERSION, book=book, document_errors=D.document_error(F.lit(True), F.col("status")))
+
+
 def validated_versions(spark: SparkSession, base_dir: str, book: RuleBook = DEFAULT_RULES) -> DataFrame:
     """(host, section, modified_at, rules) for every version of every listed document; valid ones have no rules."""
-    key = ["host", "section", "modified_at"]
-    listed = docs.listed_sections(read_table(spark, base_dir, "devices").select("host", "conf_sections"))
-    versions = docs.latest_by(docs.section_files(read_table(spark, base_dir, "intent_files")), key, ["text"])
-    decoded = docs.decode_documents(versions.join(listed, ["host", "section"], "left_semi"), spread_by=key)
-    values = V.evaluate(decoded, key, book=book, document_errors=D.document_error(F.lit(True), F.col("status")))
     names = F.when(F.size("viol") > 0, F.transform("viol", lambda v: v["rule"]))
-    return values.groupBy(*key).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set(names)))).alias("rules"))
+    return version_values(spark, base_dir, book).groupBy(*VERSION).agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(names)))).alias("rules"))
 
 
 def invalid_periods(versions: DataFrame) -> DataFrame:
-    """One row per unbroken run of invalid versions of a document.
-
-    A run is known by the valid version that ends it. That one is looked for among the versions
-    of the same hour and, failing that, among the first valid versions of later hours, so a
-    document that is rewritten all the time is not ordered in one task.
-    """
+    """One row per unbroken run of invalid versions of a document, known by the valid version that ends it."""
     key = ["host", "section"]
-    rows = versions.withColumn("hour", F.date_trunc("hour", "modified_at"))
-    valid_at = F.when(F.size("rules") == 0, F.col("modified_at"))
-    later = Window.partitionBy(*key).orderBy("hour").rowsBetween(1, Window.unboundedFollowing)
-    hours = rows.groupBy(*key, "hour").agg(F.min(valid_at).alias("valid")).select(
-        *key, "hour", F.min("valid").over(later).alias("valid_later"))
-    within = Window.partitionBy(*key, "hour").orderBy("modified_at").rowsBetween(1, Window.unboundedFollowing)
-    ended = F.coalesce(F.col("valid_here"), F.col("valid_later"))
-    return (rows.withColumn("valid_here", F.min(valid_at).over(within)).where(F.size("rules") > 0)
-            .join(hours, [*key, "hour"]).groupBy(*key, ended.alias("ended_at"))
+    return (history.with_next(versions, key, "modified_at", F.size("rules") == 0, "ended_at").where(F.size("rules") > 0)
+            .groupBy(*key, "ended_at")
             .agg(F.min("modified_at").alias("started_at"), F.count(F.lit(1)).alias("n_versions"),
                  F.array_sort(F.array_distinct(F.flatten(F.collect_set("rules")))).alias("rules"))
             .select(*key, "started_at", "ended_at", "n_versions", "rules"))
@@ -138,11 +135,43 @@ def invalid_periods(versions: DataFrame) -> DataFrame:
 
 def document_invalid_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     """From when to when each document was invalid, and by which rules."""
-    key = ["host", "section", "modified_at"]
     versions = validated_versions(spark, base_dir)
     folder = run_folder(spark, "document-versions")
     versions.write.parquet(folder)  # read twice below; holds rule names only
-    return invalid_periods(spark.read.schema(versions.schema).parquet(folder).select(*key, "rules"))
+    return invalid_periods(spark.read.schema(versions.schema).parquet(folder).select(*VERSION, "rules"))
+
+
+def intent_rollout_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each change of the intended interfaces was first seen running, if it was before the next change.
+
+    All uploads count, also replaced ones. Documents are decoded once and configurations
+    extracted once; both results are stored, as the steps read them several times.
+    """
+    folder = run_folder(spark, "rollout-times")
+
+    def stored(frame: DataFrame, name: str) -> DataFrame:
+        frame.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
+
+    document = F.get(F.collect_list("json"), 0)
+    interfaces = F.try_variant_get(F.try_parse_json("json"), "$.interfaces", IN.SECTION_TYPES["interfaces"])
+    versions = stored(version_values(spark, base_dir, section="interfaces").groupBy("host", F.col("modified_at").alias("at"))
+                      .agg(document.alias("json"), F.sum(F.size("viol")).alias("n_violations")).where("n_violations = 0")
+                      .select("host", "at", interfaces.alias("interfaces")), "versions")
+    keys = ["host", "at"]
+    changes = stored(history.with_superseded(history.interface_changes(
+        versions.select(*keys), IN.intent_facts(IN.intent_interfaces(versions, keys), keys))), "changes")
+
+    configs = read_table(spark, base_dir, "device_configs")
+    hosts = changes.select("host", F.lower("host").alias("node")).distinct()
+    named = audit.config_files_with_node(configs, current_only=False)
+    # Of several files with one node in an upload, the one with the greatest path speaks for it.
+    chosen = stored(named.groupBy("upload_id", "node").agg(F.max("path").alias("path")).join(hosts, "node"), "files")
+    uploads = configs.groupBy("upload_id").agg(F.min("uploaded_at").alias("at"))
+    texts = configs.select("upload_id", "path", "text").join(chosen.select("upload_id", "path", "host"), ["upload_id", "path"])
+    running = stored(IN.extracted_facts(extract_interfaces(texts, ["host", "upload_id"]), ["host", "upload_id"]), "running")
+    seen = history.running_states(changes, chosen.join(uploads, "upload_id").select("host", "upload_id", "at"), running)
+    return history.with_deployed(changes, stored(seen, "seen"))
 
 
 # ---- trying out rules ------------------------------------------------------------------------
