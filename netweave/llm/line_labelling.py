@@ -94,16 +94,22 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.squeeze(top, axis) + np.log(np.exp(x - top).sum(axis=axis))
 
 
-def train(documents: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Weights by feature and label, and of label pairs, from (text, label) with label 1 for content."""
-    lines = Lines(pa.array([t for t, _ in documents], pa.string()))
-    sizes = np.minimum(np.diff(lines.offsets), TRAINING_LINES)
-    wide, labels = sizes.max(initial=1), np.array([y for _, y in documents])
-    x = np.zeros((len(sizes), wide, lines.features.shape[1]))
-    spare = np.diff(lines.offsets) - sizes
-    starts = lines.offsets[:-1] + mixed(np.arange(len(sizes), dtype=np.uint64), 5) % (spare + 1).astype(np.uint64)
-    for i, (start, n) in enumerate(zip(starts.astype(np.int64), sizes)):
-        x[i, :n] = lines.features[start:start + n]
+def excerpts(lines: Lines) -> list[np.ndarray]:
+    """Of each text the features of up to ``TRAINING_LINES`` lines in a row, from anywhere in it."""
+    sizes = np.diff(lines.offsets)
+    spare = np.maximum(sizes - TRAINING_LINES, 0)
+    place = mixed(lines.n_words.astype(np.uint64) ^ mixed(lines.word_chars.astype(np.uint64)), 5)
+    starts = lines.offsets[:-1] + (place % (spare + 1).astype(np.uint64)).astype(np.int64)
+    return [lines.features[start:start + n].astype(np.float32) for start, n in zip(starts, sizes - spare)]
+
+
+def train(samples: list[np.ndarray], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights by feature and label, and of label pairs, from documents' ``excerpts`` with label 1 for good ones."""
+    sizes = np.array([len(s) for s in samples])
+    wide = sizes.max(initial=1)
+    x = np.zeros((len(sizes), wide, samples[0].shape[1]))
+    for i, sample in enumerate(samples):
+        x[i, :len(sample)] = sample
     live = np.arange(wide) < sizes[:, None]
     by_looks, _ = _learned(x, live, np.repeat(labels[:, None], wide, 1), False)
     return _learned(x, live, (x @ by_looks).argmax(axis=2), True)
@@ -165,19 +171,33 @@ def content_lines(lines: Lines, model: tuple[np.ndarray, np.ndarray]) -> np.ndar
     return label == 1
 
 
+def _described(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The excerpt of each document in place of its text."""
+    for part in portions(batches):
+        found = [e.tobytes() for e in excerpts(Lines(whole(part["text"])))]
+        yield pa.RecordBatch.from_arrays([whole(part["hash"]), whole(part["quality"]), pa.array(found, pa.binary())],
+                                         ["hash", "quality", "excerpt"])
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray] | None:
     """The field learned from the texts of documents that ``labels`` (doc_id, quality) calls good (1) or bad (0).
 
-    The sample is drawn from the labels, so only its texts leave their tasks. None without both kinds.
+    The sample is drawn from the labels, and only features of its excerpts leave their tasks. None without both kinds.
     """
     known = labels.where("quality in (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality")).distinct()
     order = F.xxhash64("doc_id")
     drawn = reduce(DataFrame.unionByName, (
         known.where(F.col("quality") == kind).orderBy(order, "doc_id").limit(TRAINING_DOCUMENTS) for kind in (0, 1)))
     # At most twice TRAINING_DOCUMENTS ids, whatever the tables' size.
-    rows = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
-            .select("text", "quality").distinct().orderBy(F.xxhash64("text"), "quality").limit(2 * TRAINING_DOCUMENTS).collect())
-    return train([(r[0], r[1]) for r in rows]) if len({r[1] for r in rows}) == 2 else None
+    texts = (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn), "doc_id")
+             .select(F.xxhash64("text").alias("hash"), "quality", "text"))
+    rows = (texts.mapInArrow(_described, "hash long, quality int, excerpt binary").distinct()
+            .orderBy("hash", "quality").limit(2 * TRAINING_DOCUMENTS).toArrow())
+    kinds = rows["quality"].to_numpy()
+    if len(np.unique(kinds)) < 2:
+        return None
+    width = Lines(pa.array([""])).features.shape[1]
+    return train([np.frombuffer(e.as_py(), np.float32).reshape(-1, width) for e in rows["excerpt"]], kinds)
 
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -55,7 +55,8 @@ def test_prose_and_boilerplate_in_one_text(tables):
     docs = pd.read_parquet(f"{tables}/documents.parquet").merge(pd.read_parquet(f"{tables}/labels.parquet"), on="doc_id")
     docs = docs[docs["text"].str.len() > 200].sort_values("doc_id")
     held_out = docs["doc_id"] % 4 == 3
-    model = lab.train(list(zip(docs[~held_out]["text"], docs[~held_out]["quality"])))
+    known = docs[~held_out]
+    model = lab.train(lab.excerpts(lab.Lines(pa.array(known["text"]))), known["quality"].to_numpy())
     good, bad = (docs[held_out & (docs["quality"] == q)]["text"].tolist() for q in (1, 0))
     right = []
     for before, junk, after in zip(good, bad, good[::-1]):
