@@ -106,7 +106,7 @@ def primary_network(prefix: Column) -> Column:
     address = ipv4_to_long(F.substring_index(prefix, "/", 1))
     length = F.substring_index(prefix, "/", -1).try_cast("int")
     net_lo, _ = network_bounds(address, length)
-    return F.when(prefix.isNotNull(), F.concat(long_to_ipv4(net_lo), F.lit("/"), length.cast("string")))
+    return F.concat(long_to_ipv4(net_lo), F.lit("/"), length.cast("string"))  # null if the prefix is
 
 
 def interface_stanzas(df: DataFrame, keys: list[str], text_col: str = "text",
@@ -134,28 +134,29 @@ def extract_interfaces(df: DataFrame, keys: list[str], text_col: str = "text",
         .agg(F.array_sort(F.collect_set(F.struct(F.col("spos"), F.col("f")))).alias("st"))
     )
 
-    def facts(field: str) -> Column:
-        return F.transform(F.col("st"), lambda s: s["f"][field])
-
-    state = _last_present(facts("state"))
-    admin_up = F.coalesce(state != F.lit("shutdown"), F.lit(True))
-    primary = _last_present(facts("primary"))
-    secondaries = F.flatten(facts("secondaries"))
-    speed = F.coalesce(_last_present(facts("speed")) * F.lit(1e6), default_speed(F.col("interface")))
-    bandwidth = F.coalesce(_last_present(facts("bandwidth")) * F.lit(1e3), speed)
-    return merged.select(
+    def given(field: str) -> Column:
+        return _last_present(F.transform(F.col("st"), lambda s: s["f"][field])).alias(f"_{field}")
+
+    # A value that several columns need has a column of its own first, so it is worked out once.
+    values = merged.select(
+        *keys, "interface", *(given(c) for c in ("state", "description", "mtu", "primary", "speed", "bandwidth", *(more or {}))),
+        F.flatten(F.transform(F.col("st"), lambda s: s["f"]["secondaries"])).alias("_secondaries"))
+    primary, secondaries = F.col("_primary"), F.col("_secondaries")
+    admin_up = F.coalesce(F.col("_state") != F.lit("shutdown"), F.lit(True))
+    speed = F.coalesce(F.col("_speed") * F.lit(1e6), default_speed(F.col("interface")))
+    return values.select(
         *keys,
         "interface",
         admin_up.alias("active"),
         admin_up.alias("admin_up"),
-        _last_present(facts("description")).alias("description"),
-        F.coalesce(_last_present(facts("mtu")), F.lit(DEFAULT_MTU).cast("bigint")).alias("mtu"),
+        F.col("_description").alias("description"),
+        F.coalesce("_mtu", F.lit(DEFAULT_MTU).cast("bigint")).alias("mtu"),
         primary.alias("primary_address"),
         primary_network(primary).alias("primary_network"),
         F.when(primary.isNotNull(), F.concat(F.array(primary), secondaries)).otherwise(secondaries).alias("all_prefixes"),
         speed.alias("speed"),
-        bandwidth.alias("bandwidth"),
-        *(_last_present(facts(name)).alias(name) for name in more or {}),
+        F.coalesce(F.col("_bandwidth") * F.lit(1e3), speed).alias("bandwidth"),
+        *(F.col(f"_{name}").alias(name) for name in more or {}),
     )
 
 

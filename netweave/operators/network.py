@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from netweave.functions.address import long_to_ipv4
-from netweave.operators.extract import primary_network
+from netweave.functions.address import long_to_ipv4, network_bounds, prefix_address_long, prefix_length
 
 # ---- changes from snapshot to snapshot ------------------------------------------------
 
@@ -61,37 +60,55 @@ def interface_changes(interfaces: DataFrame, sequence: DataFrame) -> DataFrame:
 
 # ---- address plan ---------------------------------------------------------------------
 
+def held_addresses(interfaces: DataFrame) -> DataFrame:
+    """One row per address of every interface, with the first address (``lo``) and ``length`` of its subnet."""
+    held = interfaces.select("network", "snapshot", "node", "path", "interface", F.explode("all_prefixes").alias("prefix"))
+    held = held.select("network", "snapshot", "node", "path", "interface", F.substring_index("prefix", "/", 1).alias("address"),
+                       prefix_address_long(F.col("prefix")).alias("number"), prefix_length(F.col("prefix")).alias("length"))
+    return held.select("network", "snapshot", "node", "path", "interface", "address",
+                       network_bounds(F.col("number"), F.col("length"))[0].alias("lo"), "length")
+
+
 def subnet_plan(interfaces: DataFrame) -> DataFrame:
-    """Every subnet of each (network, snapshot): who is attached, duplicate addresses, the subnet around it.
+    """Every subnet of each (network, snapshot): who is attached, duplicate addresses, the subnet around it."""
+    return plan_of_addresses(held_addresses(interfaces))
+
+
+def plan_of_addresses(held: DataFrame) -> DataFrame:
+    """``subnet_plan`` from the rows of ``held_addresses``, which are read several times.
 
-    A subnet looks for the one that encloses it among its own shorter prefixes, of which
-    there are 32 at most, with an equality join.
+    A subnet looks for the one that encloses it with an equality join, among its own prefixes
+    of the shorter lengths that its snapshot uses; there are 32 at most.
     """
     key = ["network", "snapshot"]
-    held = interfaces.select(*key, "node", F.struct("path", "interface").alias("interface"),
-                             F.explode("all_prefixes").alias("prefix")).select(
-        *key, "node", "interface", F.substring_index("prefix", "/", 1).alias("address"),
-        primary_network(F.col("prefix")).alias("subnet"))
-    plan = held.groupBy(*key, "subnet").agg(
-        F.count_distinct("node").alias("n_nodes"), F.count_distinct("interface").alias("n_interfaces"),
+    subnet = [*key, "lo", "length"]
+    interface = F.struct("path", "interface")
+    plan = held.groupBy(*subnet).agg(
+        F.count_distinct("node").alias("n_nodes"), F.count_distinct(interface).alias("n_interfaces"),
         F.count_distinct("address").alias("n_addresses"))
 
     # Two interfaces hold an address if the least and the greatest differ.
-    shared = (held.groupBy(*key, "address").agg(F.min("interface").alias("a"), F.max("interface").alias("b"),
-                                                F.collect_set("subnet").alias("subnets"))
-              .where("a != b").select(*key, "address", F.explode("subnets").alias("subnet"))
-              .groupBy(*key, "subnet").agg(F.array_sort(F.collect_list("address")).alias("duplicates")))
-
-    length = F.substring_index("subnet", "/", -1).cast("int")
-    around = plan.where(length > 0).select(*key, "subnet", F.explode(F.sequence(F.lit(0), length - 1)).alias("shorter"))
-    around = around.select(*key, "subnet", "shorter", primary_network(
-        F.concat(F.substring_index("subnet", "/", 1), F.lit("/"), F.col("shorter").cast("string"))).alias("outer"))
-    enclosing = (around.join(plan.select(*key, F.col("subnet").alias("outer")), [*key, "outer"])
-                 .groupBy(*key, "subnet").agg(F.max_by("outer", "shorter").alias("enclosing_subnet")))
-    return (plan.join(shared, [*key, "subnet"], "left").join(enclosing, [*key, "subnet"], "left")
-            .select(*key, "subnet", "n_nodes", "n_interfaces", "n_addresses",
+    shared = (held.groupBy(*key, "address").agg(F.min(interface).alias("a"), F.max(interface).alias("b"),
+                                                F.collect_set(F.struct("lo", "length")).alias("subnets"))
+              .where("a != b").select(*key, "address", F.inline("subnets"))
+              .groupBy(*subnet).agg(F.array_sort(F.collect_list("address")).alias("duplicates")))
+
+    known = held.select(*subnet).distinct()
+    lengths = known.groupBy(*key).agg(F.collect_set("length").alias("lengths"))
+    around = (known.join(lengths, key)
+              .select(*subnet, F.explode(F.filter("lengths", lambda n: n < F.col("length"))).alias("shorter"))
+              .select(*subnet, "shorter", network_bounds(F.col("lo"), F.col("shorter"))[0].alias("outer")))
+    enclosing = (around.join(known.select(*key, F.col("lo").alias("outer"), F.col("length").alias("shorter")),
+                             [*key, "outer", "shorter"])
+                 .groupBy(*subnet).agg(F.max("shorter").alias("shorter")))
+
+    def text(lo: Column, length: Column) -> Column:
+        return F.concat(long_to_ipv4(lo), F.lit("/"), length.cast("string"))
+
+    return (plan.join(shared, subnet, "left").join(enclosing, subnet, "left")
+            .select(*key, text(F.col("lo"), F.col("length")).alias("subnet"), "n_nodes", "n_interfaces", "n_addresses",
                     F.coalesce("duplicates", F.array().cast("array<string>")).alias("duplicate_addresses"),
-                    "enclosing_subnet"))
+                    text(network_bounds(F.col("lo"), F.col("shorter"))[0], F.col("shorter")).alias("enclosing_subnet")))
 
 
 # ---- OSPF links -----------------------------------------------------------------------

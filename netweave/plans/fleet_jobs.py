@@ -202,8 +202,14 @@ def snapshot_interface_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def network_subnet_plan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The address plan in use in every current snapshot."""
-    return network.subnet_plan(audit.current_interfaces(read_table(spark, base_dir, "device_configs")))
+    """The address plan in use in every current snapshot.
+
+    Configurations are extracted once; the addresses found are stored, as the plan reads them several times.
+    """
+    held = network.held_addresses(audit.current_interfaces(read_table(spark, base_dir, "device_configs")))
+    folder = run_folder(spark, "held-addresses")
+    held.write.parquet(folder)
+    return network.plan_of_addresses(spark.read.schema(held.schema).parquet(folder))
 
 
 def ospf_link_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -118,6 +118,11 @@ def test_subnet_plan_matches_ipaddress(spark):
                                              str(max(around, key=lambda o: o.prefixlen)) if around else None)
 
 
+def test_address_plan_extracts_configurations_once(spark, data_dir):
+    plan = fleet_jobs.network_subnet_plan(spark, os.path.join(data_dir, "sf0.001"))
+    assert not [name for name in plan.inputFiles() if "device_configs" in name]
+
+
 def test_changes_follow_the_order_of_uploads(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     configs = spark.read.parquet(f"{base}/device_configs.parquet")
