@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from netweave.sources.tables import stored_bytes
+
 SNAPSHOT_KEY = ["network", "snapshot"]
 STORED_COLUMNS = ["network", "snapshot", "upload_id", "uploaded_at", "path", "node", "text"]
 STORED_SNAPSHOTS = ("uploaded_at timestamp, path string, node string, text string, "
@@ -94,16 +96,29 @@ def store_config_snapshots(configs: DataFrame, current_only: bool = True) -> Dat
     ).dropDuplicates(["upload_id", "path"])
 
 
+#: Stored input for one part of ``by_folder``. It is small, so that only a large snapshot is split.
+PART_BYTES = 2 << 20
+
+
+def by_folder(snapshots: DataFrame, *key: str) -> DataFrame:
+    """Bring the files of each folder together, so that it gets one Parquet file and not one from every task.
+
+    The parts grow in number with the input, not in size: Spark splits large parts, and each
+    piece would write a file to all folders of its part. So only a large folder has several files.
+    """
+    parts = max(int(snapshots.sparkSession.conf.get("spark.sql.shuffle.partitions")), stored_bytes(snapshots) // PART_BYTES)
+    return snapshots.hint("rebalance", parts, *key)
+
+
 def write_snapshots(snapshots: DataFrame, root: str) -> None:
     """Write stored snapshots, each upload to a folder of its own below its network and snapshot.
 
     A newer upload of a snapshot does not touch the older one, so a stop during the write loses
     nothing; ``read_snapshots`` picks the current one. A rerun on the same input writes the same
-    folders again. Rebalancing keeps a small snapshot in one file and splits a large one over
-    several tasks.
+    folders again.
     """
     key = [*SNAPSHOT_KEY, "upload_id"]
-    (snapshots.hint("rebalance", *key)
+    (by_folder(snapshots, *key)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*key)

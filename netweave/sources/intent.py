@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from netweave.functions.yamldoc import decode_yaml
 from netweave.operators.rules import SECTIONS
+from netweave.sources.tables import stored_bytes
 
 SECTION_PATH = r"^yml/([^/]+)/\1_(interfaces|ospf|keychains)\.yml\z"
 DEVICE_PATH = r"^yml/([^/]+)/\1\.yml\z"
@@ -63,13 +64,6 @@ def device_documents(intent_files: DataFrame) -> DataFrame:
 TASK_BYTES = 16 << 20
 
 
-def stored_bytes(df: DataFrame) -> int:
-    """Size of the files that a frame reads, as far as Spark knows it."""
-    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = [int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size())]
-    return sum(size for size in sizes if size < 1 << 60)  # unknown sizes count as the largest number
-
-
 def spread(df: DataFrame, *cols: str) -> DataFrame:
     """Hash-partition rows over many tasks before per-row heavy work.
 

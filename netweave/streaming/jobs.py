@@ -182,9 +182,9 @@ def stream_validate_documents(spark: SparkSession, base_dir: str, root: str | No
 # ---- configuration snapshots ----------------------------------------------------
 
 def append_snapshots(batch: DataFrame, root: str, batch_id: int) -> None:
-    """Store the files of a batch by network and snapshot, each task writing its own rows."""
+    """Store the files of a batch by network and snapshot."""
     files = cfg.store_config_snapshots(batch, current_only=False)
-    write_batch(files, f"{root}/snapshots", batch_id, tuple(cfg.SNAPSHOT_KEY))
+    write_batch(cfg.by_folder(files, *cfg.SNAPSHOT_KEY), f"{root}/snapshots", batch_id, tuple(cfg.SNAPSHOT_KEY))
 
 
 def read_snapshots_table(spark: SparkSession, root: str) -> DataFrame:

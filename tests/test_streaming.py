@@ -64,6 +64,16 @@ def test_snapshots_and_findings_equal_batch_results(spark, sf001, config_folder,
     assert rows_of(found) == rows_of(audit_jobs.design_violations_default(spark, sf001))
 
 
+def test_each_snapshot_of_a_batch_gets_one_file(spark, sf001, tmp_path):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # as with many rows
+    try:
+        configs = spark.read.parquet(os.path.join(sf001, "device_configs.parquet"))
+        stream_jobs.append_snapshots(configs, str(tmp_path), 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(list(tmp_path.rglob("*.parquet"))) == configs.select("network", "snapshot").distinct().count()
+
+
 def test_replayed_batches_change_nothing(spark, sf001, intent_folder, tmp_path):
     root = str(tmp_path)
     stream_jobs.write_batch(spark.createDataFrame([], stream_jobs.LATEST), f"{root}/latest", -1)
