@@ -109,6 +109,11 @@ def primary_network(prefix: Column) -> Column:
     return F.concat(long_to_ipv4(net_lo), F.lit("/"), length.cast("string"))  # null if the prefix is
 
 
+def interface_text(text: Column) -> Column:
+    """The interface stanzas of a configuration without its other lines, some of which hold secrets."""
+    return F.concat(F.array_join(F.regexp_extract_all(text, F.lit(_STANZA), F.lit(0)), "\n"), F.lit("\n"))
+
+
 def interface_stanzas(df: DataFrame, keys: list[str], text_col: str = "text",
                       more: dict[str, str] | None = None) -> DataFrame:
     """One row per stanza: keys, stanza position and the stanza's facts (narrow)."""

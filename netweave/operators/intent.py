@@ -187,8 +187,12 @@ def render_keychains(intent: DataFrame) -> DataFrame:
         "host", _text(keychain_lines(F.col("keychains"))).alias("text"))
 
 
-def render_device(intent: DataFrame, domain: Column, preamble: list[str] | None = None) -> DataFrame:
-    """Whole configuration per host: name, preamble, domain, sections, terminal lines."""
+def render_device(intent: DataFrame, domain: Column, preamble: list[str] | None = None,
+                  keep: Sequence[str] = ()) -> DataFrame:
+    """Whole configuration per host: name, preamble, domain, sections, terminal lines.
+
+    ``keep`` names columns of ``intent`` to return as well.
+    """
     pre = [F.lit(p) for p in (preamble or [])]
     interfaces = F.coalesce(interface_lines(F.col("interfaces")), F.array().cast("array<string>"))
     ospf = F.when(F.col("ospf").isNotNull(), F.concat(ospf_lines(F.col("ospf")), F.array(F.lit("!"))))
@@ -202,7 +206,7 @@ def render_device(intent: DataFrame, domain: Column, preamble: list[str] | None
         F.coalesce(keychains, F.array().cast("array<string>")),
         F.array(*[F.lit(x) for x in TERMINAL_LINES]),
     )
-    return intent.select("host", _text(lines).alias("text"))
+    return intent.select("host", _text(lines).alias("text"), *keep)
 
 
 # ---- comparisons ------------------------------------------------------------------

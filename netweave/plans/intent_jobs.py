@@ -17,8 +17,9 @@ from netweave.functions.yamldoc import document_json
 from netweave.operators import intent as IN
 from netweave.operators import validate as V
 from netweave.operators.audit import config_files_with_node
-from netweave.operators.extract import extract_interfaces
+from netweave.operators.extract import extract_interfaces, interface_text
 from netweave.plans import document_jobs as D
+from netweave.session import run_folder
 from netweave.sources import configs as cfg
 from netweave.sources import inventory as inv
 from netweave.sources.tables import read_table
@@ -95,8 +96,12 @@ def render_keychains(spark: SparkSession, base_dir: str) -> DataFrame:
     return IN.render_keychains(typed_intent(spark, base_dir))
 
 
-def render_fleet_configs(spark: SparkSession, base_dir: str, preamble: Sequence[str] = ()) -> DataFrame:
-    """Whole configurations of hosts that list interfaces and whose sections all validate."""
+def render_fleet_configs(spark: SparkSession, base_dir: str, preamble: Sequence[str] = (),
+                         keep: Sequence[str] = ()) -> DataFrame:
+    """Whole configurations of hosts that list interfaces and whose sections all validate.
+
+    ``keep`` names sections whose typed content is returned as well.
+    """
     hosts = host_documents(D.checked_documents(spark, base_dir))
     all_valid = F.lit(True)
     for s in IN.SECTION_TYPES:
@@ -108,15 +113,19 @@ def render_fleet_configs(spark: SparkSession, base_dir: str, preamble: Sequence[
                                            read_table(spark, base_dir, "group_attrs"),
                                            read_table(spark, base_dir, "default_attrs"))
                .filter(F.col("key") == "domain").select("host", F.col("value").alias("domain")))
-    return IN.render_device(intent.join(domains, "host", "left"), F.col("domain"), list(preamble))
+    return IN.render_device(intent.join(domains, "host", "left"), F.col("domain"), list(preamble), keep)
 
 
 def render_round_trip_mismatches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Interface facts that differ between intent and the extraction of its rendering."""
-    rendered = render_fleet_configs(spark, base_dir)
+    rendered = render_fleet_configs(spark, base_dir, keep=["interfaces"]).withColumn("text", interface_text(F.col("text")))
+    # Stored, as both sides of the comparison read it: the documents are decoded and validated once.
+    folder = run_folder(spark, "rendered-interfaces")
+    rendered.write.parquet(folder)
+    rendered = spark.read.schema(rendered.schema).parquet(folder)
     extracted = extract_interfaces(rendered, ["host"])
-    intent = IN.intent_facts(intent_interfaces(spark, base_dir)).join(rendered.select("host"), "host", "left_semi")
-    return IN.fact_differences(intent, IN.extracted_facts(extracted, ["host"]), ["host"], "extracted_value")
+    return IN.fact_differences(IN.intent_facts(IN.intent_interfaces(rendered)), IN.extracted_facts(extracted, ["host"]),
+                               ["host"], "extracted_value")
 
 
 def latest_running_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,6 +32,11 @@ def test_round_trip_holds(spark, sf001):
     assert intent_jobs.render_round_trip_mismatches(spark, sf001).count() == 0
 
 
+def test_round_trip_decodes_documents_once(spark, sf001):
+    mismatches = intent_jobs.render_round_trip_mismatches(spark, sf001)
+    assert not [name for name in mismatches.inputFiles() if "intent_files" in name]
+
+
 def test_split_checks_cover_validation(spark, sf001):
     everything = document_jobs.validate_documents(spark, sf001)
     parts = [document_jobs.type_violations, document_jobs.missing_required_fields, document_jobs.unknown_fields,
