@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from netweave.sources.tables import stored_bytes
+from netweave.sources.tables import folder_exists, stored_bytes
 
 SNAPSHOT_KEY = ["network", "snapshot"]
 STORED_COLUMNS = ["network", "snapshot", "upload_id", "uploaded_at", "path", "node", "text"]
@@ -118,9 +118,11 @@ def write_snapshots(snapshots: DataFrame, root: str) -> None:
     folders again.
     """
     key = [*SNAPSHOT_KEY, "upload_id"]
+    # To replace folders, the Spark driver moves them one after another. A new table has none to replace.
+    mode = "dynamic" if folder_exists(snapshots.sparkSession, root) else "static"
     (by_folder(snapshots, *key)
      .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+     .option("partitionOverwriteMode", mode)
      .partitionBy(*key)
      .parquet(root))
 

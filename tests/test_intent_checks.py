@@ -59,3 +59,20 @@ def test_stored_snapshots_are_replaced_one_by_one(spark, tmp_path):
     # The newer upload lacks a file; an older one that comes late changes nothing.
     assert store(("a", 5, "x", "5")) == [("a", "x", "5"), ("b", "x", "2")]
     assert store(("a", 3, "z", "3")) == [("a", "x", "5"), ("b", "x", "2")]
+
+
+def test_a_new_snapshot_table_gets_one_file_for_each_upload(spark, tmp_path, monkeypatch):
+    from netweave.sources import configs as cfg
+
+    # Made-up uploads: 60 of 8 files. Parts of over 16 KB are split, as large ones are with many rows.
+    monkeypatch.setattr(cfg, "PART_BYTES", 256)
+    rows = spark.range(480).selectExpr(
+        "'n' as network", "concat('s', id % 60) as snapshot", "id % 60 as upload_id", "timestamp_seconds(id % 60) as uploaded_at",
+        "concat('configs/', id, '.cfg') as path", "concat_ws(' ', transform(sequence(1, 20), i -> sha2(string(id * 20 + i), 256))) as text")
+    rows.write.parquet(f"{tmp_path}/configs")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    try:
+        cfg.write_snapshots(cfg.store_config_snapshots(spark.read.parquet(f"{tmp_path}/configs")), f"{tmp_path}/stored")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "stored").rglob("*.parquet"))) == 60
