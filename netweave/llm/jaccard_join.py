@@ -43,6 +43,8 @@ COMMON_MOST = 1 << 18
 BUCKET_TOKENS = 1_000_000
 #: Text that a task shingles at a time.
 PORTION = 3 << 20
+#: Places in the list of marks by which texts of compared documents are picked out; a prime number.
+MARKS = 16_777_213
 
 
 def _sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -183,7 +185,7 @@ def _shared():
         first = np.flatnonzero(head)[group] if len(keys) else group
         return pa.table({
             "turn": pa.array(np.full(len(keys), table["turn"][0].as_py()), pa.int32()),
-            "token": keys.view(np.int64), "doc_id": docs, "at": at, "size": sizes,
+            "list": (table["bucket"][0].as_py() << 32) + group, "doc_id": docs, "at": at, "size": sizes,
             "first_id": docs[first], "first_at": at[first], "first_size": sizes[first]})
     return find
 
@@ -216,10 +218,27 @@ def _similar(percent: int):
     return verify
 
 
-def _links(pairs: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are similar. Only texts of documents in ``pairs`` (a stored table) are moved."""
-    named = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = rows.join(named, "doc_id", "left_semi")
+def _marked(places: np.ndarray):
+    """Keep the rows whose ``doc_id`` has one of the marks."""
+    marks = np.zeros(MARKS, bool)
+    marks[places] = True
+    marks = np.packbits(marks, bitorder="little")
+
+    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch["doc_id"].to_numpy() % MARKS
+            yield batch.filter(pa.array((marks[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)))
+    return pick
+
+
+def _links(pairs: DataFrame, rows: DataFrame, percent: int, folder: str) -> DataFrame:
+    """The pairs that are similar. The texts of documents in ``pairs`` (a stored table) are stored in ``folder``.
+
+    A join would move all texts to find these, so each task picks them out by marks of fixed
+    size. The few others that share a mark meet no pair.
+    """
+    places = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(F.expr(f"pmod(id, {MARKS})").alias("place"))
+    texts = stored(rows.mapInArrow(_marked(places.distinct().toArrow()["place"].to_numpy()), rows.schema), folder)
     one = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("one"))
     two = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("two"))
     return (pairs.join(two, "b").join(one, "a").select("a", "b", "one", "two")
@@ -249,32 +268,33 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         _prefixes(percent, buckets, values[order], ranks),
         "turn int, bucket long, keys binary, place binary, at binary, docs binary, sizes binary, sets binary")
     shared = stored(packed.groupBy("turn", "bucket").applyInArrow(
-        _shared(), "turn int, token long, doc_id long, at long, size long, "
+        _shared(), "turn int, list long, doc_id long, at long, size long, "
         "first_id long, first_at long, first_size long"), f"{folder}/shared")
     near = stored(_agreed(shared.where(_possible(percent, "at", "size", "first_at", "first_size"))
                           .select("turn", F.col("doc_id").alias("a"), F.col("first_id").alias("b"))), f"{folder}/near")
-    links = stored(_links(near, rows, percent), f"{folder}/links")
+    links = stored(_links(near, rows, percent, f"{folder}/texts"), f"{folder}/links")
     groups = components(links)
 
     # What is left: members of one shingle's list that lie in different groups.
-    named = (shared.select("turn", "token", "doc_id", "at", "size")
+    named = (shared.select("turn", "list", "doc_id", "at", "size")
              .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
              .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed_lists = (named.groupBy("turn", "token").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .where("low != high").select("turn", "token", "low"))
-    open_lists = stored(named.join(mixed_lists, ["turn", "token"]), f"{folder}/open")
+    mixed_lists = (named.groupBy("turn", "list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low != high").select("turn", "list", "low"))
+    open_lists = stored(named.join(mixed_lists, ["turn", "list"]), f"{folder}/open")
     # Lists are mostly one large group and few others; only the others meet all members.
-    major = (open_lists.groupBy("turn", "token", "component").count()
-             .groupBy("turn", "token").agg(F.max_by("component", F.struct("count", "component")).alias("major")))
-    minor = (open_lists.join(major, ["turn", "token"]).where("component != major")
-             .select("turn", "token", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "at", "size", "component"))))
-    rest = _agreed(open_lists.join(minor, ["turn", "token"]).where("component != other_component")
+    major = (open_lists.groupBy("turn", "list", "component").count()
+             .groupBy("turn", "list").agg(F.max_by("component", F.struct("count", "component")).alias("major")))
+    minor = (open_lists.join(major, ["turn", "list"]).where("component != major")
+             .select("turn", "list", *(F.col(c).alias(f"other_{c}") for c in ("doc_id", "at", "size", "component"))))
+    rest = _agreed(open_lists.join(minor, ["turn", "list"]).where("component != other_component")
                    .where(_possible(percent, "at", "size", "other_at", "other_size"))
                    .select("turn", F.col("doc_id").alias("a"), F.col("other_doc_id").alias("b")))
     rest = stored(rest.join(near, ["a", "b"], "left_anti"), f"{folder}/rest")
     # From here on only the pairs, the links and the set sizes are read.
-    removed(spark, *(f"{folder}/{name}" for name in ("shared", "open", "near")))
-    final = components(links.union(stored(_links(rest, rows, percent), f"{folder}/late")))
+    removed(spark, *(f"{folder}/{name}" for name in ("shared", "open", "near", "texts")))
+    final = components(links.union(stored(_links(rest, rows, percent, f"{folder}/late_texts"), f"{folder}/late")))
+    removed(spark, f"{folder}/late_texts")
 
     sets = (chosen.join(final.withColumnRenamed("node", "chosen"), "chosen", "left")
             .select("size", "one", "two", F.coalesce("component", "chosen").alias("component_id")))

@@ -66,3 +66,14 @@ def test_components_of_a_long_path(spark):
     edges = list(zip(nodes[:40], nodes[1:40])) + list(zip(nodes[40:], nodes[41:]))
     got = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
     assert got == {n: min(part) for part in (nodes[:40], nodes[40:]) for n in part}
+
+
+def test_only_texts_of_compared_documents_are_moved(spark, tmp_path):
+    # Made-up texts: 1 and 2 are alike, -7 and 9 are not.
+    texts = {i: f"text number {i} stands for itself alone" for i in range(-10, 200)}
+    texts[1] = texts[2] = "two texts that are the same word for word"
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    pairs = spark.createDataFrame([(1, 2), (-7, 9)], "a long, b long")
+    links = jaccard_join._links(pairs, rows, 75, f"{tmp_path}/texts")
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+    assert sorted(r.doc_id for r in spark.read.parquet(f"{tmp_path}/texts").collect()) == [-7, 1, 2, 9]
