@@ -40,6 +40,11 @@ START_DOCUMENTS, START_WORDS, STEPS = 600, 2000, 500
 BATCH = 2048
 START_RATE, RATE = 0.01, 0.002
 _EDGE = COMMON + GROUPS
+#: Words scored at a time: their logits fit into a processor's cache.
+_BLOCK = 1024
+#: Logits up to here have exponentials whose sum is a finite number.
+_LARGE = 60
+_ONES = np.ones(_EDGE, np.float32)
 
 
 @dataclass
@@ -88,10 +93,14 @@ def surroundings(tokens: np.ndarray, begins: np.ndarray) -> np.ndarray:
 
 def _forward(tables: list[np.ndarray], around: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     vectors, inner, bias, outer, level = tables
-    seen = vectors[around].reshape(len(around), -1)
-    hidden = np.tanh(seen @ inner + bias)
-    logits = hidden @ outer + level
-    logits -= logits.max(axis=1, keepdims=True)
+    seen = vectors.take(around, axis=0).reshape(len(around), -1)
+    hidden = seen @ inner
+    hidden += bias
+    np.tanh(hidden, out=hidden)
+    logits = hidden @ outer
+    logits += level
+    if (np.abs(outer).sum(axis=0) + np.abs(level)).max() > _LARGE:
+        logits -= logits.max(axis=1, keepdims=True)
     return seen, hidden, logits
 
 
@@ -102,7 +111,7 @@ def learn(tables: list[np.ndarray], batches: Iterable[tuple[np.ndarray, np.ndarr
     for step, (tokens, around) in enumerate(batches, 1):
         seen, hidden, logits = _forward(tables, around)
         wrong = np.exp(logits, out=logits)
-        wrong /= wrong.sum(axis=1, keepdims=True) * len(tokens)
+        wrong *= (1 / ((wrong @ _ONES) * len(tokens)))[:, None]
         wrong[np.arange(len(tokens)), tokens] -= np.float32(1 / len(tokens))
         back = (wrong @ tables[3].T) * (1 - hidden ** 2)
         cells = (around.reshape(-1, 1) * WIDTH + columns).ravel()
@@ -200,8 +209,10 @@ def log_shares(hashes: np.ndarray, tokens: np.ndarray, model: Model) -> np.ndarr
     rare = np.flatnonzero(tokens >= COMMON)
     result[rare] = -model.totals[tokens[rare] - COMMON]
     if len(model.repeated):
-        at = np.searchsorted(model.repeated, hashes[rare]).clip(max=len(model.repeated) - 1)
-        result[rare] += np.where(model.repeated[at] == hashes[rare], model.counts[at], 0)
+        # Each distinct word is looked up once, in order, which keeps to neighbouring memory.
+        distinct, place = np.unique(hashes[rare], return_inverse=True)
+        at = np.searchsorted(model.repeated, distinct).clip(max=len(model.repeated) - 1)
+        result[rare] += np.where(model.repeated[at] == distinct, model.counts[at], 0)[place]
     return result
 
 
@@ -211,10 +222,10 @@ def log_probabilities(words: Words, model: Model) -> np.ndarray:
     tokens = _symbols(hashes, model.common)
     result = np.empty(len(tokens))
     around = surroundings(tokens, words.begins)
-    for a in range(0, len(tokens), 16_384):
-        _, _, logits = _forward(model.tables, around[a:a + 16_384])
-        own = logits[np.arange(len(logits)), tokens[a:a + 16_384]]
-        result[a:a + 16_384] = own - np.log(np.exp(logits, out=logits).sum(axis=1))
+    for a in range(0, len(tokens), _BLOCK):
+        _, _, logits = _forward(model.tables, around[a:a + _BLOCK])
+        own = logits[np.arange(len(logits)), tokens[a:a + _BLOCK]]
+        result[a:a + _BLOCK] = own - np.log(np.exp(logits, out=logits) @ _ONES)
     return result + log_shares(hashes, tokens, model)
 
 

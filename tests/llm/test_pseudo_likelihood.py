@@ -36,6 +36,15 @@ def test_symbol_probabilities_add_up():
     assert np.allclose(p.sum(axis=1), 1, atol=1e-4)
 
 
+def test_extreme_weights_give_finite_scores():
+    # Made-up words and weights, so large that the exponential of a logit is no finite number.
+    words = Words(pa.array(["a b c a b c"]))
+    tables = lm.train(tokens := lm.symbols(words, np.array([], np.uint64)), lm.surroundings(tokens, words.begins))
+    tables[4] = np.linspace(-500, 500, lm._EDGE).astype(np.float32)
+    found = lm.log_probabilities(words, lm.Model(*[np.array([], np.uint64)] * 3, np.zeros(lm.GROUPS), tables))
+    assert np.isfinite(found).all() and (found <= 0).all()
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "one")], "doc_id long, text string")
     found = {r.doc_id: r for r in lm.score(docs, lm.fit(docs)).collect()}
