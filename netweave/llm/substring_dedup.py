@@ -42,6 +42,9 @@ BUCKET_WORDS = 1_000_000
 #: At most so many minimisers get their windows spread out. Which ones do changes no result.
 SPREAD_MOST = 65_536
 
+#: Text that a task cuts and joins again at a time.
+CUT_BYTES = 1 << 20
+
 _LAST = (1 << 63) - 1
 #: Parts packed strings; no UTF-8 text holds this byte.
 _BETWEEN = b"\xff"
@@ -109,6 +112,11 @@ def _runs(mask: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return begins, ends[np.searchsorted(ends, begins, side="right")] - begins
 
 
+def _numbered(keys: np.ndarray) -> np.ndarray:
+    """A number for each column of sorted keys, the same one for columns that are alike."""
+    return np.cumsum(np.append(False, (keys[:, 1:] != keys[:, :-1]).any(axis=0)), dtype=np.int32)
+
+
 def _pack(numbers: np.ndarray) -> bytes:
     return zstandard.compress(np.ascontiguousarray(numbers.T, np.int64).tobytes(), 1)
 
@@ -138,44 +146,54 @@ def _counted(window: int):
 
 
 def _packed(window: int, buckets: int, spread: np.ndarray):
+    """Per portion, a row for each bucket: the earliest of equal windows, and a share of the repeated ones."""
+    def packed(part: pa.Table) -> pa.RecordBatch | None:
+        # Arrays with an entry for each window go as soon as they are used: they hold most of the memory.
+        words, keys = _sorted_words(part)
+        begins, hashes = words.begins, words.hashes()
+        starts = run_starts(begins, window)
+        if not len(starts):
+            return None
+        signs = run_hashes(hashes, window)[starts]
+        first = earliest_equal(starts, signs, words, window)
+        owner = np.repeat(np.arange(len(begins) - 1, dtype=np.int32), np.diff(begins))
+        doc, lead = owner[starts], owner[first]
+        del owner
+        copy = _numbered(keys)
+        shift = starts - begins[doc]
+        repeat = (first != starts) & ((copy[doc] != copy[lead]) | (shift != first - begins[lead]))
+        del lead
+        at, length = _runs(repeat, doc)
+        repeats = np.stack([*keys[:, doc[at]], shift[at], length], axis=1)
+        earliest = first == starts
+        del first, repeat
+
+        route = _minimisers(hashes, window)[starts]
+        hot = np.isin(route, spread)
+        route[hot] = signs[hot]
+        del hashes, signs, hot
+        at, length = _runs(earliest, doc, route)
+        bucket = (mixed(route[at], 1) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        at, length, bucket = at[order], length[order], bucket[order]
+        heads = np.stack([*keys[:, doc[at]], shift[at], length + window - 1], axis=1)
+        left = words.starts[starts[at]].tolist()
+        right = words.ends[starts[at] + length + window - 2].tolist()
+        del earliest, route, doc, shift, starts
+
+        text = words.data.data
+        cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist() + [len(bucket)]
+        rows = []
+        for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            joined = _BETWEEN.join([text[x:y] for x, y in zip(left[a:b], right[a:b])])
+            rows.append((int(bucket[a]), _pack(heads[a:b]), zstandard.compress(joined, 3),
+                         _pack(repeats[i::len(cuts) - 1])))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
+            ["bucket", "heads", "texts", "repeats"])
+
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches):
-            words, keys = _sorted_words(part)
-            begins, hashes = words.begins, words.hashes()
-            starts = run_starts(begins, window)
-            if not len(starts):
-                continue
-            signs = run_hashes(hashes, window)[starts]
-            first = earliest_equal(starts, signs, words, window)
-            owner = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
-            doc, lead = owner[starts], owner[first]
-            shift = starts - begins[doc]
-            alike = (keys[:, doc] == keys[:, lead]).all(axis=0) & (shift == first - begins[lead])
-            repeat = (first != starts) & ~alike
-            at, length = _runs(repeat, doc)
-            repeats = np.stack([*keys[:, doc[at]], shift[at], length], axis=1)
-
-            route = _minimisers(hashes, window)[starts]
-            hot = np.isin(route, spread)
-            route[hot] = signs[hot]
-            at, length = _runs(first == starts, doc, route)
-            bucket = (mixed(route[at], 1) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            at, length, bucket = at[order], length[order], bucket[order]
-            heads = np.stack([*keys[:, doc[at]], shift[at], length + window - 1], axis=1)
-
-            text = words.data.tobytes()
-            left = words.starts[starts[at]].tolist()
-            right = words.ends[starts[at] + length + window - 2].tolist()
-            cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])).tolist() + [len(bucket)]
-            rows = []
-            for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                joined = _BETWEEN.join([text[x:y] for x, y in zip(left[a:b], right[a:b])])
-                rows.append((int(bucket[a]), _pack(heads[a:b]), zstandard.compress(joined, 3),
-                             _pack(repeats[i::len(cuts) - 1])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), *[pa.binary()] * 3))],
-                ["bucket", "heads", "texts", "repeats"])
+        return filter(None, map(packed, portions(batches)))
     return pack
 
 
@@ -189,13 +207,15 @@ def _judged(window: int):
         order = np.lexsort(heads[:, 2::-1].T)
         heads = heads[order]
         words = Words(pa.array([texts[i] for i in order], pa.binary()))
+        del texts
         begins = words.begins
         starts = run_starts(begins, window)
         first = earliest_equal(starts, run_hashes(words.hashes(), window)[starts], words, window)
-        owner = np.repeat(np.arange(len(heads)), heads[:, 3])
+        owner = np.repeat(np.arange(len(heads), dtype=np.int32), heads[:, 3])
         mine, lead = owner[starts], owner[first]
         shift = heads[mine, 2] + starts - begins[mine]
-        alike = (heads[mine, :2] == heads[lead, :2]).all(axis=1) & (shift == heads[lead, 2] + first - begins[lead])
+        copy = _numbered(heads[:, :2].T)
+        alike = (copy[mine] == copy[lead]) & (shift == heads[lead, 2] + first - begins[lead])
         at, length = _runs((first != starts) & ~alike, mine)
         runs = np.concatenate([*found, np.stack([heads[mine[at], 0], heads[mine[at], 1], shift[at], length], axis=1)])
         return pa.table([pa.array(c) for c in np.ascontiguousarray(runs.T)],
@@ -221,7 +241,7 @@ def repeated_windows(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches, size=CUT_BYTES):
         rows = []
         for text, runs in zip(batch["text"], batch["runs"].to_pylist()):
             words = (text.as_py() or "").encode().split()
@@ -235,9 +255,9 @@ def _cut(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             rows.append((len(words), len(words) - len(kept), joined.decode(), hashlib.sha256(joined).hexdigest()))
         columns = list(zip(*rows)) or [()] * 4
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(i) for i, c in enumerate(batch.schema.names) if c not in ("text", "runs")),
+            [*(whole(batch.column(i)) for i, c in enumerate(batch.column_names) if c not in ("text", "runs")),
              *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.string())))],
-            [*(c for c in batch.schema.names if c not in ("text", "runs")),
+            [*(c for c in batch.column_names if c not in ("text", "runs")),
              "n_words", "n_removed", "kept_text", "kept_sha256"])
 
 

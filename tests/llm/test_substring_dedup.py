@@ -2,13 +2,14 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 
 from netweave.llm import substring_dedup
 from netweave.llm.substring_dedup import earliest_equal, remove_repeated_passages
-from netweave.llm.words import Words
+from netweave.llm.words import Words, portions
 
 SCHEMA = "doc_id long, text string, lang string, n_words long"
 
@@ -60,3 +61,26 @@ def test_equal_hashes_of_different_windows_stay_apart():
     words = Words(pa.array(["a b a  b c d"]))
     starts = np.array([0, 2, 4])
     assert earliest_equal(starts, np.zeros(3, np.uint64), words, 2).tolist() == [0, 0, 4]
+
+
+def test_memory_follows_one_portion(monkeypatch):
+    rng = random.Random(1)
+    texts = [" ".join(str(rng.randrange(10 ** 6)) for _ in range(1000)) for _ in range(150)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(150), "text_key": range(150), "text": texts})
+    monkeypatch.setattr(substring_dedup, "portions", lambda batches: portions(batches, size=350_000))
+    tracemalloc.start()
+    packed = list(substring_dedup._packed(20, 4, np.array([], np.uint64))(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(packed) == 3
+    assert peak < 150 * 50_000  # bytes for each of a portion's words
+
+
+def test_cuts_long_batches_in_parts(monkeypatch):
+    monkeypatch.setattr(substring_dedup, "CUT_BYTES", 50)
+    runs = pa.array([[{"start": 0, "windows": 1}], None, []] * 20, pa.list_(pa.struct([("start", pa.int64()), ("windows", pa.int64())])))
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(60), "text": ["a b  c d", None, "é"] * 20, "runs": runs})
+    parts = list(substring_dedup._cut(iter([batch]), 3))
+    assert len(parts) > 2
+    rows = [(r["doc_id"], r["n_removed"], r["kept_text"]) for p in parts for r in p.to_pylist()]
+    assert rows == [(i, *[(3, "d"), (0, ""), (0, "é")][i % 3]) for i in range(60)]
