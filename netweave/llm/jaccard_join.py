@@ -43,6 +43,8 @@ COMMON_MOST = 1 << 18
 BUCKET_TOKENS = 1_000_000
 #: Text that a task shingles at a time.
 PORTION = 3 << 20
+#: Text on either side of the pairs that a task compares at a time.
+PAIR_BYTES = 1 << 20
 #: Places in the list of marks by which texts of compared documents are picked out; a prime number.
 MARKS = 16_777_213
 
@@ -206,15 +208,17 @@ def _agreed(pairs: DataFrame) -> DataFrame:
 
 def _similar(percent: int):
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            one = _sets(Words(whole(batch["one"]), lower=True))
-            two = _sets(Words(whole(batch["two"]), lower=True))
-            keep = []
-            for i in range(batch.num_rows):
-                x, y = (s[b[i]:b[i + 1]] for s, b in (one, two))
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both) > 0)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        # Cut by either text: the words of a whole batch of pairs take many times the memory of the texts.
+        for half in portions(batches, "one", PAIR_BYTES):
+            for part in portions(half.to_batches(), "two", PAIR_BYTES):
+                one = _sets(Words(whole(part["one"]), lower=True))
+                two = _sets(Words(whole(part["two"]), lower=True))
+                keep = []
+                for i in range(part.num_rows):
+                    x, y = (s[b[i]:b[i + 1]] for s, b in (one, two))
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both) > 0)
+                yield from part.select(["a", "b"]).filter(pa.array(keep, pa.bool_())).to_batches()
     return verify
 
 

@@ -1,6 +1,9 @@
 """The near-duplicate join against a comparison of all pairs. The texts are made up."""
 
 import random
+import tracemalloc
+
+import pyarrow as pa
 
 from netweave.llm import jaccard_join
 from netweave.llm.components import components
@@ -77,3 +80,17 @@ def test_only_texts_of_compared_documents_are_moved(spark, tmp_path):
     links = jaccard_join._links(pairs, rows, 75, f"{tmp_path}/texts")
     assert [tuple(r) for r in links.collect()] == [(1, 2)]
     assert sorted(r.doc_id for r in spark.read.parquet(f"{tmp_path}/texts").collect()) == [-7, 1, 2, 9]
+
+
+def test_memory_of_comparing_does_not_follow_the_number_of_pairs():
+    # Made-up texts: every tenth pair has two equal ones.
+    texts = [" ".join(f"w{i}x{k}" for k in range(400)) for i in range(20)]
+    n = 4000
+    pairs = pa.RecordBatch.from_pydict({"a": range(n), "b": range(n, 2 * n), "one": [texts[i % 10] for i in range(n)],
+                                        "two": [texts[0 if i % 10 == 0 else 10 + i % 10] for i in range(n)]})
+    tracemalloc.start()
+    found = [a for batch in jaccard_join._similar(75)([pairs]) for a in batch["a"].to_pylist()]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == list(range(0, n, 10))
+    assert peak < 50 << 20
